@@ -106,7 +106,7 @@ def py_float(v: Column) -> Column:
         F.when(~truthy(v), F.lit(0.0))
         .when(k == "BOOLEAN", F.lit(1.0))
         .when(is_number(v), F.try_variant_get(v, "$", "double"))
-        .when((k == "STRING") & s.rlike(PY_FLOAT_TEXT), F.try_cast(F.trim(s), "double"))
+        .when((k == "STRING") & s.rlike(PY_FLOAT_TEXT), F.trim(s).try_cast("double"))
         .otherwise(F.lit(0.0))
     )
     return F.when(F.isnan(raw) | (F.abs(raw) == float("inf")) | raw.isNull(), F.lit(0.0)).otherwise(raw)

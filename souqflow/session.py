@@ -19,6 +19,9 @@ BASE_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Constraint inference copies every alias of the large rule expressions
+    # across filters and joins, which can exhaust the driver while planning.
+    "spark.sql.constraintPropagation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
