@@ -284,12 +284,12 @@ def process_orders(order_requests: DataFrame, products: DataFrame, customers: Da
 
     ``already_ordered`` (column ``order_id``) lists orders stored by earlier
     batches; a request whose order is among them is not numbered again.
-    ``keep`` may persist the two frames every output is derived from, so that
-    writing the four outputs computes them once.
+    ``keep`` may materialize the frames that several outputs are derived
+    from, so that writing the four outputs computes each of them once.
     """
     keep = keep or (lambda df: df)
-    s = screen_orders(order_requests, verdicts, policy)
-    s = s.withColumn("phone_e164", phones.e164(F.col("phone")))
+    s = keep(screen_orders(order_requests, verdicts, policy).drop("body")
+             .withColumn("phone_e164", phones.e164(F.col("phone"))))
     priced_input = s.filter(F.col("valid") & ~F.col("blocked") & F.col("phone_e164").isNotNull())
     lines = price_lines(priced_input.select("request_id", "items"), products)
     rec = reconcile_totals(priced_input, lines)

@@ -11,14 +11,13 @@ latest snapshot (for customer totals).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import orders as O
 from ..operators import risk
 from ..policy import DEFAULT_POLICY, Policy
-from ..session import ensure_utc, run_folder
+from ..session import ensure_utc, materialize, run_folder
 from ..sources.schemas import struct_type
 from ..sources.tables import Tables, distinct_requests
 from .traffic import with_client_ip
@@ -105,15 +104,8 @@ def run_batch(store: IntakeStore, requests: DataFrame, batch_id: str, products:
         return False
     stored = store.stored_orders()
     already = stored.select(F.col("id").alias("order_id")) if stored is not None else None
-    persisted: list[DataFrame] = []
-
-    def keep(df: DataFrame) -> DataFrame:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        persisted.append(df)
-        return df
-
     batch = O.process_orders(requests, products, store.customers(), store.all_orders(), verdicts, policy,
-                             already_ordered=already, keep=keep)
+                             already_ordered=already, keep=materialize)
     outcomes = batch.outcomes
     if stored is not None:
         # A replayed request keeps the number its first order got.
@@ -121,21 +113,17 @@ def run_batch(store: IntakeStore, requests: DataFrame, batch_id: str, products:
         outcomes = (outcomes.join(first, outcomes["order_id"] == first["_oid"], "left")
                     .withColumn("order_number", F.coalesce("order_number", "_first_number"))
                     .drop("_oid", "_first_number"))
-    try:
-        batch.lines.write.mode("overwrite").parquet(store.path("lines", batch_id))
-        batch.customers.write.mode("overwrite").parquet(store.path("customers", batch_id))
-        outcomes.write.mode("overwrite").parquet(store.path("outcomes", batch_id))
-        batch.orders.write.mode("overwrite").parquet(store.path("orders", batch_id))
-    finally:
-        for df in persisted:
-            df.unpersist()
+    batch.lines.write.mode("overwrite").parquet(store.path("lines", batch_id))
+    batch.customers.write.mode("overwrite").parquet(store.path("customers", batch_id))
+    outcomes.write.mode("overwrite").parquet(store.path("outcomes", batch_id))
+    batch.orders.write.mode("overwrite").parquet(store.path("orders", batch_id))
     return True
 
 
 def _setup(spark: SparkSession, tables_dir: str, policy: Policy):
     ensure_utc(spark)
     t = Tables(spark, tables_dir)
-    return t, risk.build_ip_verdicts(t.ip_lookups, policy)
+    return t, materialize(risk.build_ip_verdicts(t.ip_lookups, policy))
 
 
 def validate_order_requests(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:

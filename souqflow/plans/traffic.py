@@ -13,7 +13,7 @@ from ..functions.ips import client_ip, is_ip
 from ..operators import events as ev
 from ..operators import risk
 from ..policy import DEFAULT_POLICY, Policy
-from ..session import ensure_utc, run_folder
+from ..session import ensure_utc, materialize, run_folder
 from ..sources.schemas import struct_type
 from ..sources.sinks import append_new
 from ..sources.tables import Tables, distinct_requests
@@ -107,7 +107,8 @@ def ingest_event_requests_into(spark: SparkSession, event_requests: DataFrame, i
                                policy: Policy = DEFAULT_POLICY) -> None:
     """The batch event ingest: screen the requests and store the outcome."""
     ensure_utc(spark)
-    events, quarantine = ev.screen_event_requests(event_requests, risk.build_ip_verdicts(ip_lookups, policy), policy)
+    verdicts = materialize(risk.build_ip_verdicts(ip_lookups, policy))
+    events, quarantine = ev.screen_event_requests(event_requests, verdicts, policy)
     store_events(events, quarantine, events_path, quarantine_path)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Adaptive execution re-plans joins and shuffle
 # partition counts at runtime and splits skewed join partitions.
@@ -69,6 +69,17 @@ def shared_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used at the branch points of multi-output jobs: every later branch reads
+    the written files instead of recomputing (and re-planning) the whole
+    upstream plan, and a lost executor costs a re-read rather than a rerun.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared root for one run of one job."""
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"

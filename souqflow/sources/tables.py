@@ -109,8 +109,9 @@ class Tables:
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """One row per request_id.
 
-    Rows sharing a request_id are copies of one delivery, so any of them
-    stands for the request. ``dropDuplicates`` is a hash aggregate with a
-    map-side partial step, so repeated deliveries collapse before the shuffle.
+    Rows sharing a request_id are identical copies of one delivery, so whole
+    rows are de-duplicated. Grouping by every column needs no aggregation
+    buffer, which keeps it a hash aggregate with a map-side partial step:
+    repeated deliveries collapse before the shuffle, with no sort.
     """
-    return requests.dropDuplicates(["request_id"])
+    return requests.distinct()
