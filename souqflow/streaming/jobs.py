@@ -13,7 +13,7 @@ No job sets a watermark: the shop keeps events however late they arrive.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,7 +24,7 @@ from ..plans.intake import IntakeStore, run_batch
 from ..plans.traffic import EVENT_TABLE_SCHEMA
 from ..policy import DEFAULT_POLICY, Policy
 from ..sources.schemas import struct_type
-from ..sources.tables import Tables, distinct_requests
+from ..sources.tables import distinct_requests
 from ..functions.ips import client_ip
 
 BATCH_COL = "batch"
@@ -172,8 +172,9 @@ def stream_orders(requests: DataFrame, store: IntakeStore, products: DataFrame,
     """Order intake per micro-batch, then that batch's sheet rows and outbox.
 
     Day counters and customer totals come from the tables earlier batches
-    wrote to the store, so numbering continues across batches. A request
-    already ordered in an earlier batch gets no second order. The store
+    wrote to the store, so numbering continues across batches. A request id
+    seen in an earlier micro-batch is dropped by streaming de-duplication,
+    and the store never orders a request twice either. The store
     skips a micro-batch it already completed; its exports are rewritten
     in place either way.
     """
@@ -192,7 +193,7 @@ def stream_orders(requests: DataFrame, store: IntakeStore, products: DataFrame,
         write_batch(X.conversion_outbox(purchases, policy, as_of), f"{exports_root}/outbox", batch_id,
                     ["platform"], fmt="json")
 
-    return _start(requests, batch, checkpoint, available_now, "order-intake")
+    return _start(requests.dropDuplicates(["request_id"]), batch, checkpoint, available_now, "order-intake")
 
 
 def read_batches(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
