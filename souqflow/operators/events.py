@@ -14,6 +14,7 @@ from ..functions.ips import client_ip, is_ip
 from ..functions.text import stable_uuid
 from ..policy import DEFAULT_POLICY, Policy
 from ..sources.tables import distinct_requests
+from .joins import hot_keys
 from .risk import attach_ip_verdicts
 
 # User-agent words that mark automated clients; each counts once.
@@ -189,7 +190,10 @@ def screen_event_requests(event_requests: DataFrame, verdicts: DataFrame | None,
         *[F.col(f"body_{k}").alias(k) for k in ("path", "url", "referrer")],
         *[F.col(f"n_{k}").alias(k) for k in n])
     a = accepted.withColumn("bot_score", bot_score(F.col("user_agent"))).withColumn("is_bot", F.col("bot_score") > 0)
-    j = attach_ip_verdicts(a, verdicts, policy, ip_col="client_ip", spread_col="request_id")
+    raw_ips = event_requests.select(client_ip(F.col("x_real_ip"), F.col("x_forwarded_for"),
+                                              F.col("peer_host")).alias("client_ip"))
+    j = attach_ip_verdicts(a, verdicts, policy, ip_col="client_ip", spread_col="request_id",
+                           hot=hot_keys(raw_ips, "client_ip"))
     c = classify_columns(policy)
     events = j.select(
         stable_uuid(F.lit("event"), F.col("request_id")).alias("id"),

@@ -1,10 +1,13 @@
 """Joins of a large fact table to a dimension keyed by a possibly hot key.
 
-A single client address can send a third of all traffic, so a plain hash join
-on the address would put that third into one task. The salted join spreads
-each key of the fact side over ``buckets`` tasks and copies each dimension row
-into every bucket; the dimension has one row per key, so the copy costs
-``buckets`` times the dimension, never a multiple of the facts.
+A single client address, product or phone can carry a third of all rows, so
+a plain hash join would put that third into one task. ``salted_lookup_join``
+finds the hot keys first (keys holding more than a small share of the fact
+rows; there can be at most ``1 / share`` of them, so that table has a proven
+size bound and is broadcast). Each hot key's fact rows are spread over a
+number of salt buckets that grows with the key's row count, and only that
+key's dimension row is copied into each of its buckets. Other keys join as
+usual with salt 0, so the dimension is never copied as a whole.
 """
 
 from __future__ import annotations
@@ -12,19 +15,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 16
+# A key is hot when it holds more than this share of the fact rows.
+HOT_SHARE = 0.001
+# Target fact rows per salt bucket of a hot key, and the fewest buckets a hot key gets.
+ROWS_PER_BUCKET = 2_000_000
+MIN_BUCKETS = 8
+
+
+def hot_keys(keys: DataFrame, key: str, share: float = HOT_SHARE, rows_per_bucket: int = ROWS_PER_BUCKET,
+             min_buckets: int = MIN_BUCKETS) -> DataFrame:
+    """``(_hk, _hb)``: each key of ``keys`` holding more than ``share`` of its
+    rows, with its salt bucket count. At most ``1 / share`` rows."""
+    counts = keys.groupBy(F.col(key).alias("_hk")).agg(F.count(F.lit(1)).alias("_hn"))
+    total = counts.agg(F.sum("_hn")).scalar()
+    buckets = F.greatest(F.lit(min_buckets), F.ceil(F.col("_hn") / rows_per_bucket)).cast("int")
+    return counts.filter(F.col("_hk").isNotNull() & (F.col("_hn") > total * share)).select("_hk",
+                                                                                            buckets.alias("_hb"))
 
 
 def salted_lookup_join(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-                       spread_col: str, how: str = "left", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                       spread_col: str, how: str = "left", hot: DataFrame | None = None) -> DataFrame:
     """``facts`` joined to ``dim`` on ``fact_key = dim_key``, with hot keys split.
 
     ``dim`` must hold at most one row per key; the result then has exactly one
     row per fact row for a left join. ``spread_col`` is a fact column with many
-    distinct values (a request id) that picks each fact row's bucket.
+    distinct values (a request id) that picks each hot fact row's bucket.
+    ``hot`` may give the hot keys (see ``hot_keys``) from a cheaper source
+    whose keys include the facts' keys; by default they are counted on
+    ``facts``.
     """
+    if hot is None:
+        hot = hot_keys(facts.select(fact_key), fact_key)
+    hot = F.broadcast(hot)
     salt = "_salt"
-    f = facts.withColumn(salt, F.pmod(F.xxhash64(F.col(spread_col)), F.lit(buckets)).cast("int"))
-    d = dim.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    f = facts.join(hot, facts[fact_key] == hot["_hk"], "left")
+    f = f.withColumn(salt, F.when(F.col("_hb").isNotNull(),
+                                  F.pmod(F.xxhash64(F.col(spread_col)), F.col("_hb"))).otherwise(F.lit(0))
+                     .cast("int")).drop("_hk", "_hb")
+    d = dim.join(hot, dim[dim_key] == hot["_hk"], "left")
+    d = d.withColumn(salt, F.explode(F.when(F.col("_hb").isNotNull(), F.sequence(F.lit(0), F.col("_hb") - 1))
+                                     .otherwise(F.array(F.lit(0))))).drop("_hk", "_hb")
     cond = (f[fact_key] == d[dim_key]) & (f[salt] == d[salt])
     return f.join(d, cond, how).drop(f[salt]).drop(d[salt])

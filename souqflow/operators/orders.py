@@ -21,7 +21,7 @@ from ..functions.ips import client_ip
 from ..functions.text import stable_uuid
 from ..policy import DEFAULT_POLICY, Policy
 from ..sources.tables import distinct_requests
-from .joins import salted_lookup_join
+from .joins import hot_keys, salted_lookup_join
 from .risk import _fail_open, attach_ip_verdicts
 
 # Character caps of the optional tracking fields of a checkout request.
@@ -141,9 +141,10 @@ def screen_orders(order_requests: DataFrame, verdicts: DataFrame | None, policy:
     """Distinct requests decoded, with client address and verdict attached
     (the phone allowlist applied) and ``blocked`` for valid requests whose
     verdict disallows them."""
-    d = decode_order_bodies(distinct_requests(order_requests), policy)
-    d = d.withColumn("client_ip", client_ip(F.col("x_real_ip"), F.col("x_forwarded_for"), F.col("peer_host")))
-    d = attach_ip_verdicts(d, verdicts, policy, "client_ip", "request_id")
+    ip = client_ip(F.col("x_real_ip"), F.col("x_forwarded_for"), F.col("peer_host"))
+    d = decode_order_bodies(distinct_requests(order_requests), policy).withColumn("client_ip", ip)
+    hot = hot_keys(order_requests.select(ip.alias("client_ip")), "client_ip")
+    d = attach_ip_verdicts(d, verdicts, policy, "client_ip", "request_id", hot)
     d = apply_phone_allowlist(d, policy)
     return d.withColumn("blocked", F.col("valid") & ~F.col("allowed"))
 

@@ -269,20 +269,22 @@ def build_ip_verdicts(ip_lookups: DataFrame, policy: Policy = DEFAULT_POLICY) ->
 
 
 def attach_ip_verdicts(requests: DataFrame, verdicts: DataFrame | None, policy: Policy = DEFAULT_POLICY,
-                       ip_col: str = "client_ip", spread_col: str = "request_id") -> DataFrame:
+                       ip_col: str = "client_ip", spread_col: str = "request_id",
+                       hot: DataFrame | None = None) -> DataFrame:
     """Each request with its address's verdict columns added.
 
     An address without a verdict fails open with ``maxmind_api_error``; with
     screening disabled every request gets ``maxmind_disabled``, and without
     any lookup table ``no_credentials``. The join never multiplies requests:
     verdicts hold one row per address, and the salted join spreads a hot
-    address over many tasks.
+    address over many tasks. ``hot`` may name the hot addresses, counted on
+    a cheaper source than ``requests`` (see ``salted_lookup_join``).
     """
     if not policy.geo_enabled or verdicts is None:
         fo = _fail_open("maxmind_disabled" if not policy.geo_enabled else "no_credentials")
         return requests.select("*", *[fo[c].alias(c) for c in VERDICT_COLS])
     v = verdicts.select(F.col("ip").alias("_v_ip"), *VERDICT_COLS, F.lit(True).alias("_found"))
-    j = salted_lookup_join(requests, v, ip_col, "_v_ip", spread_col, "left")
+    j = salted_lookup_join(requests, v, ip_col, "_v_ip", spread_col, "left", hot)
     fo = _fail_open("maxmind_api_error")
     found = F.coalesce(F.col("_found"), F.lit(False))
     return j.select(*requests.columns, *[F.when(found, F.col(c)).otherwise(fo[c]).alias(c) for c in VERDICT_COLS])

@@ -236,3 +236,19 @@ def test_page_and_lookup(spark, sf001):
     got = R.lookup_orders(keys, t.shop_orders, t.order_items, t.products).collect()
     hits = [r for r in got if r.error is None]
     assert len(got) == 7 and len(hits) == 5 and all(r.id == o.id for r in hits)
+
+
+def test_salted_join_equals_plain_join(spark):
+    from souqflow.operators.joins import hot_keys, salted_lookup_join
+    # Made-up facts where one key carries most rows.
+    facts = spark.range(3000).select(F.col("id").cast("string").alias("rid"),
+                                     F.when(F.col("id") % 4 != 0, F.lit("hot"))
+                                     .otherwise(F.concat(F.lit("k"), (F.col("id") % 50).cast("string"))).alias("k"))
+    dim = spark.range(60).select(F.concat(F.lit("k"), F.col("id").cast("string")).alias("dk"),
+                                 F.col("id").alias("v")).unionByName(
+        spark.createDataFrame([("hot", 999)], "dk string, v long"))
+    hot = hot_keys(facts, "k", share=0.1).collect()
+    assert [(r._hk, r._hb >= 8) for r in hot] == [("hot", True)]
+    got = sorted(tuple(r) for r in salted_lookup_join(facts, dim, "k", "dk", "rid").select("rid", "k", "v").collect())
+    want = sorted(tuple(r) for r in facts.join(dim, facts.k == dim.dk, "left").select("rid", "k", "v").collect())
+    assert got == want and len(got) == 3000

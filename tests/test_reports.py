@@ -57,7 +57,9 @@ def test_daily_series_totals_match_dashboard(spark, sf001):
 def test_window_filter_reaches_scan(spark, sf001):
     df = jobs.orders_in_window(spark, sf001, "2026-03-05", "2026-03-20")
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(created_at), GreaterThanOrEqual(created_at" in plan
+    pushed = plan[plan.index("PushedFilters: ["):]
+    pushed = pushed[:pushed.index("]")]
+    assert "GreaterThanOrEqual(created_at" in pushed and "LessThan(created_at" in pushed
 
 
 def test_approx_daily_sessions_within_bound(spark, sf001):
