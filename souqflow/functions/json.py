@@ -7,7 +7,7 @@ kind of a value, which is what the request and lookup rules test.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -110,3 +110,17 @@ def py_float(v: Column) -> Column:
         .otherwise(F.lit(0.0))
     )
     return F.when(F.isnan(raw) | (F.abs(raw) == float("inf")) | raw.isNull(), F.lit(0.0)).otherwise(raw)
+
+
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """``df`` with every column computed once per row, whatever filters follow.
+
+    The optimizer moves a filter below the projection that computes its
+    columns by substituting their expressions into the filter, so a filter on
+    a field decoded from JSON would decode the document again, once per
+    referenced field. Columns that come out of a generator cannot be
+    substituted, so passing the row through ``inline`` of a one-element
+    array keeps the decoding in one place, inside the same code-generated
+    stage and without any shuffle or write.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

@@ -75,7 +75,7 @@ def decode_event_bodies(requests: DataFrame) -> DataFrame:
         error = F.when(~F.coalesce(ok, F.lit(False)), F.lit(code)).otherwise(error)
     staged = staged.withColumn("error", error)
     props = f["properties"]
-    return staged.select(
+    return J.evaluate_once(staged.select(
         *requests.columns,
         F.col("error").isNull().alias("valid"), "error",
         J.as_string(f["event_name"]).alias("event_name"),
@@ -84,7 +84,7 @@ def decode_event_bodies(requests: DataFrame) -> DataFrame:
         *[J.as_string(f[k]).alias(f"body_{k}") for k in OPTIONAL_TEXT],
         F.when(props.isNull(), F.lit("{}")).otherwise(F.to_json(props)).alias("properties"),
         "_prop_slug", "_prop_order_number",
-    )
+    ))
 
 
 def validate_events(event_requests: DataFrame) -> DataFrame:

@@ -89,7 +89,7 @@ def decode_order_bodies(requests: DataFrame, policy: Policy = DEFAULT_POLICY) ->
     items = F.transform("_items", lambda it: F.struct(
         J.as_string(J.at(it, "$.product_slug")).alias("product_slug"),
         _lax_int(J.at(it, "$.quantity")).cast("int").alias("quantity")))
-    return staged.select(
+    return J.evaluate_once(staged.select(
         *requests.columns,
         F.col("error").isNull().alias("valid"), "error",
         F.when(F.col("_items").isNotNull(), F.size("_items")).cast("int").alias("item_count"),
@@ -100,7 +100,7 @@ def decode_order_bodies(requests: DataFrame, policy: Policy = DEFAULT_POLICY) ->
         _lax_int(f["total"]).alias("total"),
         items.alias("items"),
         F.when(J.is_object(tracking), F.to_json(tracking)).alias("tracking"),
-    )
+    ))
 
 
 def validate_orders(order_requests: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -84,7 +84,7 @@ def with_primary_signals(df: DataFrame, json_col: str = "primary_json", prefix:
         .otherwise(F.get_json_object(c(json_col), "$.risk.risk_score")).alias(prefix + "risk_text"),
         F.coalesce(broken, F.lit(True)).alias(prefix + "broken"),
     )
-    return out
+    return J.evaluate_once(out)
 
 
 def primary_reason(policy: Policy, prefix: str = "p_") -> Column:
@@ -158,8 +158,8 @@ def with_secondary_signals(df: DataFrame, json_col: str = "secondary_json", pref
         for i in range(1, len(ps)):
             t = t | J.truthy(F.col(f"_s{k}{i}"))
         out_cols.append(t.alias(prefix + k))
-    return staged.select(*df.columns, F.col("_sobj").alias(prefix + "is_object"), *out_cols,
-                         J.py_float(F.col("_sscore")).alias(prefix + "score"))
+    return J.evaluate_once(staged.select(*df.columns, F.col("_sobj").alias(prefix + "is_object"), *out_cols,
+                                         J.py_float(F.col("_sscore")).alias(prefix + "score")))
 
 
 def _merge(df: DataFrame, policy: Policy) -> DataFrame:
