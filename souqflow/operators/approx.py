@@ -30,11 +30,17 @@ def approx_daily_sessions(events: DataFrame) -> DataFrame:
 def approx_daily_addresses(event_requests: DataFrame) -> DataFrame:
     """Per UTC day of arrival: estimated distinct resolved client addresses and
     the exact number of distinct requests. Repeated deliveries of a request are
-    identical rows, so they change neither count."""
+    identical rows, so they change neither count.
+
+    The two counts are separate aggregations joined on the day: combined in
+    one aggregation, the exact distinct count would group by request id and
+    give every request its own copy of the address sketch.
+    """
     ip = client_ip(F.col("x_real_ip"), F.col("x_forwarded_for"), F.col("peer_host"))
-    return (event_requests.groupBy(F.to_date("received_at").alias("day"))
-            .agg(F.approx_count_distinct(ip, DISTINCT_RSD).alias("addresses"),
-                 F.count_distinct("request_id").alias("requests")))
+    d = event_requests.select(F.to_date("received_at").alias("day"), "request_id", ip.alias("client_ip"))
+    addresses = d.groupBy("day").agg(F.approx_count_distinct("client_ip", DISTINCT_RSD).alias("addresses"))
+    requests = d.select("day", "request_id").distinct().groupBy("day").agg(F.count(F.lit(1)).alias("requests"))
+    return addresses.join(requests, "day").select("day", "addresses", "requests")
 
 
 def order_value_quantiles(orders: DataFrame) -> DataFrame:
