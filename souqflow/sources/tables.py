@@ -86,6 +86,34 @@ def load_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet")
     raise ValueError(f"unsupported format {fmt!r}")
 
 
+def load_table_jdbc(spark: SparkSession, name: str, url: str, db_table: str | None = None,
+                    partition_column: str | None = None, lower_bound=None, upper_bound=None,
+                    num_partitions: int | None = None, options: dict[str, str] | None = None) -> DataFrame:
+    """Every row of a table held in a database, in declared columns and types.
+
+    With ``partition_column`` (a numeric, date or timestamp column such as
+    ``created_at``) and its bounds, the read is split into ``num_partitions``
+    range queries that executors run in parallel; without it one task reads
+    the whole table. Types are checked and defaults filled as for files.
+    """
+    reader = (spark.read.format("jdbc").option("url", url).option("dbtable", db_table or name)
+              .option("sessionInitStatement", "SET TIME ZONE 'UTC'"))
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    if partition_column:
+        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", str(lower_bound))
+                  .option("upperBound", str(upper_bound)).option("numPartitions", str(num_partitions or 1)))
+    raw = reader.load()
+    present = {f.name: f.dataType for f in raw.schema.fields}
+    for c in columns(name):
+        if c.name in present and not _fits(present[c.name], c.dtype):
+            raise ValueError(f"{name}.{c.name}: database type {present[c.name].simpleString()} "
+                             f"does not fit declared type {c.dtype.simpleString()}")
+    return raw.select(*[
+        (F.col(c.name).cast(c.dtype) if c.name in present else _default_column(c)).alias(c.name)
+        for c in columns(name)])
+
+
 class Tables:
     """Lazy, typed access to the tables of one folder."""
 
