@@ -252,3 +252,26 @@ def test_salted_join_equals_plain_join(spark):
     got = sorted(tuple(r) for r in salted_lookup_join(facts, dim, "k", "dk", "rid").select("rid", "k", "v").collect())
     want = sorted(tuple(r) for r in facts.join(dim, facts.k == dim.dk, "left").select("rid", "k", "v").collect())
     assert got == want and len(got) == 3000
+
+
+def test_typed_load_defaults_and_type_checks(spark):
+    import pytest
+    from souqflow.sources.tables import load_table
+    root = _fresh("typed")
+    # Made-up files: an orders file whose total is text, and an event file lacking most columns.
+    spark.createDataFrame([("o1", "ord1", "12")], "id string, order_number string, total string") \
+        .write.parquet(f"{root}/bad_orders")
+    with pytest.raises(ValueError, match="shop_orders.total"):
+        load_table(spark, "shop_orders", f"{root}/bad_orders")
+    spark.createDataFrame([("e1", "click", 7), ("e1", "click", 7)], "id string, event_name string, extra int") \
+        .write.parquet(f"{root}/events")
+    rows = load_table(spark, "analytics_events", f"{root}/events").collect()
+    assert len(rows) == 2 and "extra" not in rows[0].asDict()
+    r = rows[0]
+    assert (r.properties, r.maxmind_payload, r.is_vpn, r.risk_score, r.bot_score, r.country_code) == \
+        ("{}", "{}", False, 0.0, 0, None)
+    with open(f"{root}/products.jsonl", "w") as fh:
+        fh.write('{"id": "p1", "slug": "oud", "name_ar": "عود", "created_at": "2026-05-01T00:00:00Z"}\n')
+    p = load_table(spark, "products", f"{root}/products.jsonl", "json").first()
+    assert (p.price_1, p.price_2, p.price_3, p.active) == (199, 279, 349, True)
+    assert p.created_at == dt.datetime(2026, 5, 1)
