@@ -122,12 +122,15 @@ def _twins(requests: DataFrame) -> DataFrame:
     its buckets instead of landing in one task.
     """
     width = TWIN_WINDOW_SECONDS * 1_000_000
-    r = requests.select("request_id", "body", F.unix_micros("received_at").alias("_t")).distinct()
+    # Bodies are compared by their SHA-256 digest, so the shuffle carries 64
+    # characters per request instead of the whole body three times.
+    r = requests.select("request_id", F.sha2("body", 256).alias("body"),
+                        F.unix_micros("received_at").alias("_t")).distinct()
     r = r.withColumn("_b", F.floor(F.col("_t") / width))
     points = r.select("body", "_t", F.explode(F.array(F.col("_b") - 1, F.col("_b"), F.col("_b") + 1)).alias("_b"),
                       F.lit(None).cast("string").alias("request_id"), F.lit(1).alias("_point"))
     queries = r.select("body", "_t", "_b", "request_id", F.lit(0).alias("_point"))
-    w = (Window.partitionBy(F.xxhash64("body"), "body", "_b").orderBy("_t").rangeBetween(-width, width))
+    w = Window.partitionBy("body", "_b").orderBy("_t").rangeBetween(-width, width)
     u = points.unionByName(queries).withColumn("_near", F.sum("_point").over(w))
     return u.filter(F.col("_point") == 0).select("request_id", (F.col("_near") - 1).cast("long").alias("twins"))
 

@@ -23,6 +23,10 @@ BASE_CONF = {
     # across filters and joins, which can exhaust the driver while planning.
     "spark.sql.constraintPropagation.enabled": "false",
     "spark.ui.enabled": "false",
+    # Streaming state (seen request ids, latest lookup per address, daily
+    # counts) lives in RocksDB on local disk rather than on the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
