@@ -129,3 +129,8 @@ def order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_top_clicked_products(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     ensure_utc(spark)
     return approx.top_clicked_products(Tables(spark, tables_dir).analytics_events, k)
+
+
+def customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return reports.customer_cohorts(Tables(spark, tables_dir).shop_orders)

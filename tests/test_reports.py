@@ -20,6 +20,7 @@ EXACT = [
     ("product_daily_sales", sql.PRODUCT_DAILY_SALES_SQL),
     ("customer_order_history", sql.CUSTOMER_ORDER_HISTORY_SQL),
     ("delivery_success_daily", sql.DELIVERY_SUCCESS_DAILY_SQL),
+    ("customer_cohorts", sql.CUSTOMER_COHORTS_SQL),
 ]
 
 
