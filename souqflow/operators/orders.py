@@ -157,14 +157,15 @@ def gate_orders(screened: DataFrame) -> DataFrame:
                     F.when(b, F.col("reason")).alias("block_reason"))
 
 
-def price_lines(requests: DataFrame, products: DataFrame) -> DataFrame:
+def price_lines(requests: DataFrame, products: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per requested item: its active product and bundle price.
 
     Slugs match exactly. The join to the catalog is salted, so the best
-    seller's lines spread over many tasks.
+    seller's lines spread over many tasks. ``carry`` names request columns
+    copied onto each line.
     """
-    lines = requests.select("request_id", F.posexplode("items").alias("_pos", "_item")).select(
-        "request_id", (F.col("_pos") + 1).cast("int").alias("line_no"),
+    lines = requests.select("request_id", *carry, F.posexplode("items").alias("_pos", "_item")).select(
+        "request_id", *carry, (F.col("_pos") + 1).cast("int").alias("line_no"),
         F.col("_item.product_slug").alias("product_slug"), F.col("_item.quantity").alias("quantity"))
     active = products.filter("active").select(
         F.col("slug").alias("_slug"), F.col("id").alias("product_id"), "price_1", "price_2", "price_3")
@@ -173,7 +174,7 @@ def price_lines(requests: DataFrame, products: DataFrame) -> DataFrame:
     price = F.when(q == 1, F.col("price_1")).when(q == 2, F.col("price_2")).when(q == 3, F.col("price_3"))
     found = F.col("product_id").isNotNull()
     err = F.when(~found, F.lit("invalid_product")).when(~q.between(1, 3) | q.isNull(), F.lit("invalid_quantity"))
-    return j.select("request_id", "line_no", "product_slug", "product_id", q.alias("quantity"),
+    return j.select("request_id", *carry, "line_no", "product_slug", "product_id", q.alias("quantity"),
                     F.when(found, price).cast("long").alias("unit_price"),
                     F.when(found, price).cast("long").alias("total_price"), err.alias("line_error"))
 
@@ -278,21 +279,27 @@ OUTCOME_COLUMNS = ["request_id", "received_at", "error", "error_slug", "expected
                    "order_number", "total", "tracking"]
 
 
-def process_orders(order_requests: DataFrame, products: DataFrame, customers: DataFrame,
-                   existing_orders: DataFrame, verdicts: DataFrame | None, policy: Policy = DEFAULT_POLICY,
-                   already_ordered: DataFrame | None = None, keep=None) -> OrderBatch:
-    """The whole checkout intake for one batch of requests.
+@dataclass
+class PreparedOrders:
+    """Requests screened, priced and reconciled, before numbering.
 
-    ``already_ordered`` (column ``order_id``) lists orders stored by earlier
-    batches; a request whose order is among them is not numbered again.
-    ``keep`` may materialize the frames that several outputs are derived
-    from, so that writing the four outputs computes each of them once.
+    Nothing here depends on stored orders or customers, so a run split into
+    several batches can prepare all of its requests at once.
     """
+
+    requests: DataFrame  # one row per distinct request, with its first error
+    lines: DataFrame     # priced lines of requests that passed screening
+
+
+def prepare_orders(order_requests: DataFrame, products: DataFrame, verdicts: DataFrame | None,
+                   policy: Policy = DEFAULT_POLICY, keep=None) -> PreparedOrders:
+    """Validate, screen, price and reconcile; the first error of each request
+    wins in the documented order."""
     keep = keep or (lambda df: df)
     s = keep(screen_orders(order_requests, verdicts, policy).drop("body")
              .withColumn("phone_e164", phones.e164(F.col("phone"))))
     priced_input = s.filter(F.col("valid") & ~F.col("blocked") & F.col("phone_e164").isNotNull())
-    lines = price_lines(priced_input.select("request_id", "items"), products)
+    lines = price_lines(priced_input.select("request_id", "received_at", "items"), products, ("received_at",))
     rec = reconcile_totals(priced_input, lines)
     s = s.join(rec.select("request_id", F.col("error").alias("_rec_error"), "error_slug", "expected"),
                "request_id", "left")
@@ -302,6 +309,16 @@ def process_orders(order_requests: DataFrame, products: DataFrame, customers: Da
              .otherwise(F.col("_rec_error")))
     s = keep(s.withColumn("_outcome_error", error)
              .withColumn("order_id", stable_uuid(F.lit("order"), F.col("request_id"))))
+    return PreparedOrders(requests=s, lines=lines)
+
+
+def finish_orders(prepared: PreparedOrders, customers: DataFrame, existing_orders: DataFrame,
+                  policy: Policy = DEFAULT_POLICY, already_ordered: DataFrame | None = None,
+                  keep=None) -> OrderBatch:
+    """Number accepted requests after the existing orders, fold them into the
+    customer snapshot, and build order rows, lines and outcomes."""
+    keep = keep or (lambda df: df)
+    s = prepared.requests
     accepted = s.filter(F.col("_outcome_error").isNull())
     if already_ordered is not None:
         accepted = accepted.join(already_ordered.select("order_id"), "order_id", "left_anti")
@@ -316,7 +333,8 @@ def process_orders(order_requests: DataFrame, products: DataFrame, customers: Da
         F.col("phone_e164").alias("phone"), "city", F.lit("pending").alias("status"),
         F.col("amount").alias("subtotal"), F.col("amount").alias("total"),
         F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"))
-    new_lines = (lines.join(numbered.select("request_id", "order_id", "received_at"), "request_id")
+    new_lines = (prepared.lines.drop("received_at")
+                 .join(numbered.select("request_id", "order_id", "received_at"), "request_id")
                  .select(stable_uuid(F.lit("line"), F.col("request_id"), F.col("line_no")).alias("id"),
                          "order_id", "product_id", "quantity", "unit_price", "total_price",
                          F.col("received_at").alias("created_at"), "line_no"))
@@ -329,3 +347,17 @@ def process_orders(order_requests: DataFrame, products: DataFrame, customers: Da
         F.when(F.col("_outcome_error").isNull(), F.col("expected")).alias("total"),
         "tracking")
     return OrderBatch(outcomes=outcomes, orders=orders, lines=new_lines, customers=new_customers)
+
+
+def process_orders(order_requests: DataFrame, products: DataFrame, customers: DataFrame,
+                   existing_orders: DataFrame, verdicts: DataFrame | None, policy: Policy = DEFAULT_POLICY,
+                   already_ordered: DataFrame | None = None, keep=None) -> OrderBatch:
+    """The whole checkout intake for one batch of requests.
+
+    ``already_ordered`` (column ``order_id``) lists orders stored by earlier
+    batches; a request whose order is among them is not numbered again.
+    ``keep`` may materialize the frames that several outputs are derived
+    from, so that writing the four outputs computes each of them once.
+    """
+    prepared = prepare_orders(order_requests, products, verdicts, policy, keep)
+    return finish_orders(prepared, customers, existing_orders, policy, already_ordered, keep)

@@ -92,20 +92,25 @@ class IntakeStore:
         return self.spark.read.parquet(*[self.path("outcomes", b) for b in done])
 
 
-def run_batch(store: IntakeStore, requests: DataFrame, batch_id: str, products: DataFrame,
-              verdicts: DataFrame | None, policy: Policy = DEFAULT_POLICY) -> bool:
+def run_batch(store: IntakeStore, requests: DataFrame | None, batch_id: str, products: DataFrame,
+              verdicts: DataFrame | None, policy: Policy = DEFAULT_POLICY,
+              prepared: O.PreparedOrders | None = None) -> bool:
     """Process one batch of checkout requests into the store.
 
     Returns False when the batch was already done (nothing is written).
     Lines, the customer snapshot and outcomes are written first, headers last.
     A request already ordered in an earlier batch keeps its first order.
+    ``prepared`` may give the batch's requests already screened and priced,
+    in place of ``requests``.
     """
     if batch_id in store.done_batches():
         return False
     stored = store.stored_orders()
     already = stored.select(F.col("id").alias("order_id")) if stored is not None else None
-    batch = O.process_orders(requests, products, store.customers(), store.all_orders(), verdicts, policy,
-                             already_ordered=already, keep=materialize)
+    if prepared is None:
+        prepared = O.prepare_orders(requests, products, verdicts, policy, keep=materialize)
+    batch = O.finish_orders(prepared, store.customers(), store.all_orders(), policy,
+                            already_ordered=already, keep=materialize)
     outcomes = batch.outcomes
     if stored is not None:
         # A replayed request keeps the number its first order got.
@@ -210,14 +215,27 @@ def daily_batch_intake_into(spark: SparkSession, tables_dir: str, store_root: st
                             policy: Policy = DEFAULT_POLICY) -> IntakeStore:
     """Run intake one UTC day at a time in date order; days already done are skipped.
 
-    The list of days is a small driver-side list (one entry per day).
+    Screening, pricing and reconciling do not depend on earlier days, so all
+    requests are prepared once and written partitioned by day; each day then
+    reads only its own partition and runs the numbering and customer steps
+    on top of what the previous days stored. The list of days is a small
+    driver-side list (one entry per day).
     """
     t, verdicts = _setup(spark, tables_dir, policy)
     store = IntakeStore(spark, store_root, t)
-    req = t.order_requests.withColumn("_day", F.date_format("received_at", "yyyyMMdd"))
-    days = [r["_day"] for r in req.select("_day").distinct().orderBy("_day").collect()]
-    for day in days:
-        run_batch(store, req.filter(F.col("_day") == day).drop("_day"), day, t.products, verdicts, policy)
+    day = F.date_format("received_at", "yyyyMMdd")
+    req_path, lines_path = f"{store.root}/prepared/requests", f"{store.root}/prepared/lines"
+    if not _exists(spark, f"{req_path}/_SUCCESS"):
+        prepared = O.prepare_orders(t.order_requests, t.products, verdicts, policy, keep=materialize)
+        prepared.lines.withColumn("_day", day).write.mode("overwrite").partitionBy("_day").parquet(lines_path)
+        prepared.requests.withColumn("_day", day).write.mode("overwrite").partitionBy("_day").parquet(req_path)
+    requests = spark.read.parquet(req_path)
+    lines = spark.read.parquet(lines_path)
+    days = [str(r["_day"]) for r in requests.select("_day").distinct().orderBy("_day").collect()]
+    for d in days:
+        todays = O.PreparedOrders(requests=requests.filter(F.col("_day").cast("string") == d).drop("_day"),
+                                  lines=lines.filter(F.col("_day").cast("string") == d).drop("_day"))
+        run_batch(store, None, d, t.products, verdicts, policy, prepared=todays)
     return store
 
 
