@@ -94,7 +94,9 @@ def store_events(events: DataFrame, quarantine: DataFrame, events_path: str, qua
     """Append classified events (partitioned by UTC event date) and quarantined
     requests, skipping request ids already stored, so a rerun adds nothing."""
     cols = [f.name for f in EVENT_TABLE_SCHEMA.fields]
-    append_new(events.select(*cols), events_path, ["request_id"], ["event_date"])
+    # A request always lands on the same event date, so the date is part of
+    # the key and a rerun reads back only the dates it writes.
+    append_new(events.select(*cols), events_path, ["event_date", "request_id"], ["event_date"])
     append_new(quarantine, quarantine_path, ["request_id"])
 
 

@@ -25,14 +25,16 @@ def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = N
 def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str] | None = None) -> None:
     """Append the rows of ``df`` whose ``keys`` are not stored at ``path`` yet.
 
-    The anti-join reads only the key columns of the stored table. Rerunning
-    with the same input appends nothing; a run that failed before its commit
-    left no files, so the rerun appends everything.
+    The anti-join reads only the key columns of the stored table. When the
+    keys include the partition columns, only the stored partitions that the
+    new rows fall in are read. Rerunning with the same input appends nothing;
+    a run that failed before its commit left no files, so the rerun appends
+    everything.
     """
     existing = read_if_exists(df.sparkSession, path)
     new = df
     if existing is not None:
-        new = df.join(existing.select(*keys).distinct(), keys, "left_anti")
+        new = df.join(existing.select(*keys), keys, "left_anti")
     writer = new.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
