@@ -223,13 +223,18 @@ def rank_within_day(df: DataFrame, day_col: str, ts_col: str, tie_col: str) -> D
             .drop("_sec", "_before", "_pos"))
 
 
-def number_orders(accepted: DataFrame, existing_orders: DataFrame, prefix: str) -> DataFrame:
+def number_orders(accepted: DataFrame, existing_orders: DataFrame | None, prefix: str,
+                  day_counts: DataFrame | None = None) -> DataFrame:
     """Order numbers: prefix, UTC ``yyyyMMdd``, then the day's existing count
     plus the request's rank among the day's accepted requests, padded to at
-    least four digits."""
+    least four digits.
+
+    ``day_counts`` (``_day_key``, ``_existing``) may give the existing counts
+    kept from earlier runs instead of counting ``existing_orders`` again.
+    """
     a = accepted.withColumn("order_day", F.date_format("received_at", "yyyyMMdd"))
     ranked = rank_within_day(a, "order_day", "received_at", "request_id")
-    counts = existing_day_counts(existing_orders, prefix)
+    counts = day_counts if day_counts is not None else existing_day_counts(existing_orders, prefix)
     j = ranked.withColumn("_day_key", F.concat(F.lit(prefix), F.col("order_day"))) \
         .join(counts, "_day_key", "left")
     n = F.coalesce(F.col("_existing"), F.lit(0)) + F.col("_rank")
@@ -273,6 +278,7 @@ class OrderBatch:
     orders: DataFrame    # new order headers
     lines: DataFrame     # new order lines
     customers: DataFrame  # the whole new customer snapshot
+    numbers: DataFrame | None = None  # order numbers given in this batch
 
 
 OUTCOME_COLUMNS = ["request_id", "received_at", "error", "error_slug", "expected_total", "order_id",
@@ -312,11 +318,12 @@ def prepare_orders(order_requests: DataFrame, products: DataFrame, verdicts: Dat
     return PreparedOrders(requests=s, lines=lines)
 
 
-def finish_orders(prepared: PreparedOrders, customers: DataFrame, existing_orders: DataFrame,
+def finish_orders(prepared: PreparedOrders, customers: DataFrame, existing_orders: DataFrame | None,
                   policy: Policy = DEFAULT_POLICY, already_ordered: DataFrame | None = None,
-                  keep=None) -> OrderBatch:
-    """Number accepted requests after the existing orders, fold them into the
-    customer snapshot, and build order rows, lines and outcomes."""
+                  keep=None, day_counts: DataFrame | None = None) -> OrderBatch:
+    """Number accepted requests after the existing orders (or the given
+    per-day counts), fold them into the customer snapshot, and build order
+    rows, lines and outcomes."""
     keep = keep or (lambda df: df)
     s = prepared.requests
     accepted = s.filter(F.col("_outcome_error").isNull())
@@ -324,7 +331,7 @@ def finish_orders(prepared: PreparedOrders, customers: DataFrame, existing_order
         accepted = accepted.join(already_ordered.select("order_id"), "order_id", "left_anti")
     accepted = accepted.select("request_id", "order_id", "received_at", "customer_name", "phone_e164", "city",
                                F.col("expected").alias("amount"))
-    numbered = keep(number_orders(accepted, existing_orders, policy.order_prefix))
+    numbered = keep(number_orders(accepted, existing_orders, policy.order_prefix, day_counts))
     new_customers = merge_customers(customers, numbered)
     ids = new_customers.select(F.col("phone").alias("_c_phone"), F.col("id").alias("customer_id"))
     with_cust = salted_lookup_join(numbered, ids, "phone_e164", "_c_phone", "request_id", "left")
@@ -346,7 +353,8 @@ def finish_orders(prepared: PreparedOrders, customers: DataFrame, existing_order
         F.col("_number").alias("order_number"),
         F.when(F.col("_outcome_error").isNull(), F.col("expected")).alias("total"),
         "tracking")
-    return OrderBatch(outcomes=outcomes, orders=orders, lines=new_lines, customers=new_customers)
+    return OrderBatch(outcomes=outcomes, orders=orders, lines=new_lines, customers=new_customers,
+                      numbers=numbered.select("order_number"))
 
 
 def process_orders(order_requests: DataFrame, products: DataFrame, customers: DataFrame,

@@ -85,6 +85,17 @@ class IntakeStore:
             return self.base.customers
         return self.spark.read.schema(struct_type("customers")).parquet(self.path("customers", done[-1]))
 
+    def day_counts(self, prefix: str) -> DataFrame:
+        """Stored order numbers per ``prefix + yyyyMMdd`` key: the base table's
+        counts (counted once per store) plus each completed batch's counts.
+        Batches read this small table instead of re-counting every order."""
+        base_path = f"{self.root}/day_counts/base"
+        if not _exists(self.spark, f"{base_path}/_SUCCESS"):
+            O.existing_day_counts(self.base.shop_orders, prefix).write.mode("overwrite").parquet(base_path)
+        paths = [base_path] + [self.path("day_counts", b) for b in self.done_batches()]
+        return (self.spark.read.schema("_day_key string, _existing long").parquet(*paths)
+                .groupBy("_day_key").agg(F.sum("_existing").alias("_existing")))
+
     def outcomes(self) -> DataFrame | None:
         done = self.done_batches()
         if not done:
@@ -98,7 +109,8 @@ def run_batch(store: IntakeStore, requests: DataFrame | None, batch_id: str, pro
     """Process one batch of checkout requests into the store.
 
     Returns False when the batch was already done (nothing is written).
-    Lines, the customer snapshot and outcomes are written first, headers last.
+    Lines, day counts, the customer snapshot and outcomes are written first,
+    headers last.
     A request already ordered in an earlier batch keeps its first order.
     ``prepared`` may give the batch's requests already screened and priced,
     in place of ``requests``.
@@ -109,8 +121,8 @@ def run_batch(store: IntakeStore, requests: DataFrame | None, batch_id: str, pro
     already = stored.select(F.col("id").alias("order_id")) if stored is not None else None
     if prepared is None:
         prepared = O.prepare_orders(requests, products, verdicts, policy, keep=materialize)
-    batch = O.finish_orders(prepared, store.customers(), store.all_orders(), policy,
-                            already_ordered=already, keep=materialize)
+    batch = O.finish_orders(prepared, store.customers(), None, policy, already_ordered=already,
+                            keep=materialize, day_counts=store.day_counts(policy.order_prefix))
     outcomes = batch.outcomes
     if stored is not None:
         # A replayed request keeps the number its first order got.
@@ -119,6 +131,8 @@ def run_batch(store: IntakeStore, requests: DataFrame | None, batch_id: str, pro
                     .withColumn("order_number", F.coalesce("order_number", "_first_number"))
                     .drop("_oid", "_first_number"))
     batch.lines.write.mode("overwrite").parquet(store.path("lines", batch_id))
+    O.existing_day_counts(batch.numbers, policy.order_prefix).write.mode("overwrite").parquet(
+        store.path("day_counts", batch_id))
     batch.customers.write.mode("overwrite").parquet(store.path("customers", batch_id))
     outcomes.write.mode("overwrite").parquet(store.path("outcomes", batch_id))
     batch.orders.write.mode("overwrite").parquet(store.path("orders", batch_id))
