@@ -117,10 +117,17 @@ def run_batch(store: IntakeStore, requests: DataFrame | None, batch_id: str, pro
     """
     if batch_id in store.done_batches():
         return False
-    stored = store.stored_orders()
-    already = stored.select(F.col("id").alias("order_id")) if stored is not None else None
     if prepared is None:
         prepared = O.prepare_orders(requests, products, verdicts, policy, keep=materialize)
+    stored = store.stored_orders()
+    if stored is not None:
+        # A replayed request arrives with the same time as its first delivery,
+        # so only stored orders created within this batch's time span can
+        # match; the range filter lets the scan skip other row groups.
+        lo, hi = prepared.requests.agg(F.min("received_at"), F.max("received_at")).first()
+        stored = stored.filter((F.col("created_at") >= F.lit(lo)) & (F.col("created_at") <= F.lit(hi))) \
+            if lo is not None else stored.filter(F.lit(False))
+    already = stored.select(F.col("id").alias("order_id")) if stored is not None else None
     batch = O.finish_orders(prepared, store.customers(), None, policy, already_ordered=already,
                             keep=materialize, day_counts=store.day_counts(policy.order_prefix))
     outcomes = batch.outcomes
