@@ -1,12 +1,13 @@
 """Order intake jobs and the batch store that carries state between batches.
 
-A store folder holds, per batch, the new order lines, the whole customer
-snapshot, the request outcomes and the new order headers, each under
-``<table>/batch=<id>``. Headers are written last: a batch counts as done
-only once its headers folder has its success marker, so a batch that failed
-midway is simply run again, and a batch already done is skipped. Later
-batches read the stored headers (for day counters and replays) and the
-latest snapshot (for customer totals).
+A store folder holds, per batch, the new order lines, the batch's order
+counts per day, the whole customer snapshot, the request outcomes and the
+new order headers, each under ``<table>/batch=<id>``. Headers are written
+last: a batch counts as done only once its headers folder has its success
+marker, so a batch that failed midway is simply run again, and a batch
+already done is skipped. Later batches read the day counts (for numbering),
+the headers of their own time span (for replays) and the latest snapshot
+(for customer totals).
 """
 
 from __future__ import annotations
