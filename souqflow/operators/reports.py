@@ -213,20 +213,20 @@ def dashboard(products: DataFrame, order_items: DataFrame, orders: DataFrame, ev
               from_date, to_date) -> DataFrame:
     """The admin dashboard as one nested row: metrics, series, products, funnel.
 
-    Each part is reduced to a single row keyed by a constant and the parts are
-    joined on that key; the series and product lists are bounded by the days
+    Each part is reduced to a single row holding only its own column; the
+    three rows are stacked and folded into one by a global aggregation, so
+    no join is needed. The series and product lists are bounded by the days
     of the window and the catalog size.
     """
     metrics = dashboard_metrics(orders, events, from_date, to_date)
-    m = metrics.select(F.lit(1).alias("_k"), F.struct(*metrics.columns).alias("metrics"),
-                       F.struct(*FUNNEL_STAGES).alias("funnel"))
     series = daily_series(orders, events, from_date, to_date)
-    s = series.agg(F.array_sort(F.collect_list(F.struct(*series.columns))).alias("series")) \
-        .select(F.lit(1).alias("_k"), "series")
     pb = product_breakdown(products, order_items, orders, events, from_date, to_date)
+    m = metrics.select(F.struct(*metrics.columns).alias("metrics"), F.struct(*FUNNEL_STAGES).alias("funnel"))
+    s = series.agg(F.array_sort(F.collect_list(F.struct(*series.columns))).alias("series"))
     p = pb.agg(F.array_sort(F.collect_list(F.struct(*pb.columns))).alias("products")) \
-        .select(F.lit(1).alias("_k"), F.transform("products", lambda x: x.dropFields("rank")).alias("products"))
-    return m.join(s, "_k").join(p, "_k").select("metrics", "series", "products", "funnel")
+        .select(F.transform("products", lambda x: x.dropFields("rank")).alias("products"))
+    parts = m.unionByName(s, allowMissingColumns=True).unionByName(p, allowMissingColumns=True)
+    return parts.agg(*[F.any_value(c, ignoreNulls=True).alias(c) for c in ("metrics", "series", "products", "funnel")])
 
 
 def rejections_by_reason_daily(events: DataFrame) -> DataFrame:
