@@ -11,12 +11,9 @@ from ..functions.ips import is_ip
 from ..functions.text import stable_uuid
 from ..sources.schemas import columns
 
-# Tables whose declared rules are checked, and the unique keys besides ``id``.
+# The stored tables checked by default.
 CHECKED_TABLES = ("products", "customers", "shop_orders", "order_items", "analytics_events")
-UNIQUE_KEYS = {"products": ("slug", "sku"), "customers": ("phone",), "shop_orders": ("order_number",)}
-# Foreign keys: (table, column) -> referenced table (its ``id``).
-FOREIGN_KEYS = {("order_items", "order_id"): "shop_orders", ("order_items", "product_id"): "products",
-                ("shop_orders", "customer_id"): "customers"}
+# Address columns whose values must be IPv4 or IPv6 addresses.
 IP_COLUMNS = {"analytics_events": ("ip_address",)}
 
 RULE_COLUMNS = ["table_name", "rule", "column_name", "violations"]
@@ -51,27 +48,30 @@ def _shared_rows(df: DataFrame, col: str, count_nulls: bool) -> Column:
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per (table, rule, column) with its violation count, zero included.
 
-    Rules: primary_key on id (null or shared), unique keys (rows sharing a
-    non-null value), not_null, length in characters, ip_format, and
-    foreign_key (non-null values matching no row of the referenced table).
+    ``tables`` maps stored table names to their rows; the rules come from the
+    declared schemas: primary_key on id (null or shared), unique columns
+    (rows sharing a non-null value), not_null, length in characters,
+    ip_format, and foreign_key (non-null values matching no row of the
+    referenced table, checked when that table is given too).
     """
     parts: list[DataFrame] = []
-    for name in CHECKED_TABLES:
-        df = tables[name]
+
+    def rule(name: str, kind: str, col: str, counted: DataFrame) -> None:
+        parts.append(counted.select(F.lit(name).alias("table_name"), F.lit(kind).alias("rule"),
+                                    F.lit(col).alias("column_name"), "violations"))
+
+    for name, df in tables.items():
         parts.append(_scan_rules(name, df))
-        parts.append(_shared_rows(df, "id", True).select(
-            F.lit(name).alias("table_name"), F.lit("primary_key").alias("rule"), F.lit("id").alias("column_name"),
-            "violations"))
-        for col in UNIQUE_KEYS.get(name, ()):
-            parts.append(_shared_rows(df, col, False).select(
-                F.lit(name).alias("table_name"), F.lit("unique").alias("rule"), F.lit(col).alias("column_name"),
-                "violations"))
-    for (name, col), ref in FOREIGN_KEYS.items():
-        keys = tables[ref].select(F.col("id").alias(col))
-        orphans = tables[name].filter(F.col(col).isNotNull()).select(col).join(keys, col, "left_anti")
-        parts.append(orphans.agg(F.count(F.lit(1)).alias("violations")).select(
-            F.lit(name).alias("table_name"), F.lit("foreign_key").alias("rule"), F.lit(col).alias("column_name"),
-            "violations"))
+        rule(name, "primary_key", "id", _shared_rows(df, "id", True))
+        for c in columns(name):
+            if c.unique:
+                rule(name, "unique", c.name, _shared_rows(df, c.name, False))
+    for name, df in tables.items():
+        for c in columns(name):
+            if c.ref is not None and c.ref in tables:
+                keys = tables[c.ref].select(F.col("id").alias(c.name))
+                orphans = df.filter(F.col(c.name).isNotNull()).select(c.name).join(keys, c.name, "left_anti")
+                rule(name, "foreign_key", c.name, orphans.agg(F.count(F.lit(1)).alias("violations")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -275,3 +275,18 @@ def test_typed_load_defaults_and_type_checks(spark):
     p = load_table(spark, "products", f"{root}/products.jsonl", "json").first()
     assert (p.price_1, p.price_2, p.price_3, p.active) == (199, 279, 349, True)
     assert p.created_at == dt.datetime(2026, 5, 1)
+
+
+def test_constraint_checks_cover_any_declared_table(spark):
+    from souqflow.sources.schemas import struct_type
+    t0 = dt.datetime(2026, 5, 1)
+    # Made-up catalog and offers: one offer points at a missing product, one has no name.
+    products = spark.createDataFrame([("p1", "oud", "SKU1", "عود", None, 199, 279, 349, True, t0, t0)],
+                                     struct_type("products"))
+    offers = spark.createDataFrame([("u1", "p1", "gift", 99, True, t0), ("u2", "p9", None, 99, True, t0)],
+                                   struct_type("upsell_offers"))
+    got = {(r.table_name, r.rule, r.column_name): r.violations
+           for r in U.check_constraints({"products": products, "upsell_offers": offers}).collect()}
+    assert got[("upsell_offers", "foreign_key", "product_id")] == 1
+    assert got[("upsell_offers", "not_null", "name")] == 1
+    assert got[("products", "unique", "slug")] == 0
