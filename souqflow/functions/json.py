@@ -28,10 +28,6 @@ def kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def is_present(v: Column) -> Column:
-    return v.isNotNull()
-
-
 def is_object(v: Column) -> Column:
     return F.coalesce(kind(v).startswith("OBJECT"), F.lit(False))
 
@@ -65,10 +61,6 @@ def as_double(v: Column) -> Column:
     return F.when(is_number(v), F.try_variant_get(v, "$", "double"))
 
 
-def as_json_text(v: Column) -> Column:
-    return F.to_json(v)
-
-
 def truthy(v: Column) -> Column:
     """Python truthiness of a JSON value; an absent key is false.
 

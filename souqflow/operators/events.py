@@ -162,8 +162,6 @@ EVENT_COLUMNS = ["request_id", "event_name", "session_id", "occurred_at", "recei
                  "country_code", "is_vpn", "is_proxy", "is_tor", "is_hosting", "is_bot", "bot_score",
                  "risk_score", "vpn_provider", "valid_for_metrics", "rejected_reason"]
 
-STORED_EXTRA = ["id", "vpn_provider_payload", "maxmind_payload"]
-
 
 def screen_event_requests(event_requests: DataFrame, verdicts: DataFrame | None,
                           policy: Policy = DEFAULT_POLICY) -> tuple[DataFrame, DataFrame]:

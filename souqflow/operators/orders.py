@@ -171,7 +171,9 @@ def price_lines(requests: DataFrame, products: DataFrame, carry: tuple[str, ...]
         F.col("slug").alias("_slug"), F.col("id").alias("product_id"), "price_1", "price_2", "price_3")
     j = salted_lookup_join(lines, active, "product_slug", "_slug", "request_id", "left")
     q = F.col("quantity")
-    price = F.when(q == 1, F.col("price_1")).when(q == 2, F.col("price_2")).when(q == 3, F.col("price_3"))
+    price = F.lit(None).cast("long")
+    for quantity, column in PRICE_BY_QUANTITY.items():
+        price = F.when(q == quantity, F.col(column)).otherwise(price)
     found = F.col("product_id").isNotNull()
     err = F.when(~found, F.lit("invalid_product")).when(~q.between(1, 3) | q.isNull(), F.lit("invalid_quantity"))
     return j.select("request_id", *carry, "line_no", "product_slug", "product_id", q.alias("quantity"),

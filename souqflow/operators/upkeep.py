@@ -16,9 +16,6 @@ CHECKED_TABLES = ("products", "customers", "shop_orders", "order_items", "analyt
 # Address columns whose values must be IPv4 or IPv6 addresses.
 IP_COLUMNS = {"analytics_events": ("ip_address",)}
 
-RULE_COLUMNS = ["table_name", "rule", "column_name", "violations"]
-
-
 def _scan_rules(name: str, df: DataFrame) -> DataFrame:
     """Not-null, length and address-format counts of one table in one pass."""
     aggs: list[tuple[str, str, Column]] = []

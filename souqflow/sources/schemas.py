@@ -184,10 +184,6 @@ TABLES: dict[str, list[Col]] = {
     ],
 }
 
-STORED_TABLES = ("products", "customers", "shop_orders", "order_items", "analytics_events",
-                 "pixel_events", "webhook_logs", "upsell_offers", "order_upsells")
-
-
 def columns(table: str) -> list[Col]:
     try:
         return TABLES[table]
@@ -198,7 +194,3 @@ def columns(table: str) -> list[Col]:
 def struct_type(table: str) -> StructType:
     """The table's Spark schema; every field is nullable at read time."""
     return StructType([StructField(c.name, c.dtype, True) for c in columns(table)])
-
-
-def column_names(table: str) -> list[str]:
-    return [c.name for c in columns(table)]
