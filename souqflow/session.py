@@ -77,14 +77,19 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+    """Write ``df`` once as a Parquet table in the shared folder and read it back.
 
     Used at the branch points of multi-output jobs: every later branch reads
     the written files instead of recomputing (and re-planning) the whole
     upstream plan, and a lost executor costs a re-read rather than a rerun.
+    A written table computes its input once, where a reliable checkpoint
+    computes it twice (once for the action and again to save it), and it
+    stays columnar and compressed.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_folder(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def run_folder(spark: SparkSession, label: str) -> str:
