@@ -230,3 +230,37 @@ def test_search_matches_python_filter(spark, sf001):
         lambda r: any(pat.match(str(x)) for x in (r.order_number, r.customer_name, r.phone)), axis=1)]
     keep = keep.sort_values(["created_at", "order_number"], ascending=[False, False]).head(500)
     assert [r.id for r in res] == list(keep.id) and [r.rank for r in res] == list(range(1, len(res) + 1))
+
+
+def _filled(body_value, prop_value):
+    """Body field, else the same property (non-text values as JSON), empty text falling through."""
+    if isinstance(body_value, str) and body_value != "":
+        return body_value
+    if prop_value is None:
+        return None
+    if isinstance(prop_value, str):
+        return prop_value or None
+    return prop_value
+
+
+def test_event_gap_filling_matches_python_rules(spark, sf001):
+    valid = {r.request_id for r in traffic.validate_event_requests(spark, sf001).filter("valid").collect()}
+    reqs = duck("SELECT DISTINCT request_id, header_user_agent, body FROM event_requests", sf001)
+    got = {r.request_id: r for r in traffic.normalize_events(spark, sf001).collect()}
+    assert set(got) == valid
+    for r in reqs.itertuples():
+        if r.request_id not in valid:
+            continue
+        body = json.loads(r.body)
+        props = body.get("properties") or {}
+        header = r.header_user_agent if isinstance(r.header_user_agent, str) else None
+        ua = body.get("user_agent") or header or ""
+        g = got[r.request_id]
+        assert g.user_agent == ua, r.request_id
+        for field in ("product_slug", "order_number"):
+            want = _filled(body.get(field), props.get(field))
+            have = getattr(g, field)
+            if want is None or isinstance(want, str):
+                assert have == want, (r.request_id, field)
+            else:
+                assert json.loads(have) == want, (r.request_id, field)
