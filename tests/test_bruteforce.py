@@ -1,5 +1,6 @@
 """Jobs checked row by row against plain-Python versions of their rules."""
 
+import datetime
 import json
 import math
 import re
@@ -264,3 +265,43 @@ def test_event_gap_filling_matches_python_rules(spark, sf001):
                 assert have == want, (r.request_id, field)
             else:
                 assert json.loads(have) == want, (r.request_id, field)
+
+
+def _valid_event(body):
+    try:
+        d = json.loads(body)
+    except ValueError:
+        return False
+    if not isinstance(d, dict):
+        return False
+    name, session = d.get("event_name"), d.get("session_id")
+    if not (isinstance(name, str) and 1 <= len(name) <= 60 and isinstance(session, str)
+            and 1 <= len(session) <= 120):
+        return False
+    when = d.get("occurred_at")
+    if when is not None:
+        if not isinstance(when, str):
+            return False
+        try:
+            datetime.datetime.fromisoformat(when.replace("Z", "+00:00"))
+        except ValueError:
+            return False
+    for k in ("path", "url", "referrer", "user_agent", "product_slug", "order_number"):
+        if d.get(k) is not None and not isinstance(d.get(k), str):
+            return False
+    return "properties" not in d or isinstance(d["properties"], dict)
+
+
+def _check_event_validity(spark, folder):
+    reqs = duck("SELECT DISTINCT request_id, body FROM event_requests", folder)
+    want = {r.request_id: _valid_event(r.body) for r in reqs.itertuples()}
+    got = {r.request_id: r.valid for r in traffic.validate_event_requests(spark, folder).collect()}
+    assert got == want
+
+
+def test_event_validity_matches_python_rules(spark, sf001):
+    _check_event_validity(spark, sf001)
+
+
+def test_event_validity_matches_python_rules_on_odd_rows(spark, data_root):
+    _check_event_validity(spark, f"{data_root}/odd")
