@@ -305,3 +305,75 @@ def test_event_validity_matches_python_rules(spark, sf001):
 
 def test_event_validity_matches_python_rules_on_odd_rows(spark, data_root):
     _check_event_validity(spark, f"{data_root}/odd")
+
+
+_PHONE = re.compile(r"(\+966|966|05|5)\d{8}\Z")
+_INT_TEXT = re.compile(r"\s*[+-]?\d+\s*\Z", re.A)
+_TRACKING_CAPS = {"event_id": 120, "page_url": 500, "referrer": 500, "user_agent": 500, "fbp": 200, "fbc": 200,
+                  "ttclid": 200, "ttp": 200, "sc_click_id": 200, "sc_cookie1": 200}
+
+
+def _lax_int(v):
+    if isinstance(v, bool):
+        return None
+    if isinstance(v, int):
+        return v
+    if isinstance(v, float):
+        return int(v) if v.is_integer() else None
+    if isinstance(v, str) and _INT_TEXT.match(v):
+        return int(v)
+    return None
+
+
+def _text(v, lo, hi):
+    return isinstance(v, str) and lo <= len(v) <= hi
+
+
+def _valid_order(body):
+    try:
+        d = json.loads(body)
+    except ValueError:
+        return False
+    if not isinstance(d, dict):
+        return False
+    if not (_text(d.get("customer_name"), 2, 100) and _text(d.get("city"), 2, 100)):
+        return False
+    phone = d.get("phone")
+    if not (isinstance(phone, str) and _PHONE.match(phone)):
+        return False
+    items = d.get("items")
+    if not (isinstance(items, list) and items):
+        return False
+    for it in items:
+        q = _lax_int(it.get("quantity")) if isinstance(it, dict) else None
+        if not (isinstance(it, dict) and _text(it.get("product_slug"), 1, 100) and q is not None and 1 <= q <= 3):
+            return False
+    for k in ("subtotal", "total"):
+        n = _lax_int(d.get(k))
+        if n is None or n < 0:
+            return False
+    tracking = d.get("tracking")
+    if tracking is not None:
+        if not isinstance(tracking, dict):
+            return False
+        for k, cap in _TRACKING_CAPS.items():
+            v = tracking.get(k)
+            if v is not None and not (isinstance(v, str) and len(v) <= cap):
+                return False
+    return True
+
+
+def _check_order_validity(spark, folder):
+    reqs = duck("SELECT DISTINCT request_id, body FROM order_requests", folder)
+    want = {r.request_id: _valid_order(r.body) for r in reqs.itertuples()}
+    got = {r.request_id: r.valid for r in intake.validate_order_requests(spark, folder).collect()}
+    bad = [k for k in want if got.get(k) != want[k]]
+    assert not bad, [(k, want[k]) for k in bad[:5]]
+
+
+def test_order_validity_matches_python_rules(spark, sf001):
+    _check_order_validity(spark, sf001)
+
+
+def test_order_validity_matches_python_rules_on_odd_rows(spark, data_root):
+    _check_order_validity(spark, f"{data_root}/odd")
