@@ -377,3 +377,37 @@ def test_order_validity_matches_python_rules(spark, sf001):
 
 def test_order_validity_matches_python_rules_on_odd_rows(spark, data_root):
     _check_order_validity(spark, f"{data_root}/odd")
+
+
+def test_pricing_and_reconciling_match_python_rules(spark, sf001):
+    products = duck("SELECT id, slug, price_1, price_2, price_3 FROM products WHERE active", sf001)
+    active = {r.slug: r for r in products.itertuples()}
+    reqs = duck("SELECT DISTINCT request_id, body FROM order_requests", sf001)
+    want_lines, want_rec = {}, {}
+    for r in reqs.itertuples():
+        if not _valid_order(r.body):
+            continue
+        d = json.loads(r.body)
+        total, bad = 0, None
+        for i, it in enumerate(d["items"], start=1):
+            q = _lax_int(it["quantity"])
+            p = active.get(it["product_slug"])
+            price = None if p is None else int((p.price_1, p.price_2, p.price_3)[q - 1])
+            err = "invalid_product" if p is None else None
+            want_lines[(r.request_id, i)] = (None if p is None else p.id, q, price, err)
+            if err and bad is None:
+                bad = (err, it["product_slug"])
+            total += price or 0
+        claimed = (_lax_int(d["subtotal"]), _lax_int(d["total"]))
+        if bad:
+            want_rec[r.request_id] = (None, bad[0], bad[1])
+        else:
+            ok = claimed == (total, total)
+            want_rec[r.request_id] = (total, None if ok else "total_mismatch", None)
+    lines = intake.price_order_lines(spark, sf001).collect()
+    got_lines = {(r.request_id, r.line_no): (r.product_id, r.quantity, r.total_price, r.line_error) for r in lines}
+    assert got_lines == want_lines
+    assert all(r.unit_price == r.total_price for r in lines)
+    got_rec = {r.request_id: (r.expected, r.error, r.error_slug)
+               for r in intake.reconcile_order_totals(spark, sf001).collect()}
+    assert got_rec == want_rec
