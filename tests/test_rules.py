@@ -199,3 +199,13 @@ def test_order_numbers_continue_after_existing(spark):
     big = spark.createDataFrame([(f"ord20260520{k:04d}",) for k in range(1, 10000)], "order_number string")
     one = spark.createDataFrame([("r", T0)], "request_id string, received_at timestamp")
     assert O.number_orders(one, big, "ord").first().order_number == "ord2026052010000"
+
+
+def test_order_numbers_with_bursts_and_ties(spark):
+    # Made-up burst: many requests in the same second, some at the same instant.
+    rows = [(f"r{i:03d}", T0 + dt.timedelta(microseconds=(i // 3) * 10)) for i in range(120)]
+    rows += [(f"s{i:03d}", T0 + dt.timedelta(hours=1, seconds=i % 7)) for i in range(50)]
+    acc = spark.createDataFrame(rows, "request_id string, received_at timestamp")
+    existing = spark.createDataFrame([("ord202605200001",)], "order_number string")
+    got = sorted((r.received_at, r.request_id, r.order_number) for r in O.number_orders(acc, existing, "ord").collect())
+    assert [n for _, _, n in got] == [f"ord20260520{k:04d}" for k in range(2, 172)]
