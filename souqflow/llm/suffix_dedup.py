@@ -202,30 +202,39 @@ def _cut_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
     others share bytes to its right. Each half has these longer strings as its key,
     which keeps frequent grams from meeting in one group.
     """
-    reach = length - GRAM
-    half = reach // 2
-    gap = bytes(length)
     for batch in batches:
-        for doc_id, text, anchors in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "anchors"))):
-            at = np.array(anchors, np.int64)
-            padded = np.frombuffer(gap + text + gap, np.uint8)
-            out = []
-            for side, (low, high) in enumerate(((0, half), (half + 1, reach))):
-                begin = at - reach + low  # in the text; windows begin up to high - low bytes later
-                first = np.maximum(0, -begin)
-                last = np.minimum(high - low, len(text) - length - begin)
-                fits = first <= last
-                begin, first, last = begin[fits], first[fits], last[fits]
-                width = length + half
-                cut = padded[(begin + len(gap))[:, None] + np.arange(width)] if len(begin) else np.zeros((0, width), np.uint8)
-                common = cut[:, high - low:length]  # in every window of this half
-                out.append((_row_hash(common, side), begin, first, last, cut))
-            for key, begin, first, last, cut in out:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key.view(np.int64)), pa.array(np.full(len(key), doc_id, np.int64)),
-                     *(pa.array(x.astype(np.int32)) for x in (begin, first, last)),
-                     pa.array([row.tobytes() for row in cut], pa.binary())],
-                    ["key", "doc_id", "begin", "first", "last", "bytes"])
+        part, size = [], 0
+        for row in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "anchors"))):
+            part.append(row)
+            size += len(row[1])
+            if size >= BYTES_AT_ONCE:
+                yield from _cut_halves(*zip(*part), length)
+                part, size = [], 0
+        if part:
+            yield from _cut_halves(*zip(*part), length)
+
+
+def _cut_halves(ids, texts, anchors, length: int) -> Iterator[pa.RecordBatch]:
+    reach, gap = length - GRAM, bytes(2 * length)
+    half = reach // 2
+    width = length + half
+    buffer = np.frombuffer(gap + gap.join(texts) + gap, np.uint8)
+    sizes = np.array([len(t) for t in texts])
+    starts = len(gap) + np.r_[0, np.cumsum(sizes[:-1] + len(gap))]
+    doc = np.repeat(np.arange(len(ids)), [len(a) for a in anchors])
+    at = np.concatenate([np.asarray(a, np.int64) for a in anchors])
+    for side, (low, high) in enumerate(((0, half), (half + 1, reach))):
+        begin = at - reach + low  # in the text; windows begin up to high - low bytes later
+        first, last = np.maximum(0, -begin), np.minimum(high - low, sizes[doc] - length - begin)
+        fits = first <= last
+        cut = buffer[(starts[doc] + begin)[fits][:, None] + np.arange(width)]
+        key = _row_hash(cut[:, high - low:length], side)  # what every window of this half holds
+        ends = pa.array(np.arange(len(cut) + 1, dtype=np.int32) * width)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(key.view(np.int64)), pa.array(np.array(ids, np.int64)[doc[fits]]),
+             *(pa.array(x[fits].astype(np.int32)) for x in (begin, first, last)),
+             pa.Array.from_buffers(pa.binary(), len(cut), [None, ends.buffers()[1], pa.py_buffer(cut.tobytes())])],
+            ["key", "doc_id", "begin", "first", "last", "bytes"])
 
 
 def _row_hash(rows: np.ndarray, seed: int) -> np.ndarray:
@@ -266,116 +275,108 @@ def _blocks(keys: np.ndarray) -> Iterator[tuple[int, int]]:
 
 
 def _repeats_in(table: pa.Table, length: int) -> pa.RecordBatch:
-    key, doc, begin, first, last = (table[c].to_numpy() for c in ("key", "doc_id", "begin", "first", "last"))
-    alone = np.r_[True, key[1:] != key[:-1]] & np.r_[key[1:] != key[:-1], True]
-    keep = np.flatnonzero(~alone)
-    key, doc, begin, first, last = key[keep], doc[keep], begin[keep], first[keep], last[keep]
-    low, high = _first_repeats(key, doc, first, last, table["bytes"].take(pa.array(keep)), length) if len(keep) \
-        else (np.zeros(0, int), np.zeros(0, int))
+    key = table["key"].to_numpy()
+    shared = np.flatnonzero(np.r_[False, key[1:] == key[:-1]] | np.r_[key[1:] == key[:-1], False])
+    key, doc, begin, first, last = (table[c].to_numpy()[shared] for c in ("key", "doc_id", "begin", "first", "last"))
+    text = np.frombuffer(b"".join(table["bytes"].take(pa.array(shared)).to_pylist()), np.uint8)
+    low, high = first_repeats(key, doc, first, last, text.reshape(len(key), -1), length) if len(key) else (key, key - 1)
     found = low <= high
     return pa.RecordBatch.from_arrays(
         [pa.array(doc[found]), pa.array((begin + low)[found].astype(np.int32)),
          pa.array((begin + high + length)[found].astype(np.int32))], ["doc_id", "begin", "end"])
 
 
-def _first_repeats(key, doc, first, last, cuts, length: int) -> tuple[np.ndarray, np.ndarray]:
+def first_repeats(key, doc, first, last, text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Per row the lowest and highest window start that repeats an earlier document (low > high: none).
 
-    Starts in between may be unique, but the two windows overlap and so cover them.
+    All rows of a key share the middle of their bytes. Their suffixes from there on
+    are sorted; windows that begin at one column are equal where the suffixes share
+    enough bytes and the bytes before the middle have the same hash. Starts between
+    the two returned may be unique, but the windows overlap and so cover them.
     """
-    text = np.frombuffer(b"".join(cuts.to_pylist()), np.uint8).reshape(len(key), -1)
-    count = last - first + 1
-    row = np.repeat(np.arange(len(key)), count)
-    start = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count) + first[row]
-    group = np.cumsum(np.r_[0, key[1:] != key[:-1]])[row] * (length + 1) + start
-    order = np.argsort(group, kind="stable")
-    suffixes = SuffixSorter(text, row[order], start[order], group[order], length)
-    order = order[suffixes.order()]
-    row, start = row[order], start[order]
-    new = ~suffixes.equal_to_previous()
-    earliest = np.minimum.reduceat(doc[row], np.flatnonzero(new))[np.cumsum(new) - 1]
-    repeats = doc[row] > earliest
+    middle = text.shape[1] - length
+    suffixes = SuffixSorter(text, key, middle, length)
+    order = suffixes.order()
+    extension = suffixes.shared_with_previous(order)
+    doc, first, last = doc[order], first[order], last[order]
     low, high = np.full(len(key), length), np.full(len(key), -1)
-    np.minimum.at(low, row[repeats], start[repeats])
-    np.maximum.at(high, row[repeats], start[repeats])
+    for start in range(middle + 1):
+        run = np.cumsum(extension < length - middle + start)
+        own = np.flatnonzero((first <= start) & (start <= last))
+        window = _mixed(suffixes.hash(order[own], start, middle - start) + run[own].astype(np.uint64) * MIX[0])
+        by_window = np.argsort(window, kind="stable")
+        own, window = own[by_window], window[by_window]
+        same = np.r_[False, window[1:] == window[:-1]]
+        claimed = np.flatnonzero(same)
+        a, b = order[own[claimed - 1]], order[own[claimed]]
+        same[claimed] = (text[a, start:start + length] == text[b, start:start + length]).all(axis=1)  # no collision
+        if len(own):
+            groups = np.cumsum(~same) - 1
+            earliest = np.minimum.reduceat(doc[own], np.flatnonzero(~same))[groups]
+            repeats = order[own[doc[own] > earliest]]
+            low[repeats] = np.minimum(low[repeats], start)
+            high[repeats] = start
     return low, high
 
 
 class SuffixSorter:
-    """Orders suffixes within groups by their first ``length`` bytes.
+    """Orders the suffixes that begin at one column of each row, within groups of equal ``key``.
 
-    ``text`` has one string per row; a suffix is a row and a start. Groups stand
-    together. Two suffixes are compared in the logarithm of ``length`` steps, by a
-    binary search for their common extension over polynomial prefix hashes.
+    Rows of a key stand together. Two suffixes are compared in the logarithm of
+    ``length`` steps, by a binary search for their common extension over polynomial
+    prefix hashes.
     """
 
-    def __init__(self, text: np.ndarray, row: np.ndarray, start: np.ndarray, group: np.ndarray, length: int) -> None:
-        self.text, self.row, self.start, self.group, self.length = text, row, start, group, length
-        self.powers = np.multiply.accumulate(np.r_[np.uint64(1), np.full(length, MIX[0])])
+    def __init__(self, text: np.ndarray, key: np.ndarray, start: int, length: int) -> None:
+        self.text, self.key, self.start, self.length = text, key, start, length
+        self.powers = np.multiply.accumulate(np.r_[np.uint64(1), np.full(text.shape[1], MIX[0])])
         self.hashes = np.zeros((len(text), text.shape[1] + 1), np.uint64)
         for i in range(text.shape[1]):
             self.hashes[:, i + 1] = self.hashes[:, i] * MIX[0] + text[:, i] + np.uint64(1)
 
+    def hash(self, row: np.ndarray, start: int, size) -> np.ndarray:
+        """Hash of ``size`` bytes of each row from column ``start``."""
+        return self.hashes[row, start + size] - self.hashes[row, start] * self.powers[size]
+
     def extension(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """How many bytes the suffixes ``a`` and ``b`` share, up to ``length``."""
-        row_a, at_a, row_b, at_b = self.row[a], self.start[a], self.row[b], self.start[b]
-        from_a, from_b = self.hashes[row_a, at_a], self.hashes[row_b, at_b]
+        """How many bytes the suffixes of rows ``a`` and ``b`` share, up to ``length``."""
         low, high = np.zeros(len(a), np.int64), np.full(len(a), self.length)
         while (low < high).any():
             mid = (low + high + 1) // 2
-            same = (self.hashes[row_a, at_a + mid] - from_a * self.powers[mid]
-                    == self.hashes[row_b, at_b + mid] - from_b * self.powers[mid])
+            same = self.hash(a, self.start, mid) == self.hash(b, self.start, mid)
             low, high = np.where(same, mid, low), np.where(same, high, mid - 1)
         return low
 
     def sign(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """-1, 0 or 1 as suffix ``a`` is smaller than, equal to or greater than ``b``."""
+        """-1, 0 or 1 as the suffix of ``a`` is smaller than, equal to or greater than that of ``b``."""
         shared = self.extension(a, b)
-        at = np.minimum(shared, self.length - 1)
-        x = self.text[self.row[a], self.start[a] + at].astype(np.int16)
-        y = self.text[self.row[b], self.start[b] + at]
-        return np.where(shared == self.length, 0, np.sign(x - y))
+        at = self.start + np.minimum(shared, self.length - 1)
+        return np.where(shared == self.length, 0, np.sign(self.text[a, at].astype(np.int16) - self.text[b, at]))
 
     def order(self) -> np.ndarray:
         """Mergesort all groups at once, merging ever longer sorted runs."""
-        n = len(self.group)
-        new = np.r_[True, self.group[1:] != self.group[:-1]]
-        begins = np.flatnonzero(new)
-        sizes = np.diff(np.r_[begins, n])
+        begins = np.flatnonzero(np.r_[True, self.key[1:] != self.key[:-1]])
+        sizes = np.diff(np.r_[begins, len(self.key)])
         base, size = np.repeat(begins, sizes), np.repeat(sizes, sizes)
-        self.sorted = np.arange(n)
+        rows = np.arange(len(self.key))
         width = 1
-        while width < sizes.max(initial=0):
+        while width < sizes.max():
             places = np.flatnonzero(size > width)
-            place = places - base[places]
+            own, base_, place = rows[places], base[places], places - base[places]
             run = place // width
             other = (run ^ 1) * width
-            count = np.clip(size[places] - other, 0, width)
-            own = self.sorted[places]
-            low, high = np.zeros(len(places), np.int64), count.copy()
+            low, high = np.zeros(len(places), np.int64), np.clip(size[places] - other, 0, width)
             while len(todo := np.flatnonzero(low < high)):  # how many of the other run go before
                 mid = (low[todo] + high[todo]) // 2
-                sign = self.sign(self.sorted[base[places[todo]] + other[todo] + mid], own[todo])
+                sign = self.sign(rows[base_[todo] + other[todo] + mid], own[todo])
                 before = (sign < 0) | ((sign == 0) & (run[todo] % 2 == 1))
                 low[todo] = np.where(before, mid + 1, low[todo])
                 high[todo] = np.where(before, high[todo], mid)
-            merged = self.sorted.copy()
-            merged[base[places] + (run // 2) * 2 * width + place % width + low] = own
-            self.sorted = merged
+            rows[base_ + run // 2 * 2 * width + place % width + low] = own
             width *= 2
-        return self.sorted
-
-    def equal_to_previous(self) -> np.ndarray:
-        """Whether each suffix, in order, shares ``length`` bytes with the one before in its group."""
-        a, b = self.sorted[:-1], self.sorted[1:]
-        same = np.flatnonzero(self.group[a] == self.group[b])
-        same = same[self.extension(a[same], b[same]) == self.length]
-        columns = np.arange(self.length)
-        real = np.array([True] * len(same))
-        for i in range(0, len(same), ROWS_AT_ONCE):  # a collision of hashes is no repeat
-            p, q = a[same[i:i + ROWS_AT_ONCE]], b[same[i:i + ROWS_AT_ONCE]]
-            real[i:i + ROWS_AT_ONCE] = (self.text[self.row[p][:, None], self.start[p][:, None] + columns]
-                                        == self.text[self.row[q][:, None], self.start[q][:, None] + columns]).all(axis=1)
-        out = np.zeros(len(self.sorted), bool)
-        out[same[real] + 1] = True
-        return out
+        return rows
+
+    def shared_with_previous(self, order: np.ndarray) -> np.ndarray:
+        """Bytes each suffix shares with the one before it in ``order``; -1 at the start of a group."""
+        shared = self.extension(np.r_[order[:1], order[:-1]], order)
+        return np.where(np.r_[True, self.key[order[1:]] != self.key[order[:-1]]], -1, shared)
