@@ -7,9 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from . import line_dedup, packing, quality_rules, simhash, suffix_dedup
+from . import (language_id, line_dedup, packing, quality_model, quality_rules, simhash, suffix_dedup, unigram,
+               vector_dedup)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,3 +44,33 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures of each document and whether the adaptive rules keep it."""
     return quality_rules.apply_quality_rules(_documents(spark, folder))
+
+
+def unigram_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Subword ids of each document by the best unigram segmentation."""
+    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return unigram.encode_documents(_documents(spark, folder), model)
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of at least 0.93."""
+    return vector_dedup.near_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of each document.
+
+    A quarter of the documents, chosen by the CRC-32 of their id, is held out from learning.
+    """
+    docs = _documents(spark, folder)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    dictionaries = language_id.learn_dictionaries(docs.where(~held_out))
+    return language_id.identify_languages(docs, dictionaries).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of each document, learned from the labelled ones."""
+    docs = _documents(spark, folder)
+    model = quality_model.fit_quality_model(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    return quality_model.score_quality(docs, model)
