@@ -25,13 +25,13 @@ def strip(c: Column) -> Column:
 
 
 def is_ipv4(c: Column) -> Column:
-    return F.coalesce(c.rlike(f"^{IPV4}$"), F.lit(False))
+    return F.coalesce(c.rlike(rf"^{IPV4}\z"), F.lit(False))
 
 
 def is_ipv6(c: Column) -> Column:
-    mixed = c.rlike(rf"^.*:{IPV4}$")
-    groups = F.when(mixed, F.regexp_replace(c, rf"{IPV4}$", "0:0")).otherwise(c)
-    return F.coalesce(groups.rlike(f"^({IPV6_GROUPS})$"), F.lit(False))
+    mixed = c.rlike(rf"^.*:{IPV4}\z")
+    groups = F.when(mixed, F.regexp_replace(c, rf"{IPV4}\z", "0:0")).otherwise(c)
+    return F.coalesce(groups.rlike(rf"^({IPV6_GROUPS})\z"), F.lit(False))
 
 
 def is_ip(c: Column) -> Column:

@@ -164,13 +164,14 @@ EVENT_COLUMNS = ["request_id", "event_name", "session_id", "occurred_at", "recei
 
 
 def screen_event_requests(event_requests: DataFrame, verdicts: DataFrame | None,
-                          policy: Policy = DEFAULT_POLICY) -> tuple[DataFrame, DataFrame]:
+                          policy: Policy = DEFAULT_POLICY, keep=None) -> tuple[DataFrame, DataFrame]:
     """Decode, normalise, screen and classify raw clickstream requests.
 
     Returns ``(events, quarantine)``: one classified event per accepted
     request, and ``(request_id, received_at, error)`` for the rest. A request
     is quarantined for an invalid body, an invalid client address, or a slug
-    or order number over its column's length.
+    or order number over its column's length. ``keep`` may materialize the
+    decoded requests, so that both outputs are made from one decoding.
     """
     d = decode_event_bodies(distinct_requests(event_requests))
     n = normalize_columns()
@@ -182,14 +183,17 @@ def screen_event_requests(event_requests: DataFrame, verdicts: DataFrame | None,
              .when(F.coalesce(F.char_length("n_order_number") > ORDER_NUMBER_MAX, F.lit(False)),
                    F.lit("order_number_too_long")))
     d = d.withColumn("_error", error)
+    d = (keep or (lambda df: df))(d.select(
+        "request_id", "received_at", "event_name", "session_id", "properties", "client_ip", "_error",
+        *[f"body_{k}" for k in ("path", "url", "referrer")], *[f"n_{k}" for k in n]))
     quarantine = d.filter(F.col("_error").isNotNull()).select("request_id", "received_at", F.col("_error").alias("error"))
     accepted = d.filter(F.col("_error").isNull()).select(
         "request_id", "received_at", "event_name", "session_id", "properties", "client_ip",
         *[F.col(f"body_{k}").alias(k) for k in ("path", "url", "referrer")],
         *[F.col(f"n_{k}").alias(k) for k in n])
     a = accepted.withColumn("bot_score", bot_score(F.col("user_agent"))).withColumn("is_bot", F.col("bot_score") > 0)
-    raw_ips = event_requests.select(client_ip(F.col("x_real_ip"), F.col("x_forwarded_for"),
-                                              F.col("peer_host")).alias("client_ip"))
+    raw_ips = d.select("client_ip") if keep else event_requests.select(
+        client_ip(F.col("x_real_ip"), F.col("x_forwarded_for"), F.col("peer_host")).alias("client_ip"))
     j = attach_ip_verdicts(a, verdicts, policy, ip_col="client_ip", spread_col="request_id",
                            hot=hot_keys(raw_ips, "client_ip"))
     c = classify_columns(policy)

@@ -16,13 +16,13 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .events import bot_score
-from .joins import salted_lookup_join
 
 CANCELLED_STATUSES = ("cancelled", "returned")
+FINISHED_STATUSES = ("delivered", *CANCELLED_STATUSES)
 ORDER_FEATURES = ["log_total", "lines", "units", "max_quantity", "distinct_products", "missing_products",
                   "hour_sin", "hour_cos", "weekend", "name_tokens", "latin_name", "log_customer_orders",
                   "no_customer"]
@@ -40,9 +40,9 @@ def _hour_cycle(ts: Column) -> tuple[Column, Column]:
 
 
 def order_features(orders: DataFrame, order_items: DataFrame, products: DataFrame,
-                   customers: DataFrame) -> DataFrame:
+                   history: DataFrame) -> DataFrame:
     """One feature row per order: basket shape, time of day, name form and
-    how many orders its customer has placed. Keeps ``id``, ``status`` and
+    how many orders its phone had placed before, by ``history`` (all orders). Keeps ``id``, ``status`` and
     ``created_at`` beside the features."""
     known = products.select(F.col("id").alias("product_id"), F.lit(True).alias("_known"))
     lines = (order_items.select("order_id", "product_id", "quantity").join(known, "product_id", "left")
@@ -51,9 +51,10 @@ def order_features(orders: DataFrame, order_items: DataFrame, products: DataFram
                  F.max("quantity").alias("max_quantity"),
                  F.count_distinct("product_id").alias("distinct_products"),
                  F.count_if(F.col("_known").isNull()).alias("missing_products")))
-    cust = customers.select(F.col("phone").alias("_c_phone"), F.col("total_orders").alias("_c_orders"))
+    before = Window.partitionBy("phone").orderBy(F.unix_micros("created_at")).rangeBetween(Window.unboundedPreceding, -1)
+    earlier = history.select(F.col("id").alias("_h_id"), F.count(F.lit(1)).over(before).alias("_earlier"))
     o = orders.select("id", "status", "created_at", "customer_id", "customer_name", "phone", "total")
-    o = salted_lookup_join(o, cust, "phone", "_c_phone", "id", "left")
+    o = o.join(earlier, o["id"] == earlier["_h_id"], "left")
     j = o.join(lines, o["id"] == lines["order_id"], "left")
     sin, cos = _hour_cycle(F.col("created_at"))
     tokens = F.size(F.regexp_extract_all(F.coalesce(F.col("customer_name"), F.lit("")), F.lit(r"(?U)\S+"), 0))
@@ -67,7 +68,7 @@ def order_features(orders: DataFrame, order_items: DataFrame, products: DataFram
         dow.isin(6, 7).cast("double").alias("weekend"),
         tokens.cast("double").alias("name_tokens"),
         F.col("customer_name").rlike("[A-Za-z]").cast("double").alias("latin_name"),
-        F.log1p(F.coalesce(F.col("_c_orders"), F.lit(0))).alias("log_customer_orders"),
+        F.log1p(F.coalesce(F.col("_earlier"), F.lit(0))).alias("log_customer_orders"),
         F.col("customer_id").isNull().cast("double").alias("no_customer"))
 
 
@@ -127,5 +128,10 @@ def holdout_quality(model: PipelineModel, test: DataFrame, label: Column, prior:
     return {"auc": auc, "log_loss": row["ll"], "prior_log_loss": row["base"], "rows": row["n"]}
 
 
+def is_finished() -> Column:
+    """Whether the order's outcome is known."""
+    return F.col("status").isin(*FINISHED_STATUSES)
+
+
 def is_cancelled() -> Column:
     return F.col("status").isin(*CANCELLED_STATUSES)

@@ -160,8 +160,8 @@ def gate_orders(screened: DataFrame) -> DataFrame:
 def price_lines(requests: DataFrame, products: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per requested item: its active product and bundle price.
 
-    Slugs match exactly. The join to the catalog is salted, so the best
-    seller's lines spread over many tasks. ``carry`` names request columns
+    Slugs match exactly. The catalog is small, so Spark broadcasts it by its
+    measured size. ``carry`` names request columns
     copied onto each line.
     """
     lines = requests.select("request_id", *carry, F.posexplode("items").alias("_pos", "_item")).select(
@@ -169,7 +169,7 @@ def price_lines(requests: DataFrame, products: DataFrame, carry: tuple[str, ...]
         F.col("_item.product_slug").alias("product_slug"), F.col("_item.quantity").alias("quantity"))
     active = products.filter("active").select(
         F.col("slug").alias("_slug"), F.col("id").alias("product_id"), "price_1", "price_2", "price_3")
-    j = salted_lookup_join(lines, active, "product_slug", "_slug", "request_id", "left")
+    j = lines.join(active, lines["product_slug"] == active["_slug"], "left")
     q = F.col("quantity")
     price = F.lit(None).cast("long")
     for quantity, column in PRICE_BY_QUANTITY.items():
@@ -350,7 +350,7 @@ def finish_orders(prepared: PreparedOrders, customers: DataFrame, existing_order
     numbers = numbered.select("request_id", F.col("order_number").alias("_number"))
     outcomes = s.join(numbers, "request_id", "left").select(
         "request_id", "received_at", F.col("_outcome_error").alias("error"), "error_slug",
-        F.col("expected").alias("expected_total"),
+        F.when(F.col("_outcome_error") == "total_mismatch", F.col("expected")).alias("expected_total"),
         F.when(F.col("_outcome_error").isNull(), F.col("order_id")).alias("order_id"),
         F.col("_number").alias("order_number"),
         F.when(F.col("_outcome_error").isNull(), F.col("expected")).alias("total"),

@@ -344,3 +344,30 @@ def customer_cohorts(orders: DataFrame) -> DataFrame:
     return active.join(sizes, "cohort_month").select(
         "cohort_month", "month_offset", "customers", "cohort_size",
         (F.col("customers") / F.col("cohort_size")).alias("share"))
+
+
+# Common spellings of Saudi cities and the name to report them under.
+CITY_ALIASES = {"الرياض": "riyadh", "جدة": "jeddah", "الدمام": "dammam", "مكة": "mecca", "المدينة": "medina",
+                "الخبر": "khobar", "al khobar": "khobar", "تبوك": "tabuk", "أبها": "abha", "حائل": "hail",
+                "بريدة": "buraidah"}
+
+
+def fold_city(name: Column) -> Column:
+    """One form for a name's spellings: no case, Arabic marks, letter variants or extra white space."""
+    bare = F.regexp_replace(F.lower(name), "[\u064B-\u065F\u0670\u0640]", "")
+    return F.regexp_replace(F.regexp_replace(F.translate(bare, "أإآٱىة", "اااايه"), r"(?U)\s+", " "), "^ | $", "")
+
+
+def city_sales(orders: DataFrame, aliases: dict[str, str] | None = None) -> DataFrame:
+    """Orders of any status and their revenue per city, its spellings counted as one.
+
+    ``aliases`` replaces whole names after folding; its own spellings are folded too.
+    """
+    aliases = CITY_ALIASES if aliases is None else aliases
+    city = fold_city(F.col("city"))
+    if aliases:
+        names = F.map_from_entries(F.array_distinct(F.array(*[
+            F.struct(fold_city(F.lit(k)), F.lit(v)) for k, v in aliases.items()])))
+        city = F.coalesce(F.try_element_at(names, city), city)
+    return orders.groupBy(city.alias("city")).agg(F.count(F.lit(1)).alias("orders"),
+                                                  F.sum("total").cast("long").alias("revenue"))

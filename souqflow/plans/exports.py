@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..operators import exports as X
 from ..policy import DEFAULT_POLICY, Policy
-from ..session import ensure_utc, materialize, run_folder
+from ..session import pin_session, materialize, run_folder
 from ..sources.tables import Tables, distinct_requests
 from .intake import IntakeStore, process_order_batch_into
 from .traffic import with_client_ip
@@ -25,7 +25,7 @@ SNAP_COLUMNS = ["order_number", "event_id", "event_time", "ph", "client_ip_addre
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> Tables:
-    ensure_utc(spark)
+    pin_session(spark)
     return Tables(spark, tables_dir)
 
 
@@ -42,7 +42,8 @@ def write_sheet_csv(sheet: DataFrame, path: str) -> None:
     """The eleven sheet columns as a CSV folder with a header; empty strings
     are written as empty quoted fields so they read back as empty, not null."""
     (sheet.select(*X.SHEET_COLUMNS).write.mode("overwrite")
-     .option("header", "true").option("emptyValue", '""').csv(path))
+     .option("header", "true").option("emptyValue", '""').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
 def export_sheet_rows(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
@@ -113,8 +114,8 @@ def snap_purchase_feed(spark: SparkSession, tables_dir: str, policy: Policy = DE
 
 
 def write_outbox(outbox: DataFrame, path: str) -> None:
-    """The outbox as JSON lines, one folder per platform."""
-    outbox.write.mode("overwrite").partitionBy("platform").json(path)
+    """The outbox as JSON lines, one folder per platform; replaces all of an earlier one."""
+    outbox.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("platform").json(path)
 
 
 def build_conversion_outbox(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY,

@@ -6,19 +6,21 @@ new order headers, each under ``<table>/batch=<id>``. Headers are written
 last: a batch counts as done only once its headers folder has its success
 marker, so a batch that failed midway is simply run again, and a batch
 already done is skipped. Later batches read the day counts (for numbering),
-the headers of their own time span (for replays) and the latest snapshot
+the ids of all stored orders (for replays) and the snapshot completed last
 (for customer totals).
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import orders as O
 from ..operators import risk
 from ..policy import DEFAULT_POLICY, Policy
-from ..session import ensure_utc, materialize, run_folder
+from ..session import pin_session, materialize, run_folder
 from ..sources.schemas import struct_type
 from ..sources.tables import Tables, distinct_requests
 from .traffic import with_client_ip
@@ -32,7 +34,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _list_batches(spark: SparkSession, path: str) -> list[str]:
-    """Batch ids under ``path`` whose folder holds a success marker."""
+    """Batch ids under ``path`` whose folder holds a success marker, in the order they were completed."""
     jvm = spark._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -41,10 +43,10 @@ def _list_batches(spark: SparkSession, path: str) -> list[str]:
     out = []
     for st in fs.listStatus(root):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("batch=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(name[len("batch="):])
-    return sorted(out)
+        marker = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
+        if st.isDirectory() and name.startswith("batch=") and fs.exists(marker):
+            out.append((fs.getFileStatus(marker).getModificationTime(), name[len("batch="):]))
+    return [batch for _, batch in sorted(out)]
 
 
 class IntakeStore:
@@ -121,13 +123,6 @@ def run_batch(store: IntakeStore, requests: DataFrame | None, batch_id: str, pro
     if prepared is None:
         prepared = O.prepare_orders(requests, products, verdicts, policy, keep=materialize)
     stored = store.stored_orders()
-    if stored is not None:
-        # A replayed request arrives with the same time as its first delivery,
-        # so only stored orders created within this batch's time span can
-        # match; the range filter lets the scan skip other row groups.
-        lo, hi = prepared.requests.agg(F.min("received_at"), F.max("received_at")).first()
-        stored = stored.filter((F.col("created_at") >= F.lit(lo)) & (F.col("created_at") <= F.lit(hi))) \
-            if lo is not None else stored.filter(F.lit(False))
     already = stored.select(F.col("id").alias("order_id")) if stored is not None else None
     batch = O.finish_orders(prepared, store.customers(), None, policy, already_ordered=already,
                             keep=materialize, day_counts=store.day_counts(policy.order_prefix))
@@ -148,18 +143,18 @@ def run_batch(store: IntakeStore, requests: DataFrame | None, batch_id: str, pro
 
 
 def _setup(spark: SparkSession, tables_dir: str, policy: Policy):
-    ensure_utc(spark)
+    pin_session(spark)
     t = Tables(spark, tables_dir)
     return t, materialize(risk.build_ip_verdicts(t.ip_lookups, policy))
 
 
 def validate_order_requests(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    ensure_utc(spark)
+    pin_session(spark)
     return O.validate_orders(Tables(spark, tables_dir).order_requests, policy)
 
 
 def normalize_order_phones(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ensure_utc(spark)
+    pin_session(spark)
     return O.normalize_order_phones(Tables(spark, tables_dir).order_requests)
 
 
@@ -177,14 +172,14 @@ def gate_orders(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_P
 
 
 def price_order_lines(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    ensure_utc(spark)
+    pin_session(spark)
     t = Tables(spark, tables_dir)
     valid = O.decode_order_bodies(distinct_requests(t.order_requests), policy).filter("valid")
     return O.price_lines(valid.select("request_id", "items"), t.products)
 
 
 def reconcile_order_totals(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    ensure_utc(spark)
+    pin_session(spark)
     t = Tables(spark, tables_dir)
     valid = O.decode_order_bodies(distinct_requests(t.order_requests), policy).filter("valid")
     lines = O.price_lines(valid.select("request_id", "items"), t.products)
@@ -238,7 +233,7 @@ def daily_batch_intake_into(spark: SparkSession, tables_dir: str, store_root: st
     """Run intake one UTC day at a time in date order; days already done are skipped.
 
     Screening, pricing and reconciling do not depend on earlier days, so all
-    requests are prepared once and written partitioned by day; each day then
+    requests of days not yet done are prepared once and written partitioned by day; each day then
     reads only its own partition and runs the numbering and customer steps
     on top of what the previous days stored. The list of days is a small
     driver-side list (one entry per day).
@@ -246,11 +241,13 @@ def daily_batch_intake_into(spark: SparkSession, tables_dir: str, store_root: st
     t, verdicts = _setup(spark, tables_dir, policy)
     store = IntakeStore(spark, store_root, t)
     day = F.date_format("received_at", "yyyyMMdd")
-    req_path, lines_path = f"{store.root}/prepared/requests", f"{store.root}/prepared/lines"
-    if not _exists(spark, f"{req_path}/_SUCCESS"):
-        prepared = O.prepare_orders(t.order_requests, t.products, verdicts, policy, keep=materialize)
-        prepared.lines.withColumn("_day", day).write.mode("overwrite").partitionBy("_day").parquet(lines_path)
-        prepared.requests.withColumn("_day", day).write.mode("overwrite").partitionBy("_day").parquet(req_path)
+    prepared_path = f"{store.root}/prepared/{uuid.uuid4().hex}"
+    req_path, lines_path = f"{prepared_path}/requests", f"{prepared_path}/lines"
+    done = store.done_batches()
+    waiting = t.order_requests.filter(~day.isin(done)) if done else t.order_requests
+    prepared = O.prepare_orders(waiting, t.products, verdicts, policy, keep=materialize)
+    prepared.lines.withColumn("_day", day).write.partitionBy("_day").parquet(lines_path)
+    prepared.requests.withColumn("_day", day).write.partitionBy("_day").parquet(req_path)
     requests = spark.read.parquet(req_path)
     lines = spark.read.parquet(lines_path)
     days = [str(r["_day"]) for r in requests.select("_day").distinct().orderBy("_day").collect()]

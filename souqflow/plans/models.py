@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..operators import events as ev
 from ..operators import models as M
 from ..operators import risk
-from ..session import ensure_utc, materialize, run_folder
+from ..session import pin_session, materialize, run_folder
 from ..sources.tables import Tables
 from .intake import process_order_batch_into
 
@@ -21,7 +21,7 @@ TRAIN_SHARE = 0.8
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> Tables:
-    ensure_utc(spark)
+    pin_session(spark)
     return Tables(spark, tables_dir)
 
 
@@ -31,7 +31,9 @@ def _split_time(df: DataFrame, ts_col: str, share: float = TRAIN_SHARE):
 
 
 def stored_order_features(t: Tables) -> DataFrame:
-    return materialize(M.order_features(t.shop_orders, t.order_items, t.products, t.customers))
+    """Features of the stored orders whose outcome is known."""
+    return materialize(M.order_features(t.shop_orders.filter(M.is_finished()), t.order_items, t.products,
+                                        t.shop_orders))
 
 
 def cancellation_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,7 +42,7 @@ def cancellation_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     model = M.fit_logistic(stored_order_features(t), M.ORDER_FEATURES, M.is_cancelled())
     store = process_order_batch_into(spark, tables_dir, run_folder(spark, "order-intake"))
-    new = M.order_features(store.stored_orders(), store.stored_lines(), t.products, t.customers)
+    new = M.order_features(store.stored_orders(), store.stored_lines(), t.products, store.all_orders())
     scored = M.score(model, new, "cancel_risk")
     accepted = store.outcomes().filter(F.col("error").isNull()).select("request_id", "order_id", "order_number",
                                                                        "total")
@@ -62,7 +64,9 @@ def cancellation_holdout(spark: SparkSession, tables_dir: str) -> dict[str, floa
 def stored_event_features(t: Tables) -> DataFrame:
     cols = ["id", "event_name", "occurred_at", "received_at", "path", "referrer", "user_agent", "properties",
             "valid_for_metrics"]
-    return materialize(M.event_features(t.analytics_events.select(*cols)))
+    # A failed lookup leaves no country and makes any event invalid, so it teaches nothing.
+    known = t.analytics_events.filter(F.col("country_code").isNotNull())
+    return materialize(M.event_features(known.select(*cols)))
 
 
 def traffic_validity_model(spark: SparkSession, tables_dir: str) -> DataFrame:

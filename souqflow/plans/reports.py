@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import approx, reports
-from ..session import ensure_utc
+from ..session import pin_session
 from ..sources.tables import Tables
 
 
@@ -26,7 +26,7 @@ def data_window(t: Tables) -> tuple[str, str]:
 
 
 def _setup(spark: SparkSession, tables_dir: str, from_date, to_date):
-    ensure_utc(spark)
+    pin_session(spark)
     t = Tables(spark, tables_dir)
     if from_date is None or to_date is None:
         lo, hi = data_window(t)
@@ -80,57 +80,63 @@ def dashboard(spark: SparkSession, tables_dir: str, from_date=None, to_date=None
 
 
 def rejections_by_reason_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ensure_utc(spark)
+    pin_session(spark)
     return reports.rejections_by_reason_daily(Tables(spark, tables_dir).analytics_events)
 
 
 def traffic_by_address(spark: SparkSession, tables_dir: str, top: int = 100) -> DataFrame:
-    ensure_utc(spark)
+    pin_session(spark)
     return reports.traffic_by_address(Tables(spark, tables_dir).analytics_events, top)
 
 
 def late_event_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ensure_utc(spark)
+    pin_session(spark)
     return reports.late_event_restatement(Tables(spark, tables_dir).analytics_events)
 
 
 def product_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ensure_utc(spark)
+    pin_session(spark)
     t = Tables(spark, tables_dir)
     return reports.product_daily_sales(t.products, t.order_items, t.shop_orders)
 
 
 def customer_order_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ensure_utc(spark)
+    pin_session(spark)
     t = Tables(spark, tables_dir)
     return reports.customer_order_history(t.customers, t.shop_orders)
 
 
 def delivery_success_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ensure_utc(spark)
+    pin_session(spark)
     return reports.delivery_success_daily(Tables(spark, tables_dir).delivery_receipts)
 
 
 def approx_daily_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ensure_utc(spark)
+    pin_session(spark)
     return approx.approx_daily_sessions(Tables(spark, tables_dir).analytics_events)
 
 
 def approx_daily_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ensure_utc(spark)
+    pin_session(spark)
     return approx.approx_daily_addresses(Tables(spark, tables_dir).event_requests)
 
 
 def order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ensure_utc(spark)
+    pin_session(spark)
     return approx.order_value_quantiles(Tables(spark, tables_dir).shop_orders)
 
 
 def approx_top_clicked_products(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
-    ensure_utc(spark)
+    pin_session(spark)
     return approx.top_clicked_products(Tables(spark, tables_dir).analytics_events, k)
 
 
 def customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ensure_utc(spark)
+    pin_session(spark)
     return reports.customer_cohorts(Tables(spark, tables_dir).shop_orders)
+
+
+def city_sales(spark: SparkSession, tables_dir: str, aliases: dict[str, str] | None = None) -> DataFrame:
+    """Orders and revenue per city, with its different spellings counted as one."""
+    pin_session(spark)
+    return reports.city_sales(Tables(spark, tables_dir).shop_orders, aliases)

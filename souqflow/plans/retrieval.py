@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import reports
 from ..operators import retrieval as R
-from ..session import ensure_utc
+from ..session import pin_session
 from ..sources.tables import Tables
 from .reports import data_window
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> Tables:
-    ensure_utc(spark)
+    pin_session(spark)
     return Tables(spark, tables_dir)
 
 

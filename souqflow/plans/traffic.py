@@ -13,14 +13,14 @@ from ..functions.ips import client_ip, is_ip
 from ..operators import events as ev
 from ..operators import risk
 from ..policy import DEFAULT_POLICY, Policy
-from ..session import ensure_utc, materialize, run_folder
+from ..session import pin_session, materialize, run_folder
 from ..sources.schemas import struct_type
 from ..sources.sinks import append_new
 from ..sources.tables import Tables, distinct_requests
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> Tables:
-    ensure_utc(spark)
+    pin_session(spark)
     return Tables(spark, tables_dir)
 
 
@@ -108,10 +108,10 @@ def ingest_event_requests_into(spark: SparkSession, event_requests: DataFrame, i
                                events_path: str, quarantine_path: str,
                                policy: Policy = DEFAULT_POLICY) -> None:
     """The batch event ingest: screen the requests and store the outcome."""
-    ensure_utc(spark)
+    pin_session(spark)
     verdicts = materialize(risk.build_ip_verdicts(ip_lookups, policy))
-    events, quarantine = ev.screen_event_requests(event_requests, verdicts, policy)
-    store_events(events, quarantine, events_path, quarantine_path)
+    events, quarantine = ev.screen_event_requests(event_requests, verdicts, policy, keep=materialize)
+    store_events(materialize(events), quarantine, events_path, quarantine_path)
 
 
 def ingest_event_requests(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:

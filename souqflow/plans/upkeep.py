@@ -8,20 +8,20 @@ from pyspark.sql import functions as F
 
 from ..operators import catalog as C
 from ..operators import upkeep as U
-from ..session import ensure_utc, run_folder
+from ..session import pin_session, run_folder
 from ..sources.sinks import write_snapshot
 from ..sources.tables import Tables, load_table, table_path
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> Tables:
-    ensure_utc(spark)
+    pin_session(spark)
     return Tables(spark, tables_dir)
 
 
 def load_typed_table(spark: SparkSession, tables_dir: str, name: str = "shop_orders",
                      fmt: str = "parquet") -> DataFrame:
     """Every row of one table in its declared columns and types."""
-    ensure_utc(spark)
+    pin_session(spark)
     return load_table(spark, name, table_path(tables_dir, name), fmt)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 # partition counts at runtime and splits skewed join partitions.
 BASE_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -44,14 +45,15 @@ def build_session(master: str | None = None, app_name: str = "souqflow",
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    ensure_utc(spark)
+    pin_session(spark)
     return spark
 
 
-def ensure_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC; day boundaries depend on it."""
-    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+def pin_session(spark: SparkSession) -> None:
+    """Set what results depend on: UTC days, and the last value of a repeated JSON key."""
+    for key in ("spark.sql.session.timeZone", "spark.sql.variant.allowDuplicateKeys"):
+        if spark.conf.get(key, None) != BASE_CONF[key]:
+            spark.conf.set(key, BASE_CONF[key])
 
 
 def shared_root(spark: SparkSession) -> str:

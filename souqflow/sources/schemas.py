@@ -35,7 +35,7 @@ TABLES: dict[str, list[Col]] = {
     "products": [
         _id(),
         Col("slug", S, False, max_len=100, unique=True),
-        Col("sku", S, True, max_len=30, unique=True),
+        Col("sku", S, False, max_len=30, unique=True),
         Col("name_ar", S, False, max_len=150),
         Col("name_en", S, True, max_len=150),
         Col("price_1", L, False, default=199),

@@ -8,11 +8,14 @@ the declared schema in fail-fast mode. Nothing is inferred from the data.
 from __future__ import annotations
 
 import os
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DataType, DoubleType, FloatType, IntegerType, LongType,
-                               ShortType, ByteType, TimestampNTZType, TimestampType)
+                               ShortType, ByteType, StructField, StructType, TimestampNTZType,
+                               TimestampType)
 
 from .schemas import columns, struct_type
 
@@ -43,38 +46,51 @@ def _default_column(col) -> Column:
     return F.lit(col.default).cast(col.dtype)
 
 
+def _files_by_schema(spark: SparkSession, path: str) -> list[tuple[StructType, list[str]]]:
+    """The table's files grouped by their own schema, from the footers."""
+    whole = spark.read.parquet(path)
+    files = whole.inputFiles()
+    if len(files) < 2:
+        return [(whole.schema, [path])]
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    groups: dict[str, list[str]] = {}
+    for file in files:
+        source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(
+            jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file)), conf)
+        footer = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+        groups.setdefault(footer.getFooter().getFileMetaData().getSchema().toString(), []).append(unquote(file))
+        footer.close()
+    if len(groups) == 1:
+        return [(whole.schema, [path])]
+    return [(spark.read.parquet(own[0]).schema, own) for own in groups.values()]
+
+
+def _typed_read(spark: SparkSession, name: str, file_schema: StructType, paths: list[str]) -> DataFrame:
+    present = {f.name: f.dataType for f in file_schema.fields}
+    for c in columns(name):
+        if c.name in present and not _fits(present[c.name], c.dtype):
+            raise ValueError(f"{name}.{c.name}: file type {present[c.name].simpleString()} "
+                             f"does not fit declared type {c.dtype.simpleString()}")
+    read = StructType([StructField(c.name, present[c.name]) for c in columns(name) if c.name in present])
+    raw = (spark.read.schema(read) if read.fields else spark.read).parquet(*paths)
+    return raw.select(*[(F.col(c.name).cast(c.dtype) if c.name in present else _default_column(c)).alias(c.name)
+                        for c in columns(name)])
+
+
 def load_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> DataFrame:
     """Every row of a table's files, in declared column order and types.
 
-    Declared columns the files lack take the declared default (null when none
-    is declared); columns not declared are dropped; repeated rows are kept.
-    A file column whose type does not fit the declared one fails the load,
-    naming the column.
+    Where a file lacks a declared column, its rows take the declared default
+    (null when none is declared); other files keep their stored values.
+    Columns not declared are dropped; repeated rows are kept. A file column
+    whose type does not fit the declared one fails the load, naming the column.
     """
     cols = columns(name)
-    declared = struct_type(name)
     if fmt == "parquet":
-        file_schema = spark.read.parquet(path).schema  # footers only
-        present = {f.name: f.dataType for f in file_schema.fields}
-        for c in cols:
-            if c.name in present and not _fits(present[c.name], c.dtype):
-                raise ValueError(
-                    f"{name}.{c.name}: file type {present[c.name].simpleString()} "
-                    f"does not fit declared type {c.dtype.simpleString()}")
-        read_fields = [f for f in declared.fields if f.name in present]
-        if read_fields:
-            raw = spark.read.schema(
-                declared.__class__([f.__class__(f.name, present[f.name], True) for f in read_fields])
-            ).parquet(path)
-        else:
-            raw = spark.read.parquet(path)
-        out = [
-            (F.col(c.name).cast(c.dtype) if c.name in present else _default_column(c)).alias(c.name)
-            for c in cols
-        ]
-        return raw.select(*out)
+        parts = [_typed_read(spark, name, schema, paths) for schema, paths in _files_by_schema(spark, path)]
+        return reduce(DataFrame.union, parts)
     if fmt == "json":
-        raw = (spark.read.schema(declared).option("mode", "FAILFAST")
+        raw = (spark.read.schema(struct_type(name)).option("mode", "FAILFAST")
                .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]").json(path))
         # A JSON record cannot tell an absent key from a null one; both take
         # the declared default.

@@ -23,6 +23,7 @@ from ..operators import risk
 from ..plans.intake import IntakeStore, run_batch
 from ..plans.traffic import EVENT_TABLE_SCHEMA
 from ..policy import DEFAULT_POLICY, Policy
+from ..session import materialize
 from ..sources.schemas import struct_type
 from ..sources.tables import distinct_requests
 from ..functions.ips import client_ip
@@ -70,7 +71,7 @@ def stream_events(requests: DataFrame, verdicts: DataFrame | None, events_path:
     cols = [f.name for f in EVENT_TABLE_SCHEMA.fields]
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        events, quarantine = ev.screen_event_requests(df, verdicts, policy)
+        events, quarantine = ev.screen_event_requests(df, verdicts, policy, keep=materialize)
         write_batch(events.select(*cols), events_path, batch_id, ["event_date"])
         write_batch(quarantine, quarantine_path, batch_id)
 
@@ -180,6 +181,7 @@ def stream_orders(requests: DataFrame, store: IntakeStore, products: DataFrame,
     """
     def batch(df: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
+        df = materialize(df)  # read by the intake and by the exports
         run_batch(store, df, label, products, verdicts, policy)
         spark = df.sparkSession
         orders = spark.read.schema(struct_type("shop_orders")).parquet(store.path("orders", label))

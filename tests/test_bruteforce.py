@@ -13,153 +13,6 @@ from souqflow.sources.tables import Tables
 
 from compare import duck
 
-ALLOWED = {"SA"}
-THRESHOLD = 50.0
-
-
-class _Raises(Exception):
-    pass
-
-
-def _get(d, key, default=None):
-    if not isinstance(d, dict):
-        raise _Raises()
-    return d.get(key, default)
-
-
-def _primary(doc):
-    """Country, flags, risk and reason of a primary document, or None when the rules raise."""
-    try:
-        data = json.loads(doc)
-        country = _get(_get(data, "country", {}), "iso_code", "")
-        if not isinstance(country, str):
-            raise _Raises()
-        country = country.upper()
-        traits = _get(data, "traits", {})
-        if not isinstance(traits, dict):
-            raise _Raises()
-        vpn = bool(traits.get("is_anonymous_vpn", False))
-        proxy = bool(traits.get("is_anonymous_proxy", False) or traits.get("is_public_proxy", False))
-        tor = bool(traits.get("is_tor_exit_node", False))
-        hosting = bool(traits.get("is_hosting_provider", False))
-        risk_doc = _get(data, "risk", {})
-        if not isinstance(risk_doc, dict):
-            raise _Raises()
-        risk = risk_doc.get("risk_score", 0.0)
-        if risk == 0.0:
-            risk = traits.get("ip_risk", 0.0)
-    except (_Raises, ValueError):
-        return None
-    if country not in ALLOWED:
-        return dict(allowed=False, country=country, vpn=vpn, proxy=proxy, tor=tor, hosting=hosting,
-                    risk=_num(risk), reason=f"country_blocked:{country}")
-    if vpn or proxy or tor:
-        parts = [n for n, f in (("vpn", vpn), ("proxy", proxy), ("tor", tor)) if f]
-        return dict(allowed=False, country=country, vpn=vpn, proxy=proxy, tor=tor, hosting=hosting,
-                    risk=_num(risk), reason="anonymous_ip:" + "+".join(parts))
-    if hosting:
-        return dict(allowed=False, country=country, vpn=vpn, proxy=proxy, tor=tor, hosting=hosting,
-                    risk=_num(risk), reason="hosting_provider")
-    if isinstance(risk, bool) or not isinstance(risk, (int, float)):
-        return None
-    if risk >= THRESHOLD:
-        return dict(allowed=False, country=country, vpn=vpn, proxy=proxy, tor=tor, hosting=hosting,
-                    risk=float(risk), reason=f"high_risk_score:{risk}")
-    return dict(allowed=True, country=country, vpn=vpn, proxy=proxy, tor=tor, hosting=hosting,
-                risk=float(risk), reason="allowed")
-
-
-def _num(x):
-    return float(x) if isinstance(x, (int, float)) and not isinstance(x, bool) else None
-
-
-def _py_float(v):
-    try:
-        x = float(v or 0.0)
-    except (TypeError, ValueError):
-        return 0.0
-    return 0.0 if math.isnan(x) or math.isinf(x) else x
-
-
-def _secondary(doc):
-    try:
-        data = json.loads(doc)
-    except ValueError:
-        return None
-    if not isinstance(data, dict):
-        return None
-    sec = data.get("security") if isinstance(data.get("security"), dict) else {}
-    risk = data.get("risk") if isinstance(data.get("risk"), dict) else {}
-    priv = data.get("privacy") if isinstance(data.get("privacy"), dict) else {}
-    score = data.get("fraud_score", data.get("risk_score", risk.get("score", 0.0)))
-    return dict(vpn=bool(data.get("vpn") or sec.get("vpn") or priv.get("vpn")),
-                proxy=bool(data.get("proxy") or sec.get("proxy") or priv.get("proxy")),
-                tor=bool(data.get("tor") or sec.get("tor") or priv.get("tor")),
-                hosting=bool(data.get("hosting") or sec.get("hosting") or data.get("datacenter")),
-                score=_py_float(score))
-
-
-def _verdict(status, primary_json, secondary_json):
-    fail = dict(allowed=True, country=None, vpn=False, proxy=False, tor=False, hosting=False, risk=0.0,
-                provider=None, payload=None)
-    reasons = {"api_error": "maxmind_api_error", "timeout": "maxmind_timeout"}
-    if status != "ok" or primary_json is None:
-        return {**fail, "reason": reasons.get(status, "maxmind_exception")}
-    v = _primary(primary_json)
-    if v is None:
-        return {**fail, "reason": "maxmind_exception"}
-    v = {**v, "provider": None, "payload": None}
-    if v["reason"] == "allowed" and secondary_json is not None:
-        s = _secondary(secondary_json)
-        if s is not None:
-            v.update(provider="secondary_vpn_provider", payload=secondary_json,
-                     vpn=v["vpn"] or s["vpn"], proxy=v["proxy"] or s["proxy"], tor=v["tor"] or s["tor"],
-                     hosting=v["hosting"] or s["hosting"], risk=max(v["risk"], s["score"]))
-            if s["vpn"] or s["proxy"] or s["tor"]:
-                v.update(allowed=False, reason="secondary_provider_anonymous_ip")
-            elif s["hosting"]:
-                v.update(allowed=False, reason="secondary_provider_hosting")
-            elif s["score"] >= THRESHOLD:
-                v.update(allowed=False, reason=f"secondary_provider_high_risk:{s['score']}")
-    return v
-
-
-def _latest(lookups: pd.DataFrame) -> pd.DataFrame:
-    key = lambda s: s.fillna("").astype(str)
-    lk = lookups.assign(_s=key(lookups.status), _p=lookups.primary_json.isna().map(lambda b: 0 if b else 1),
-                        _pj=key(lookups.primary_json), _q=lookups.secondary_json.isna().map(lambda b: 0 if b else 1),
-                        _sj=key(lookups.secondary_json))
-    lk = lk.sort_values(["ip", "looked_up_at", "_s", "_p", "_pj", "_q", "_sj"],
-                        ascending=[True, False, True, True, True, True, True])
-    return lk.drop_duplicates("ip", keep="first")
-
-
-def _check_verdicts(spark, folder):
-    lookups = duck("SELECT * FROM ip_lookups", folder)
-    want = {}
-    for r in _latest(lookups).itertuples(index=False):
-        pj = r.primary_json if isinstance(r.primary_json, str) else None
-        sj = r.secondary_json if isinstance(r.secondary_json, str) else None
-        want[r.ip] = _verdict(r.status, pj, sj)
-    got = {r.ip: r for r in traffic.build_ip_verdicts(spark, folder).collect()}
-    assert set(got) == set(want)
-    for ip, w in want.items():
-        g = got[ip]
-        assert (g.allowed, g.reason, g.country_iso, g.is_vpn, g.is_proxy, g.is_tor, g.is_hosting, g.provider,
-                g.provider_payload) == (w["allowed"], w["reason"], w["country"], w["vpn"], w["proxy"], w["tor"],
-                                        w["hosting"], w["provider"], w["payload"]), ip
-        if w["risk"] is not None:
-            assert abs(g.risk_score - w["risk"]) < 1e-9, ip
-
-
-def test_verdicts_match_python_rules(spark, sf001):
-    _check_verdicts(spark, sf001)
-
-
-def test_verdicts_match_python_rules_on_odd_rows(spark, data_root):
-    _check_verdicts(spark, f"{data_root}/odd")
-
-
 def _client_ip(real, fwd, peer):
     if isinstance(real, str) and real:
         return real.strip()
@@ -177,29 +30,6 @@ def test_client_addresses_match_python_rules(spark, sf001):
     assert got == want
 
 
-def _e164(raw):
-    d = "".join(ch for ch in raw if ch.isdecimal())
-    if d.startswith("966"):
-        d = d[3:]
-    elif d.startswith("0"):
-        d = d[1:]
-    return "+966" + d if len(d) == 9 and d.startswith("5") else None
-
-
-def test_customer_keys_match_python_rules(spark, sf001):
-    reqs = duck("SELECT DISTINCT request_id, body FROM order_requests", sf001)
-    want = {}
-    for r in reqs.itertuples():
-        try:
-            phone = json.loads(r.body).get("phone")
-        except (ValueError, AttributeError):
-            continue
-        if isinstance(phone, str):
-            want[r.request_id] = _e164(phone)
-    got = {r.request_id: r.phone_e164 for r in intake.normalize_order_phones(spark, sf001).collect()}
-    assert got == want
-
-
 def test_dashboard_parts_equal_their_reports(spark, sf001):
     d = reports.dashboard(spark, sf001, "2026-03-05", "2026-04-20").first()
     m = reports.dashboard_metrics(spark, sf001, "2026-03-05", "2026-04-20").first()

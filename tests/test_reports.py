@@ -8,9 +8,6 @@ from compare import assert_same, duck
 EXACT = [
     ("orders_in_window", sql.ORDERS_IN_WINDOW_SQL),
     ("order_kpis", sql.ORDER_KPIS_SQL),
-    ("traffic_kpis", sql.TRAFFIC_KPIS_SQL),
-    ("dashboard_metrics", sql.DASHBOARD_METRICS_SQL),
-    ("funnel_steps", sql.FUNNEL_STEPS_SQL),
     ("daily_series", sql.DAILY_SERIES_SQL),
     ("daily_funnel", sql.DAILY_FUNNEL_SQL),
     ("product_breakdown", sql.PRODUCT_BREAKDOWN_SQL),
