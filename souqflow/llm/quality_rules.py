@@ -90,10 +90,10 @@ def apply_quality_rules(docs: DataFrame, least_documents: int = 200) -> DataFram
 
 
 def _ratios() -> dict[str, Column]:
-    return {"word_length": F.col("word_chars") / F.col("n_words"),
-            "symbol_ratio": F.col("n_symbols") / F.col("word_chars"),
-            "dup_line_ratio": F.col("n_dup_lines") / F.col("n_lines"),
-            "repeat_ratio": F.col("n_repeat_words") / F.col("n_words")}
+    return {"word_length": F.try_divide("word_chars", "n_words"),
+            "symbol_ratio": F.try_divide("n_symbols", "word_chars"),
+            "dup_line_ratio": F.try_divide("n_dup_lines", "n_lines"),
+            "repeat_ratio": F.try_divide("n_repeat_words", "n_words")}
 
 
 def quantile_sketch(measured: DataFrame) -> DataFrame:

@@ -45,17 +45,19 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = text_bytes(docs).where(F.col("doc_id").isNotNull() & (F.length("text") >= length))
     anchors = texts.mapInArrow(lambda batches: _anchors(batches, length),
-                               "gram long, surroundings long, doc_id long, at int")
+                               "gram long, surroundings long, doc_id long, at int, last int, step int")
     judged = staged(anchors.repartition(n, "gram").sortWithinPartitions("gram", "surroundings", "doc_id")
-                    .mapInArrow(_judge_anchors, "kind int, doc_id long, at int"), "judged-anchors")
-    to_compare = judged.where(F.col("kind") == COMPARE).groupBy("doc_id").agg(F.collect_set("at").alias("anchors"))
+                    .mapInArrow(_judge_anchors, "kind int, doc_id long, at int, last int, step int"), "judged-anchors")
+    to_compare = judged.where(F.col("kind") == COMPARE).select(
+        "doc_id", F.explode(F.sequence("at", "last", "step")).alias("at")).groupBy("doc_id").agg(
+        F.collect_set("at").alias("anchors"))
     windows = texts.join(to_compare, "doc_id").mapInArrow(
         lambda batches: _cut_windows(batches, length),
         "key long, doc_id long, begin int, first int, last int, bytes binary")
     repeats = staged(windows.repartition(n, "key").sortWithinPartitions("key").mapInArrow(
         lambda batches: _repeated_suffixes(batches, length), "doc_id long, begin int, end int"), "repeated-suffixes")
     around = judged.where(F.col("kind") == COVERED).select(
-        "doc_id", F.greatest(F.lit(0), F.col("at") - (length - GRAM)).alias("begin"), (F.col("at") + length).alias("end"))
+        "doc_id", F.greatest(F.lit(0), F.col("at") - (length - GRAM)).alias("begin"), (F.col("last") + length).alias("end"))
     return around.union(repeats).groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
 
 
@@ -134,7 +136,12 @@ def _anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
 
 
 def find_anchors(ids: tuple[int, ...], texts: tuple[bytes, ...], length: int) -> pa.RecordBatch:
-    """Anchors of several texts, with hashes of their gram and of the bytes around it."""
+    """Anchors of several texts, with hashes of their gram and of the bytes around it.
+
+    Text that repeats itself at once, like a word written a thousand times, has equal
+    anchors at equal distances. They make one row (``at``, ``last``, ``step``), so no gram
+    has more rows than documents have passages with it.
+    """
     gap, reach = bytes(2 * length), length - GRAM
     buffer = gap + gap.join(texts) + gap
     sizes = np.array([len(t) for t in texts])
@@ -154,9 +161,18 @@ def find_anchors(ids: tuple[int, ...], texts: tuple[bytes, ...], length: int) ->
     around = _mixed((left * (length + 1) + right).astype(np.uint64))
     for step in [*range(-reach, length - 8, 8), length - 8]:
         around = _mixed(around * MIX[0] + words[at + step])
+    gram, at = grams[at], at - starts[doc]
+    step = np.diff(at)
+    equal = (doc[1:] == doc[:-1]) & (gram[1:] == gram[:-1]) & (around[1:] == around[:-1])
+    goes_on = equal.copy()
+    goes_on[1:] &= ~equal[:-1] | (step[1:] == step[:-1])
+    first = np.flatnonzero(np.r_[True, ~goes_on][:len(at)])
+    last = np.r_[first[1:], len(at)][:len(first)] - 1
+    step = np.where(last > first, np.r_[step, 1][first], 1)
     return pa.RecordBatch.from_arrays(
-        [pa.array(grams[at].view(np.int64)), pa.array(around.view(np.int64)), pa.array(np.array(ids, np.int64)[doc]),
-         pa.array((at - starts[doc]).astype(np.int32))], ["gram", "surroundings", "doc_id", "at"])
+        [pa.array(gram[first].view(np.int64)), pa.array(around[first].view(np.int64)),
+         pa.array(np.array(ids, np.int64)[doc[first]]), *(pa.array(x.astype(np.int32)) for x in (at[first], at[last], step))],
+        ["gram", "surroundings", "doc_id", "at", "last", "step"])
 
 
 def _judge_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,12 +185,12 @@ def _judge_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     held, several = None, False  # what is held back; whether its gram has shown several surroundings
 
     for batch in chain(batches, [None]):
-        rows = [] if batch is None or not batch.num_rows else [[batch[i].to_numpy() for i in range(4)]]
+        rows = [] if batch is None or not batch.num_rows else [[batch[i].to_numpy() for i in range(6)]]
         if held is not None:
             rows.insert(0, held)
         if not rows or (batch is not None and not batch.num_rows):
             continue
-        gram, around, doc, at = map(np.concatenate, zip(*rows))
+        gram, around, doc, at, last, step = map(np.concatenate, zip(*rows))
         new_gram = np.r_[True, gram[1:] != gram[:-1]]
         new = new_gram | np.r_[True, around[1:] != around[:-1]]
         first_doc, group = doc[new][np.cumsum(new) - 1], np.cumsum(new_gram) - 1
@@ -185,14 +201,14 @@ def _judge_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         covered = later & fresh
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.repeat(np.array([COVERED, COMPARE], np.int32), [covered.sum(), compare.sum()])),
-             pa.array(np.r_[doc[covered], doc[compare]]), pa.array(np.r_[at[covered], at[compare]])],
-            ["kind", "doc_id", "at"])
+             *(pa.array(np.r_[x[covered], x[compare]]) for x in (doc, at, last, step))],
+            ["kind", "doc_id", "at", "last", "step"])
         several = bool(mixed[-1])
         if several:  # its rows are out; the running surroundings' first document is still needed
-            held = [gram[-1:], around[-1:], first_doc[-1:], np.array([-1], np.int32)]
+            held = [gram[-1:], around[-1:], first_doc[-1:], *[np.array([-1], np.int32)] * 3]
         else:
             keep = (group == group[-1]) & ~later
-            held = [x[keep] for x in (gram, around, doc, at)]
+            held = [x[keep] for x in (gram, around, doc, at, last, step)]
 
 
 def _cut_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
