@@ -23,7 +23,8 @@ MARK = "▁"  # stands for a space in pieces
 WORD = regex.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 LITERAL_MARK = ""  # stands for a marker in the text itself; no word is empty
 UNKNOWN_PENALTY = 10.0
-WORDS_HELD = 1_000_000
+WORDS_HELD = 300_000
+BYTES_AT_ONCE = 1 << 20
 
 
 @dataclass
@@ -116,8 +117,8 @@ def build_trie(ids: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return base, check, piece
 
 
-def encode_words(words: list[bytes], vocabulary: Vocabulary) -> list[list[int]]:
-    """Best segmentation of each word, all words together.
+def encode_words(words: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Best segmentation of non-empty words, all together: their ids, and where each word's begin.
 
     A character without a piece of its own may also be spelled out in byte pieces, at a
     score below that of any piece. Of equal segmentations the one whose last piece is
@@ -160,18 +161,22 @@ def encode_words(words: list[bytes], vocabulary: Vocabulary) -> list[list[int]]:
         better = total > best[e]
         e = e[better]
         best[e], back[e], by[e] = total[better], s[better], piece[low:high][better]
-    out: list[list[int]] = []
-    data, back_list, by_list = b"".join(words), back.tolist(), by.tolist()
-    for i, (first, size) in enumerate(zip(begins.tolist(), sizes.tolist())):
-        at, ids = first + i + size, []
-        while at > first + i:
-            if by_list[at] >= 0:
-                ids.append(by_list[at])
-            else:
-                ids += vocabulary.byte_ids[list(data[back_list[at] - i:at - i])].tolist()[::-1]
-            at = back_list[at]
-        out.append(ids[::-1])
-    return out
+    # Follow the best edges back from every word's end; in order of their starts they spell the words.
+    first_node = begins + np.arange(len(words))
+    at, home, path = first_node + sizes, first_node, []
+    while len(at):
+        path.append(at)
+        at = back[at]
+        going = at > home
+        at, home = at[going], home[going]
+    end = np.sort(np.concatenate(path))
+    start, piece = back[end], by[end]
+    count = np.where(piece < 0, end - start, 1)  # spelled-out characters give an id per byte
+    word = np.searchsorted(first_node, start, side="right") - 1
+    within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    letters = vocabulary.byte_ids[text[np.repeat(start - word, count) + within]]
+    ids = np.where(np.repeat(piece < 0, count), letters, np.repeat(piece, count)).astype(np.int32)
+    return ids, np.r_[0, np.cumsum(np.bincount(word, count, len(words)).astype(np.int64))]
 
 
 def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
@@ -217,19 +222,33 @@ def split_words(text: str) -> list[str]:
 
 
 def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
-    spelled_mark = vocabulary.byte_ids[list(MARK.encode())].tolist()
-    known: dict[str, np.ndarray] = {}
+    known: dict[str, bytes] = {}  # ids as 32-bit integers
     for batch in batches:
-        texts = [split_words(t.decode("utf-8", "replace")) if t else [] for t in batch["text"].to_pylist()]
-        if len(known) > WORDS_HELD:
-            known = {}
-        known[LITERAL_MARK] = spelled_mark
-        new = list({w for words in texts for w in words if w not in known})
-        for i in range(0, len(new), 50_000):
-            part = new[i:i + 50_000]
-            known.update(zip(part, encode_words([w.encode() for w in part], vocabulary)))
-        ids = [np.array([i for w in words for i in known[w]], np.int32) for words in texts]
-        offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-        values = pa.array(np.concatenate(ids) if ids else np.zeros(0, np.int32))
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.ListArray.from_arrays(pa.array(offsets), values)],
-                                         ["doc_id", "ids"])
+        texts, offsets, values = batch["text"], [0], []
+        part: list[list[str]] = []
+        size = 0
+        for i, text in enumerate(texts):
+            text = text.as_py()
+            part.append(split_words(text.decode("utf-8", "replace")) if text else [])
+            size += len(text)
+            if size >= BYTES_AT_ONCE or i + 1 == len(texts):
+                for words in _encode_part(part, known, vocabulary):
+                    values.append(words)
+                    offsets.append(offsets[-1] + len(words) // 4)
+                part, size = [], 0
+        ids = pa.array(np.frombuffer(b"".join(values), np.int32))
+        yield pa.RecordBatch.from_arrays(
+            [batch["doc_id"], pa.ListArray.from_arrays(pa.array(np.array(offsets, np.int32)), ids)], ["doc_id", "ids"])
+
+
+def _encode_part(texts: list[list[str]], known: dict[str, bytes], vocabulary: Vocabulary) -> Iterator[bytes]:
+    """Ids of a few documents' words; ``known`` keeps a bounded number of solved words."""
+    if len(known) > WORDS_HELD:
+        known.clear()
+    known[LITERAL_MARK] = vocabulary.byte_ids[list(MARK.encode())].astype(np.int32).tobytes()
+    new = list(set().union(*texts).difference(known))
+    if new:
+        ids, begins = encode_words([w.encode() for w in new], vocabulary)
+        data, places = ids.tobytes(), (4 * begins).tolist()
+        known.update((word, data[a:b]) for word, a, b in zip(new, places, places[1:]))
+    return (b"".join(map(known.__getitem__, words)) for words in texts)

@@ -24,7 +24,7 @@ def test_unigram_round_trip_and_best_path(make_docs, tokenizer_dir):
     best = [0.0] + [-np.inf] * len(word)
     for end in range(1, len(word) + 1):
         best[end] = max(best[s] + scores[word[s:end]] for s in range(end) if word[s:end] in scores)
-    [ids] = unigram.encode_words([word.encode()], vocabulary)
+    ids, _ = unigram.encode_words([word.encode()], vocabulary)
     assert vocabulary.scores[ids].sum() == pytest.approx(best[-1])
 
 
