@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ..session import run_folder
@@ -40,3 +45,37 @@ def with_text(docs: DataFrame, text: Column) -> list[Column]:
     """All columns of ``docs`` in their order, with a new text and its length."""
     new = {"text": text, "n_chars": F.length(text).cast("long")}
     return [new[c].alias(c) if c in new else F.col(f"`{c}`") for c in docs.columns]
+
+
+def in_cells(rows: DataFrame, keys: list[str], item: str, cell_rows: int) -> DataFrame:
+    """Sort rows into cells to compare, so that any two rows with equal ``keys`` meet in one.
+
+    Every group is a cell of its own up to about ``cell_rows`` rows. A longer one is cut into
+    parts by a hash of ``item``, and there is a cell for every two parts. Adds the column
+    ``cell``; the rows of a cell stand together in one task.
+    """
+    long_groups = rows.groupBy(*keys).count().where(F.col("count") > cell_rows).select(
+        *keys, F.ceil(2 * F.col("count") / cell_rows).cast("int").alias("parts"))
+    cut = rows.join(long_groups, keys, "left").withColumn("parts", F.coalesce("parts", F.lit(1))).withColumn(
+        "part", F.pmod(F.xxhash64(item), "parts").cast("int"))
+    cells = cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    cell = F.xxhash64(*keys, F.least("part", "other"), F.greatest("part", "other"))
+    return cells.select(*rows.columns, cell.alias("cell")).repartition("cell").sortWithinPartitions("cell")
+
+
+def whole_cells(batches: Iterator[pa.RecordBatch], rows_at_once: int) -> Iterator[pa.Table]:
+    """Join sorted batches into tables of whole cells with at least ``rows_at_once`` rows, but for the last."""
+    held: list[pa.RecordBatch] = []
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            held.append(batch)
+            if sum(b.num_rows for b in held) < rows_at_once:
+                continue
+        table = pa.Table.from_batches(held) if held else None
+        if table is None or not table.num_rows:
+            continue
+        cells = table["cell"].to_numpy()
+        end = len(cells) if batch is None else int(np.searchsorted(cells, cells[-1]))
+        if end:
+            yield table.slice(0, end)
+        held = table.slice(end).to_batches()

@@ -5,7 +5,8 @@ Two 64-bit fingerprints within a few bits of each other agree on at least one of
 so that the block comes first, to one bucket per block. A bucket is a subtrie
 whose top levels hold a single path. Below it, pairs of trie nodes are followed
 down together; their differing bits add up, and a pair ends where they exceed the
-budget. Each bucket returns a spanning forest of its links, not the links.
+budget. Long buckets are joined part by part. Each task returns a spanning forest of
+its links, not the links.
 """
 
 from __future__ import annotations
@@ -17,15 +18,17 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from .common import staged, text_bytes
+from .common import in_cells, staged, text_bytes, whole_cells
 from .components import connected_components
 
 SEED = 42
 BITS = 64
 PAIRS_AT_ONCE = 1 << 18
+PRINTS_AT_ONCE = 1 << 19
 
 
-def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3,
+                   cell_rows: int = 1 << 20) -> DataFrame:
     """Group documents whose fingerprints are linked: ``doc_id, fingerprint, component_id``.
 
     Words are runs without ASCII white space, with A-Z lower-cased. A bit of the
@@ -37,6 +40,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -
     the fingerprint zero and link like any other. A row without ``doc_id`` has no
     component. Rows that repeat a ``doc_id`` are each fingerprinted and share the
     smallest component. An empty table gives no rows.
+
+    Buckets of more than ``cell_rows`` fingerprints are joined in cells of that many.
     """
     prints = staged(text_bytes(docs).mapInArrow(lambda batches: _fingerprints(batches, shingle_words),
                                                 "doc_id long, fingerprint long"), "fingerprints")
@@ -45,8 +50,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -
     blocks = max_bits + 1
     buckets = classes.withColumn("block", F.explode(F.array(*map(F.lit, range(blocks))))).withColumn(
         "bucket", _leading_block(blocks))
-    links = (buckets.repartition("block", "bucket").select("block", "fingerprint", "first_doc")
-             .mapInArrow(lambda batches: _bucket_links(batches, blocks, max_bits), "a long, b long"))
+    links = in_cells(buckets, ["block", "bucket"], "fingerprint", cell_rows).mapInArrow(
+        lambda batches: _bucket_links(batches, blocks, max_bits), "a long, b long")
     same_doc = prints.where("doc_id is not null").join(classes, "fingerprint").select("doc_id", "first_doc")
     groups = connected_components(links.union(same_doc)).toDF("doc", "component_id")
     joined = prints.join(groups, prints["doc_id"] == groups["doc"], "left")
@@ -98,24 +103,19 @@ def fingerprint(text: bytes, size: int) -> int:
 
 
 def _bucket_links(batches: Iterator[pa.RecordBatch], blocks: int, budget: int) -> Iterator[pa.RecordBatch]:
-    """Spanning forest of the links within each bucket of this task."""
-    got = [(b["block"].to_numpy(), b["fingerprint"].to_numpy().view(np.uint64), b["first_doc"].to_numpy())
-           for b in batches if b.num_rows]
-    if not got:
-        return
-    block, prints, docs = map(np.concatenate, zip(*got))
+    """Spanning forests of the links within the buckets of this task, some whole cells at a time."""
     bounds = _block_bounds(blocks)
-    for i in range(blocks):
-        own = block == i
-        if not own.any():
-            continue
-        codes = prints[own]
-        if bounds[i]:
-            codes = (codes << np.uint64(bounds[i])) | (codes >> np.uint64(BITS - bounds[i]))
-        order = np.argsort(codes)
-        codes, ids = codes[order], docs[own][order]
-        a, b = spanning_links(near_pairs(codes, bounds[i + 1] - bounds[i], budget), len(codes))
-        yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
+    for table in whole_cells(batches, PRINTS_AT_ONCE):
+        block, prints, docs = (table[c].to_numpy() for c in ("block", "fingerprint", "first_doc"))
+        for i in np.unique(block).tolist():
+            own = block == i
+            codes = prints[own].view(np.uint64)
+            if bounds[i]:
+                codes = (codes << np.uint64(bounds[i])) | (codes >> np.uint64(BITS - bounds[i]))
+            codes, at = np.unique(codes, return_index=True)  # cells of one bucket share fingerprints
+            ids = docs[own][at]
+            a, b = spanning_links(near_pairs(codes, bounds[i + 1] - bounds[i], budget), len(codes))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
 
 
 def near_pairs(codes: np.ndarray, depth: int, budget: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

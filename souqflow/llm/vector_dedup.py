@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from .common import staged
+from .common import in_cells, staged
 from .components import connected_components
 
 BLOCKS = 4
@@ -31,8 +31,9 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.93, code_size: int =
 
     ``code_size`` vectors per block make ``code_size ** 4`` directions. A vector is listed
     under every direction whose projection comes within ``depth`` standard deviations of
-    its largest one; a greater depth finds more pairs for more work. Lists longer than ``cell_rows`` are compared in cells of
-    that many rows, so frequent directions don't gather in one task.
+    its largest one; a greater depth finds more pairs for more work. Lists longer than
+    ``cell_rows`` are compared in cells of that many rows, so frequent directions don't
+    gather in one task.
 
     Nothing links with a vector that is null, empty, zero or has null or non-finite
     components, or with a null label; such rows form components of their own. Vectors of
@@ -49,7 +50,7 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.93, code_size: int =
     listed = staged(classes.mapInArrow(
         lambda batches: _list_filters(batches, code_size, depth),
         "label string, dims int, filter long, first_id long, n long, vector binary"), "filter-lists")
-    pairs = staged(_in_cells(listed, cell_rows).mapInArrow(
+    pairs = staged(in_cells(listed, ["label", "dims", "filter"], "first_id", cell_rows).select("cell", "first_id", "n", "vector").mapInArrow(
         lambda batches: _compare(batches, min_cosine), "a long, b long, n_a long, n_b long").distinct(), "near-pairs")
     counts = pairs.select("a", F.col("n_b").alias("n")).union(pairs.select("b", "n_a")).groupBy("a").agg(
         F.sum("n").alias("others"))
@@ -120,22 +121,6 @@ def _listed(rows: list[tuple]) -> pa.RecordBatch:
                                       ["label", "dims", "filter", "first_id", "n", "vector"])
 
 
-def _in_cells(listed: DataFrame, cell_rows: int) -> DataFrame:
-    """Sort the lists into cells to compare; every pair of a list meets in one cell.
-
-    A long list is cut into parts, and there is a cell for every two parts.
-    """
-    keys = ["label", "dims", "filter"]
-    long_lists = listed.groupBy(*keys).count().where(F.col("count") > cell_rows).select(
-        *keys, F.ceil(2 * F.col("count") / cell_rows).cast("int").alias("parts"))
-    cut = listed.join(long_lists, keys, "left").withColumn("parts", F.coalesce("parts", F.lit(1))).withColumn(
-        "part", F.pmod(F.xxhash64("first_id"), "parts").cast("int"))
-    cells = cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    cells = cells.withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
-    return cells.repartition(*keys, "low", "high").sortWithinPartitions(*keys, "low", "high").select(
-        F.xxhash64(*keys, "low", "high").alias("cell"), "low", "high", "part", "first_id", "n", "vector")
-
-
 def _compare(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:
     """Pairs near enough within each cell; the rows of a cell follow one another."""
     held: list[tuple] = []

@@ -68,10 +68,10 @@ def test_a_line_of_every_document_spans_ranges(make_docs):
     assert out == {i: t if i == 0 else t.split("\n")[1] for i, t in made}
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_simhash_groups(make_docs, seed):
+@pytest.mark.parametrize("seed, cell_rows", [(1, 1 << 20), (2, 1 << 20), (2, 2)])
+def test_simhash_groups(make_docs, seed, cell_rows):
     made = texts(seed)
-    got = sorted(simhash.simhash_groups(make_docs(made)).collect())
+    got = sorted(simhash.simhash_groups(make_docs(made), cell_rows=cell_rows).collect())
     prints = []
     for text in made:
         words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
