@@ -49,7 +49,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, labelled: int = 8000,
     by_hash = (F.xxhash64("doc_id"), "doc_id")
     picked = ids.where("quality is not null").orderBy(*by_hash).limit(labelled).union(
         ids.where("quality is null").orderBy(*by_hash).limit(unlabelled))
-    rows = _features_frame(docs.join(F.broadcast(picked), "doc_id")).toPandas().drop_duplicates("doc_id")
+    rows = _features_frame(docs.join(F.broadcast(picked), "doc_id")).dropDuplicates(["doc_id"]).toPandas()
     quality = rows["quality"].to_numpy(float, na_value=np.nan)
     have = ~np.isnan(quality)
     if min((quality == 0).sum(), (quality == 1).sum()) < 10:

@@ -50,7 +50,8 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.93, code_size: int =
     listed = staged(classes.mapInArrow(
         lambda batches: _list_filters(batches, code_size, depth),
         "label string, dims int, filter long, first_id long, n long, vector binary"), "filter-lists")
-    pairs = staged(in_cells(listed, ["label", "dims", "filter"], "first_id", cell_rows).select("cell", "first_id", "n", "vector").mapInArrow(
+    cells = in_cells(listed, ["label", "dims", "filter"], "first_id", cell_rows)
+    pairs = staged(cells.select("cell", "first_id", "n", "vector").mapInArrow(
         lambda batches: _compare(batches, min_cosine), "a long, b long, n_a long, n_b long").distinct(), "near-pairs")
     counts = pairs.select("a", F.col("n_b").alias("n")).union(pairs.select("b", "n_a")).groupBy("a").agg(
         F.sum("n").alias("others"))
