@@ -245,11 +245,11 @@ def number_orders(accepted: DataFrame, existing_orders: DataFrame | None, prefix
 
 
 def merge_customers(customers: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Fold accepted orders (with ``phone_e164``, ``customer_name``,
-    ``received_at``, ``request_id``) into the customer snapshot by phone.
+    """New and changed rows of ``customers`` after accepted orders (with
+    ``phone_e164``, ``customer_name``, ``received_at``, ``request_id``).
 
     New orders are aggregated per phone first, so a frequent customer adds one
-    row to the join, not one per order.
+    row to the join, not one per order. Customers without a new order give no row.
     """
     latest = F.struct("received_at", "request_id")
     new = accepted.groupBy(F.col("phone_e164").alias("phone")).agg(
@@ -257,18 +257,18 @@ def merge_customers(customers: DataFrame, accepted: DataFrame) -> DataFrame:
         F.max_by("customer_name", latest).alias("_name"),
         F.min("received_at").alias("_first"),
         F.max("received_at").alias("_last"))
-    j = customers.join(new, "phone", "full")
-    has_new = F.col("_k").isNotNull()
+    known = customers.join(new.select("phone"), "phone", "left_semi")
+    j = new.join(known, "phone", "left")
     is_new = F.col("id").isNull()
     return j.select(
         F.when(is_new, stable_uuid(F.lit("customer"), F.col("phone"))).otherwise(F.col("id")).alias("id"),
-        F.when(has_new, F.col("_name")).otherwise(F.col("name")).alias("name"),
+        F.col("_name").alias("name"),
         "phone",
-        (F.coalesce(F.col("total_orders"), F.lit(0)) + F.coalesce(F.col("_k"), F.lit(0))).cast("long").alias("total_orders"),
+        (F.coalesce(F.col("total_orders"), F.lit(0)) + F.col("_k")).cast("long").alias("total_orders"),
         F.coalesce(F.col("first_order_date"), F.col("_first")).alias("first_order_date"),
-        F.when(has_new, F.col("_last")).otherwise(F.col("last_order_date")).alias("last_order_date"),
+        F.col("_last").alias("last_order_date"),
         F.when(is_new, F.col("_first")).otherwise(F.col("created_at")).alias("created_at"),
-        F.when(has_new, F.col("_last")).otherwise(F.col("updated_at")).alias("updated_at"),
+        F.col("_last").alias("updated_at"),
     )
 
 
@@ -279,7 +279,7 @@ class OrderBatch:
     outcomes: DataFrame  # one row per distinct request
     orders: DataFrame    # new order headers
     lines: DataFrame     # new order lines
-    customers: DataFrame  # the whole new customer snapshot
+    customers: DataFrame  # new and changed customers
     numbers: DataFrame | None = None  # order numbers given in this batch
 
 
@@ -334,7 +334,7 @@ def finish_orders(prepared: PreparedOrders, customers: DataFrame, existing_order
     accepted = accepted.select("request_id", "order_id", "received_at", "customer_name", "phone_e164", "city",
                                F.col("expected").alias("amount"))
     numbered = keep(number_orders(accepted, existing_orders, policy.order_prefix, day_counts))
-    new_customers = merge_customers(customers, numbered)
+    new_customers = keep(merge_customers(customers, numbered))
     ids = new_customers.select(F.col("phone").alias("_c_phone"), F.col("id").alias("customer_id"))
     with_cust = salted_lookup_join(numbered, ids, "phone_e164", "_c_phone", "request_id", "left")
     orders = with_cust.select(

@@ -18,8 +18,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .joins import salted_lookup_join
-
 FUNNEL_STAGES = ("page_views", "product_views", "valid_clicks", "checkout_opens", "orders")
 # Event names counted by the funnel stages, in stage order (orders come from the order table).
 STAGE_EVENT_NAMES = {"page_views": "page_view", "product_views": "product_view",
@@ -330,17 +328,15 @@ def customer_cohorts(orders: DataFrame) -> DataFrame:
 
     A customer's cohort is the UTC month of their first order. Per cohort and
     month offset (0 for the first month): how many of the cohort's customers
-    ordered in that month, beside the cohort's size. A frequent customer's
-    orders are spread over several tasks in the join to their cohort.
+    ordered in that month, beside the cohort's size. Orders are first reduced
+    to one row per customer and month.
     """
     month = F.trunc(F.to_date("created_at"), "month")
-    first = orders.groupBy(F.col("phone").alias("_p")).agg(F.min(month).alias("cohort_month"))
-    o = orders.select("id", "phone", month.alias("_m"))
-    j = salted_lookup_join(o, first, "phone", "_p", "id", "inner")
-    active = (j.select("cohort_month", F.months_between("_m", "cohort_month").cast("int").alias("month_offset"),
-                       "phone").distinct()
-              .groupBy("cohort_month", "month_offset").agg(F.count(F.lit(1)).alias("customers")))
-    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    months = orders.filter(F.col("phone").isNotNull()).select("phone", month.alias("_m")).distinct()
+    active = months.withColumn("cohort_month", F.min("_m").over(Window.partitionBy("phone"))).groupBy(
+        "cohort_month", F.months_between("_m", "cohort_month").cast("int").alias("month_offset")).agg(
+        F.count(F.lit(1)).alias("customers"))
+    sizes = active.filter("month_offset = 0").select("cohort_month", F.col("customers").alias("cohort_size"))
     return active.join(sizes, "cohort_month").select(
         "cohort_month", "month_offset", "customers", "cohort_size",
         (F.col("customers") / F.col("cohort_size")).alias("share"))

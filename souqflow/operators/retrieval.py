@@ -62,15 +62,16 @@ def nest_order_items(orders: DataFrame, order_items: DataFrame, products: DataFr
     return _attach(orders, admin_items(order_items, products))
 
 
-def present_orders(nested: DataFrame) -> DataFrame:
+def present_orders(nested: DataFrame, *carry: str) -> DataFrame:
     """Admin report shape: ISO-8601 UTC timestamps, currency, source and three
-    always-null traffic fields; the customer id is left out."""
+    always-null traffic fields; the customer id is left out. ``carry`` names
+    further columns to keep."""
     return nested.select(
         "id", "order_number", "customer_name", "phone", "city", "status", "subtotal", "total",
         iso_utc(F.col("created_at")).alias("created_at"), iso_utc(F.col("updated_at")).alias("updated_at"),
         "items", F.lit("SAR").alias("currency"), F.lit("storefront").alias("source"),
         F.lit(None).cast("boolean").alias("traffic_validated"), F.lit(None).cast("string").alias("ip_country"),
-        F.lit(None).cast("boolean").alias("vpn_detected"))
+        F.lit(None).cast("boolean").alias("vpn_detected"), *carry)
 
 
 def _like_escape(search: str) -> str:
@@ -90,9 +91,11 @@ def _like_escape(search: str) -> str:
 
 
 def search_orders(orders_in_window: DataFrame, order_items: DataFrame, products: DataFrame,
-                  status: str | None = None, search: str | None = None, limit: int = 100) -> DataFrame:
+                  status: str | None = None, search: str | None = None, limit: int = 100, keep=None) -> DataFrame:
     """Newest orders of a window with optional exact status and a
-    case-insensitive match over number, name and phone; ``limit`` 1-500."""
+    case-insensitive match over number, name and phone; ``limit`` 1-500.
+
+    ``keep`` may materialize the orders found, so that they are searched once."""
     if not 1 <= limit <= 500:
         raise ValueError("limit must be between 1 and 500")
     o = orders_in_window
@@ -103,10 +106,8 @@ def search_orders(orders_in_window: DataFrame, order_items: DataFrame, products:
         o = o.filter(F.col("order_number").ilike(pat) | F.col("customer_name").ilike(pat) | F.col("phone").ilike(pat))
     order = [F.desc("created_at"), F.desc("order_number")]
     top = o.orderBy(*order).limit(limit)
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-    p = present_orders(nest_order_items(ranked, order_items, products, bounded=True))
-    r = ranked.select(F.col("id").alias("_rid"), F.col("rank").cast("int").alias("rank"))
-    return (p.join(r, p["id"] == r["_rid"]).orderBy("rank")
+    ranked = (keep or (lambda df: df))(top.withColumn("rank", F.row_number().over(Window.orderBy(*order))))
+    return (present_orders(nest_order_items(ranked, order_items, products, bounded=True), "rank").orderBy("rank")
             .select("rank", "id", "order_number", "customer_name", "phone", "status", "total", "created_at", "items"))
 
 
@@ -130,16 +131,42 @@ def lookup_orders(keys: DataFrame, orders: DataFrame, order_items: DataFrame, pr
                     "id", "order_number", "total", "items")
 
 
-def page_orders(orders: DataFrame, order_items: DataFrame, limit: int = 50, offset: int = 0) -> DataFrame:
+def _around_page(orders: DataFrame, limit: int, offset: int) -> tuple[DataFrame, int]:
+    """The orders of the hours that a page lies in, and how many orders are newer than those.
+
+    Hours are counted first, so a deep page sorts a few hours and not all newer
+    orders. The hour table grows with the shop's age only.
+    """
+    hour = F.unix_micros(F.date_trunc("hour", "created_at"))
+    earlier_rows = Window.orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    hours = orders.groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "newer", F.coalesce(F.sum("n").over(earlier_rows), F.lit(0)))
+    found = hours.filter((F.col("newer") < offset + limit) & (F.col("newer") + F.col("n") > offset)).agg(
+        F.min("newer").alias("newer"), F.min("hour").alias("first"), F.max("hour").alias("last"),
+        F.count_if(F.col("hour").isNull()).alias("untimed")).first()
+    inside = F.lit(False)
+    if found["first"] is not None:
+        inside = ((F.col("created_at") >= F.timestamp_micros(F.lit(found["first"])))
+                  & (F.col("created_at") < F.timestamp_micros(F.lit(found["last"] + 3_600_000_000))))
+    if found["untimed"]:  # orders without a time come last
+        inside = inside | F.col("created_at").isNull()
+    return orders.filter(inside), found["newer"] or 0
+
+
+def page_orders(orders: DataFrame, order_items: DataFrame, limit: int = 50, offset: int = 0, keep=None) -> DataFrame:
     """Newest-first page of orders with compact items; ``rank`` counts from the
-    start of the full ordering."""
+    start of the full ordering. A page past the end is empty.
+
+    ``keep`` may materialize the page, so that it is looked for once."""
     if not 1 <= limit <= 200:
         raise ValueError("limit must be between 1 and 200")
     if offset < 0:
         raise ValueError("offset must be at least 0")
     order = [F.desc("created_at"), F.desc("order_number")]
-    page = orders.orderBy(*order).offset(offset).limit(limit) if offset else orders.orderBy(*order).limit(limit)
-    ranked = page.withColumn("rank", (F.row_number().over(Window.orderBy(*order)) + F.lit(offset)).cast("long"))
+    near, newer = _around_page(orders, limit, offset) if offset else (orders, 0)
+    page = near.orderBy(*order).offset(offset - newer).limit(limit)
+    ranked = (keep or (lambda df: df))(
+        page.withColumn("rank", (F.row_number().over(Window.orderBy(*order)) + F.lit(offset)).cast("long")))
     out = _attach(ranked, page_items(_lines_of(ranked, order_items, True)))
     return out.orderBy("rank").select("rank", "id", "order_number", "customer_name", "phone", "city", "status",
                                       "subtotal", "total", "created_at", "updated_at", "items")

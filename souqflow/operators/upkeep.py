@@ -67,8 +67,9 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
         for c in columns(name):
             if c.ref is not None and c.ref in tables:
                 keys = tables[c.ref].select(F.col("id").alias(c.name))
-                orphans = df.filter(F.col(c.name).isNotNull()).select(c.name).join(keys, c.name, "left_anti")
-                rule(name, "foreign_key", c.name, orphans.agg(F.count(F.lit(1)).alias("violations")))
+                used = df.filter(F.col(c.name).isNotNull()).groupBy(c.name).agg(F.count(F.lit(1)).alias("_n"))
+                orphans = used.join(keys, c.name, "left_anti")
+                rule(name, "foreign_key", c.name, orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("violations")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

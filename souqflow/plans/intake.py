@@ -1,12 +1,12 @@
 """Order intake jobs and the batch store that carries state between batches.
 
 A store folder holds, per batch, the new order lines, the batch's order
-counts per day, the whole customer snapshot, the request outcomes and the
+counts per day, the new and changed customers, the request outcomes and the
 new order headers, each under ``<table>/batch=<id>``. Headers are written
 last: a batch counts as done only once its headers folder has its success
 marker, so a batch that failed midway is simply run again, and a batch
 already done is skipped. Later batches read the day counts (for numbering),
-the ids of all stored orders (for replays) and the snapshot completed last
+the ids of all stored orders (for replays) and each customer's newest row
 (for customer totals).
 """
 
@@ -26,6 +26,10 @@ from ..sources.tables import Tables, distinct_requests
 from .traffic import with_client_ip
 
 
+# Completed batches between two written snapshots of all customers.
+SNAPSHOT_EVERY = 50
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -83,10 +87,26 @@ class IntakeStore:
         return self.base.order_items if s is None else self.base.order_items.unionByName(s)
 
     def customers(self) -> DataFrame:
-        done = self.done_batches()
+        """All customers as they stand after the completed batches."""
+        return self._customers_after(self.done_batches())
+
+    def _customers_after(self, done: list[str]) -> DataFrame:
         if not done:
             return self.base.customers
-        return self.spark.read.schema(struct_type("customers")).parquet(self.path("customers", done[-1]))
+        whole = len(done) % SNAPSHOT_EVERY == 0
+        snapshot = f"{self.root}/customer_snapshots/batches={len(done)}"
+        if not (whole and _exists(self.spark, f"{snapshot}/_SUCCESS")):
+            start = (len(done) - 1) // SNAPSHOT_EVERY * SNAPSHOT_EVERY
+            before = self._customers_after(done[:start])
+            changed = self.spark.read.schema(struct_type("customers").add("place", "long")).parquet(
+                *[self.path("customers", b) for b in done[start:]])
+            newest = changed.groupBy("phone").agg(F.max("place").alias("place"))
+            now = before.join(newest, "phone", "left_anti").unionByName(
+                changed.join(newest, ["phone", "place"]).drop("place"))
+            if not whole:
+                return now
+            now.write.mode("overwrite").parquet(snapshot)
+        return self.spark.read.schema(struct_type("customers")).parquet(snapshot)
 
     def day_counts(self, prefix: str) -> DataFrame:
         """Stored order numbers per ``prefix + yyyyMMdd`` key: the base table's
@@ -112,13 +132,14 @@ def run_batch(store: IntakeStore, requests: DataFrame | None, batch_id: str, pro
     """Process one batch of checkout requests into the store.
 
     Returns False when the batch was already done (nothing is written).
-    Lines, day counts, the customer snapshot and outcomes are written first,
+    Lines, day counts, changed customers and outcomes are written first,
     headers last.
     A request already ordered in an earlier batch keeps its first order.
     ``prepared`` may give the batch's requests already screened and priced,
     in place of ``requests``.
     """
-    if batch_id in store.done_batches():
+    done = store.done_batches()
+    if batch_id in done:
         return False
     if prepared is None:
         prepared = O.prepare_orders(requests, products, verdicts, policy, keep=materialize)
@@ -136,7 +157,7 @@ def run_batch(store: IntakeStore, requests: DataFrame | None, batch_id: str, pro
     batch.lines.write.mode("overwrite").parquet(store.path("lines", batch_id))
     O.existing_day_counts(batch.numbers, policy.order_prefix).write.mode("overwrite").parquet(
         store.path("day_counts", batch_id))
-    batch.customers.write.mode("overwrite").parquet(store.path("customers", batch_id))
+    batch.customers.withColumn("place", F.lit(len(done)).cast("long")).write.mode("overwrite").parquet(store.path("customers", batch_id))
     outcomes.write.mode("overwrite").parquet(store.path("outcomes", batch_id))
     batch.orders.write.mode("overwrite").parquet(store.path("orders", batch_id))
     return True
@@ -210,7 +231,7 @@ def number_orders(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT
 def merge_customers(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The customer snapshot after intake, written to a new location."""
     store = process_order_batch_into(spark, tables_dir, run_folder(spark, "order-intake"), policy)
-    return store.customers().select("id", "phone", "name", "total_orders", "first_order_date",
+    return materialize(store.customers()).select("id", "phone", "name", "total_orders", "first_order_date",
                                     "last_order_date", "created_at", "updated_at")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import reports
 from ..operators import retrieval as R
-from ..session import pin_session
+from ..session import materialize, pin_session
 from ..sources.tables import Tables
 from .reports import data_window
 
@@ -34,12 +34,12 @@ def search_orders(spark: SparkSession, tables_dir: str, from_date=None, to_date=
         lo, hi = data_window(t)
         from_date, to_date = from_date or lo, to_date or hi
     w = reports.orders_in_window(t.shop_orders, from_date, to_date)
-    return R.search_orders(w, t.order_items, t.products, status, search, limit)
+    return R.search_orders(w, t.order_items, t.products, status, search, limit, materialize)
 
 
 def page_orders(spark: SparkSession, tables_dir: str, limit: int = 50, offset: int = 0) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return R.page_orders(t.shop_orders, t.order_items, limit, offset)
+    return R.page_orders(t.shop_orders, t.order_items, limit, offset, materialize)
 
 
 def lookup_orders(spark: SparkSession, tables_dir: str, keys: DataFrame) -> DataFrame:

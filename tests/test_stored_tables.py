@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from souqflow.functions.ips import is_ip
 from souqflow.operators import orders as O
-from souqflow.operators import reports
+from souqflow.operators import reports, retrieval
 from souqflow.plans import exports, intake, traffic
 from souqflow.policy import Policy
 from souqflow.sources.schemas import struct_type
@@ -151,3 +151,34 @@ def test_spellings_of_a_city_count_as_one(spark):
     got = {r.city: (r.orders, r.revenue) for r in reports.city_sales(
         spark.createDataFrame(rows, "city string, total long")).collect()}
     assert got == {"riyadh": (3, 60), "jeddah": (1, 1), "khobar": (1, 2), "x": (1, 3), "": (1, 4)}
+
+
+def test_batches_write_only_their_own_customers(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(intake, "SNAPSHOT_EVERY", 2)
+    t = Tables(spark, sf0001)
+    store = intake.IntakeStore(spark, _folder(), t)
+    day = F.dayofyear("received_at")
+    first, last = t.order_requests.agg(F.min(day), F.max(day)).first()
+    for part in range(3):  # one after the other in time
+        rows = t.order_requests.filter(F.floor((day - first) * 3 / (last + 1 - first)) == part)
+        assert intake.run_batch(store, rows, str(part), t.products, None)
+        stored = store.stored_orders()
+        phones = spark.read.parquet(store.path("orders", str(part))).select("phone").distinct().count()
+        assert spark.read.parquet(store.path("customers", str(part))).count() == phones
+    whole = intake.IntakeStore(spark, _folder(), t)
+    intake.run_batch(whole, t.order_requests, "all", t.products, None)
+    totals = lambda s: {(r.phone, r.id, r.total_orders, r.last_order_date) for r in s.customers().collect()}
+    assert totals(store) == totals(whole) and stored.count() == whole.stored_orders().count()
+
+
+def test_deep_pages_go_on_where_earlier_ones_end(spark):
+    times = [NOON - dt.timedelta(minutes=7 * (i // 3)) for i in range(100)] + [None, None]
+    orders = spark.createDataFrame([(f"id{i}", f"n{i:03d}", at) for i, at in enumerate(times)],
+                                   "id string, order_number string, created_at timestamp")
+    for column in ("customer_name", "phone", "city", "status", "subtotal", "total", "updated_at"):
+        orders = orders.withColumn(column, F.lit("x"))
+    lines = spark.createDataFrame([], struct_type("order_items"))
+    pages = [retrieval.page_orders(orders, lines, 30, offset).collect() for offset in (0, 30, 60, 90, 120)]
+    got = [(r.rank, r.id) for page in pages for r in page]
+    want = sorted(range(102), key=lambda i: (times[i] is not None, times[i] or NOON, i), reverse=True)
+    assert got == [(place + 1, f"id{i}") for place, i in enumerate(want)]
