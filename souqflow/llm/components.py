@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from .common import staged
@@ -47,3 +51,34 @@ def _small_star(edges: DataFrame) -> DataFrame:
     others = edges.join(lowest, "node").where("low <> lowest").select(F.col("low").alias("node"),
                                                                       F.col("lowest").alias("low"))
     return lowest.toDF("node", "low").union(others).distinct()
+
+
+def thin_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of the links ``(a, b)`` of each batch, those that are enough to join the same ids."""
+    for batch in batches:
+        ids, at = np.unique(np.concatenate([batch["a"].to_numpy(), batch["b"].to_numpy()]), return_inverse=True)
+        a, b = spanning_links(iter([(at[:batch.num_rows], at[batch.num_rows:])]), len(ids))
+        yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
+
+
+def spanning_links(pairs: Iterator[tuple[np.ndarray, np.ndarray]], n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of the pairs among ``n`` items, those that join two groups not joined before."""
+    root = np.arange(n)
+
+    def find(x: int) -> int:
+        while root[x] != x:
+            root[x] = x = root[root[x]]
+        return x
+
+    a_out, b_out = [], []
+    for a, b in pairs:
+        while (step := root[root]).tobytes() != root.tobytes():
+            root[:] = step
+        apart = root[a] != root[b]
+        for x, y in zip(a[apart].tolist(), b[apart].tolist()):
+            p, q = find(x), find(y)
+            if p != q:
+                root[max(p, q)] = min(p, q)
+                a_out.append(x)
+                b_out.append(y)
+    return np.array(a_out, np.int64), np.array(b_out, np.int64)

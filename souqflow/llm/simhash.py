@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from .common import in_cells, staged, text_bytes, whole_cells
-from .components import connected_components
+from .components import connected_components, spanning_links
 
 SEED = 42
 BITS = 64
@@ -158,26 +158,3 @@ def _split(codes: np.ndarray, first: np.ndarray, depth: int) -> np.ndarray:
     """Where the codes with a 1 at this depth begin, for the nodes that begin at ``first``."""
     below = np.uint64(BITS - depth)
     return np.searchsorted(codes, (codes[first] >> below << below) | np.uint64(1 << (BITS - depth - 1)))
-
-
-def spanning_links(pairs: Iterator[tuple[np.ndarray, np.ndarray]], n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Of the pairs among ``n`` items, those that join two groups not joined before."""
-    root = np.arange(n)
-
-    def find(x: int) -> int:
-        while root[x] != x:
-            root[x] = x = root[root[x]]
-        return x
-
-    a_out, b_out = [], []
-    for a, b in pairs:
-        while (step := root[root]).tobytes() != root.tobytes():
-            root[:] = step
-        apart = root[a] != root[b]
-        for x, y in zip(a[apart].tolist(), b[apart].tolist()):
-            p, q = find(x), find(y)
-            if p != q:
-                root[max(p, q)] = min(p, q)
-                a_out.append(x)
-                b_out.append(y)
-    return np.array(a_out, np.int64), np.array(b_out, np.int64)

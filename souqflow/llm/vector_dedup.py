@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from .common import in_cells, staged
-from .components import connected_components
+from .components import connected_components, thin_links
 
 BLOCKS = 4
 COMPARED_AT_ONCE = 2048
@@ -55,8 +55,9 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.93, code_size: int =
         lambda batches: _compare(batches, min_cosine), "a long, b long, n_a long, n_b long").distinct(), "near-pairs")
     counts = pairs.select("a", F.col("n_b").alias("n")).union(pairs.select("b", "n_a")).groupBy("a").agg(
         F.sum("n").alias("others"))
+    groups = connected_components(pairs.select("a", "b").mapInArrow(thin_links, "a long, b long"))
     per_class = (classes.join(counts, F.col("first_id") == F.col("a"), "left")
-                 .join(connected_components(pairs.select("a", "b")), F.col("first_id") == F.col("node"), "left")
+                 .join(groups, F.col("first_id") == F.col("node"), "left")
                  .select("label", "embedding", (F.col("n") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
                          F.coalesce("component", "first_id").alias("component")))
     # Unusable vectors match no class: null labels and non-finite vectors are not among them.

@@ -12,7 +12,7 @@ import pytest
 import xxhash
 
 from souqflow.llm import line_dedup, simhash, suffix_dedup, vector_dedup
-from souqflow.llm.components import connected_components
+from souqflow.llm.components import connected_components, thin_links
 
 WORDS = "the of and zürich naïve river stone 日本 light over a to under bright x1 lorem".split()
 
@@ -104,6 +104,15 @@ def test_components_of_chains_and_cycles(spark):
     assert got == {**dict.fromkeys(range(51), 0), 100: 100, 101: 100, 102: 100}
 
 
+def test_thinned_links_join_the_same_ids(spark):
+    links = [(i, j) for i in range(40) for j in range(i + 1, 40)] + [(i, i + 1) for i in range(50, 60)]
+    frame = spark.createDataFrame(links, "a long, b long")
+    thin = frame.mapInArrow(thin_links, "a long, b long")
+    assert thin.count() < len(links) // 2
+    assert sorted(connected_components(thin).collect()) == sorted(connected_components(frame).collect())
+    assert frame.limit(0).mapInArrow(thin_links, "a long, b long").count() == 0
+
+
 def test_vectors(spark):
     r = np.random.default_rng(4)
     x = r.standard_normal((60, 16))
