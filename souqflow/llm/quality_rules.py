@@ -18,9 +18,10 @@ NOT_SYMBOLS = "[^#*$%&|<>]+"
 WINDOW = 5
 # A document fails a rule beyond the median plus SPREADS times the distance from the median to the
 # third quartile (for low values: to the first). Where most documents agree, a spread counts as
-# at least the value given here, so that a single odd character never fails a text.
+# at least the value given here, for word length as a share of the median. These are small
+# enough for each rule to reject texts that the minimum rules let through.
 SPREADS = 8.0
-LEAST_SPREAD = {"word_length": 0.6, "symbol_ratio": 0.01, "dup_line_ratio": 0.05, "repeat_ratio": 0.025}
+LEAST_SPREAD = {"word_length": 0.06, "symbol_ratio": 0.005, "dup_line_ratio": 0.025, "repeat_ratio": 0.0125}
 # Bucket 0 holds values up to SMALLEST; the others differ by 1/BUCKETS of the natural logarithm.
 BUCKETS = 32
 SMALLEST = 1e-4
@@ -90,10 +91,14 @@ def apply_quality_rules(docs: DataFrame, least_documents: int = 200) -> DataFram
 
 
 def _ratios() -> dict[str, Column]:
+    """What the learned limits apply to. One symbol, one repeated line and one repeated window
+    are not counted, as they would weigh too much in a short text."""
+    def beyond(count: str, free: int) -> Column:
+        return F.greatest(F.col(count) - free, F.lit(0))
     return {"word_length": F.try_divide("word_chars", "n_words"),
-            "symbol_ratio": F.try_divide("n_symbols", "word_chars"),
-            "dup_line_ratio": F.try_divide("n_dup_lines", "n_lines"),
-            "repeat_ratio": F.try_divide("n_repeat_words", "n_words")}
+            "symbol_ratio": F.try_divide(beyond("n_symbols", 1), "word_chars"),
+            "dup_line_ratio": F.try_divide(beyond("n_dup_lines", 1), "n_lines"),
+            "repeat_ratio": F.try_divide(beyond("n_repeat_words", 2 * WINDOW), "n_words")}
 
 
 def quantile_sketch(measured: DataFrame) -> DataFrame:
@@ -112,6 +117,7 @@ def rule_limits(sketch: DataFrame, least_documents: int) -> DataFrame:
                                & (F.col("o.rule") == F.col("g.rule")))
     chosen = F.when(F.col("o.n") >= least_documents, F.col("o.quartiles")).otherwise(F.col("g.quartiles"))
     spread = F.create_map(*[F.lit(x) for item in LEAST_SPREAD.items() for x in item])[F.col("rule")]
+    spread = spread * F.when(F.col("rule") == "word_length", F.col("q.mid")).otherwise(1.0)
     limits = both.select("o.lang", "o.source", "o.rule", chosen.alias("q")).select(
         "lang", "source", "rule",
         (F.col("q.mid") - SPREADS * F.greatest(F.col("q.mid") - F.col("q.first"), spread)).alias("low"),

@@ -106,6 +106,24 @@ def test_quality_rules(make_docs):
     assert tuple(out[303])[1:6] == (0, 0, 0, 0, 0)
 
 
+def test_each_learned_limit_rejects_alone(make_docs):
+    r = random.Random(6)
+    words = [a + b for a in "bcdfglmnprst" for b in ("an", "ore", "ist", "under", "ation")]
+    text = lambda n: " ".join(r.choices(words, k=n))
+    phrase, line = text(9), text(4)
+    clean = [text(r.randint(60, 200)) for _ in range(300)]
+    clean += [f"{phrase} {text(80)} {phrase}", f"{line}\n{text(60)}\n{line}", text(12) + " &"]
+    junk = {"short words": " ".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=60)),
+            "long words": " ".join(a + b for a, b in zip(r.choices(words, k=60), r.choices(words, k=60))),
+            "symbols": text(42) + " " + text(18).replace(" ", "# "),
+            "repeated lines": "\n".join(f"{line}\n{text(20)}" for _ in range(4)),
+            "repeated words": " ".join([phrase, text(90), phrase, text(90), phrase, text(5), phrase])}
+    out = {x.doc_id: x for x in quality_rules.apply_quality_rules(make_docs(clean + list(junk.values()))).collect()}
+    assert [i for i in range(len(clean)) if not out[i].kept] == []
+    for i, kind in enumerate(junk, len(clean)):
+        assert (out[i].base_failed, out[i].kept) == (False, False), kind
+
+
 def test_url_lists_hold_at_fetch_time(spark):
     day = lambda n: dt.datetime(2025, 1, n)
     entries = spark.createDataFrame([("Bad.example", "block", day(5)), ("bad.example", "remove", day(9)),
