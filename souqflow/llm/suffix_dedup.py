@@ -7,6 +7,7 @@ reach. Where these surroundings are equal, every window through the anchor repea
 Where they differ, the windows are suffixes to be sorted: polynomial prefix hashes
 and a binary search give the common extension of two suffixes, a mergesort orders
 them, and neighbours that share ``length`` bytes, checked byte by byte, are repeats.
+Where too many suffixes would have to be sorted together, Spark groups their windows.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from .common import staged, text_bytes, with_text
 
@@ -25,13 +26,14 @@ GRAM = 16
 COVERED, COMPARE = 0, 1
 BYTES_AT_ONCE = 1 << 18
 ROWS_AT_ONCE = 1 << 14
+LONGEST_KEY = 1 << 16
 # Odd 64-bit constants that mix hash values.
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 CUT_TEXT = T.StructType([T.StructField("text", T.BinaryType()), T.StructField("n_removed", T.LongType()),
                          T.StructField("n_spans", T.LongType())])
 
 
-def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
+def repeated_passages(docs: DataFrame, length: int = 50, longest_key: int = LONGEST_KEY) -> DataFrame:
     """One row ``(doc_id, spans)`` per document that repeats earlier text.
 
     ``spans`` lists the byte ranges (``begin``, ``end``; they may overlap) covered by
@@ -41,6 +43,8 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     Null texts count as empty; texts shorter than ``length`` have no such string.
     Rows without a ``doc_id`` are not compared. Rows that repeat a ``doc_id`` must
     repeat its text, and count as one document. An empty table gives no rows.
+
+    A task sorts the suffixes around one string in memory up to ``longest_key`` rows.
     """
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = text_bytes(docs).where(F.col("doc_id").isNotNull() & (F.length("text") >= length))
@@ -54,16 +58,32 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     windows = texts.join(to_compare, "doc_id").mapInArrow(
         lambda batches: _cut_windows(batches, length),
         "key long, doc_id long, begin int, first int, last int, bytes binary")
-    repeats = staged(windows.repartition(n, "key").sortWithinPartitions("key").mapInArrow(
-        lambda batches: _repeated_suffixes(batches, length), "doc_id long, begin int, end int"), "repeated-suffixes")
+    sorted_ = staged(windows.repartition(n, "key").sortWithinPartitions("key").mapInArrow(
+        lambda batches: _repeated_suffixes(batches, length, longest_key),
+        "doc_id long, begin int, end int, first int, last int, bytes binary"), "repeated-suffixes")
+    repeats = sorted_.where(F.col("bytes").isNull()).select("doc_id", "begin", "end").union(
+        _repeated_windows(sorted_.where(F.col("bytes").isNotNull()), length))
     around = judged.where(F.col("kind") == COVERED).select(
         "doc_id", F.greatest(F.lit(0), F.col("at") - (length - GRAM)).alias("begin"), (F.col("last") + length).alias("end"))
     return around.union(repeats).groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
 
 
-def passage_report(docs: DataFrame, length: int = 50) -> DataFrame:
+def _repeated_windows(rows: DataFrame, length: int) -> DataFrame:
+    """Spans of the windows that an earlier document holds, for rows of keys too long to sort in memory.
+
+    Windows are grouped by their bytes; Spark spills a group that outgrows memory.
+    """
+    windows = rows.select("doc_id", "begin", "bytes", F.explode(F.sequence("first", "last")).alias("start")).select(
+        "doc_id", (F.col("begin") + F.col("start")).alias("begin"),
+        F.col("bytes").substr(F.col("start") + 1, F.lit(length)).alias("window"))
+    earliest = F.min("doc_id").over(Window.partitionBy("window"))
+    return windows.withColumn("earliest", earliest).where("doc_id > earliest").select(
+        "doc_id", "begin", (F.col("begin") + length).alias("end"))
+
+
+def passage_report(docs: DataFrame, length: int = 50, longest_key: int = LONGEST_KEY) -> DataFrame:
     """Per document its bytes, what repeats earlier documents, and the SHA-256 of the bytes left."""
-    cut = _cut(docs.select("doc_id", "text"), repeated_passages(docs, length))
+    cut = _cut(docs.select("doc_id", "text"), repeated_passages(docs, length, longest_key))
     return cut.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                       "cut__.n_removed", "cut__.n_spans", F.sha2("cut__.text", 256).alias("kept_sha256"))
 
@@ -261,9 +281,13 @@ def _row_hash(rows: np.ndarray, seed: int) -> np.ndarray:
     return out
 
 
-def _repeated_suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Sort the suffixes of each key, in blocks of whole keys, and return what repeats."""
+def _repeated_suffixes(batches: Iterator[pa.RecordBatch], length: int, longest_key: int) -> Iterator[pa.RecordBatch]:
+    """Sort the suffixes of each key, in blocks of whole keys, and return what repeats.
+
+    Rows of a key with more than ``longest_key`` rows are passed on with their bytes.
+    """
     held: list[pa.RecordBatch] = []
+    long_key = None  # the last key found too long; more of its rows may follow
     for batch in chain(batches, [None]):
         if batch is not None:
             held.append(batch)
@@ -273,12 +297,25 @@ def _repeated_suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterat
         if table is None or not table.num_rows:
             return
         keys = table["key"].to_numpy()
-        end = len(keys) if batch is None else int(np.searchsorted(keys, keys[-1]))
+        begins = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        sizes = np.diff(np.r_[begins, len(keys)])
+        too_long = np.repeat((sizes > longest_key) | (keys[begins] == long_key), sizes)
+        whole = batch is None or too_long[-1]
+        if too_long.any():
+            long_key = keys[too_long][-1]
+            yield from _passed_on(table.filter(pa.array(too_long)))
+            table, keys = table.filter(pa.array(~too_long)).combine_chunks(), keys[~too_long]
+        end = len(keys) if whole else int(np.searchsorted(keys, keys[-1]))
         for start, stop in _blocks(keys[:end]):
             yield _repeats_in(table.slice(start, stop - start), length)
         held = table.slice(end).to_batches()
 
 
+def _passed_on(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    ends = pa.nulls(table.num_rows, pa.int32())
+    return iter(table.select(["doc_id", "begin", "first", "last", "bytes"]).add_column(2, "end", ends).to_batches())
+
+
 def _blocks(keys: np.ndarray) -> Iterator[tuple[int, int]]:
     start = 0
     while start < len(keys):
@@ -299,7 +336,9 @@ def _repeats_in(table: pa.Table, length: int) -> pa.RecordBatch:
     found = low <= high
     return pa.RecordBatch.from_arrays(
         [pa.array(doc[found]), pa.array((begin + low)[found].astype(np.int32)),
-         pa.array((begin + high + length)[found].astype(np.int32))], ["doc_id", "begin", "end"])
+         pa.array((begin + high + length)[found].astype(np.int32)),
+         *(pa.nulls(int(found.sum()), kind) for kind in (pa.int32(), pa.int32(), pa.binary()))],
+        ["doc_id", "begin", "end", "first", "last", "bytes"])
 
 
 def first_repeats(key, doc, first, last, text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:

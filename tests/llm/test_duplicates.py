@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -27,10 +28,10 @@ def texts(seed: int, n: int = 60) -> list:
     return made + [None, "", " \t ", "ab " * 3000, "ab " * 700, "a" * 300, "a" * 49, "a" * 50, made[0], made[0]]
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_passages(make_docs, seed):
+@pytest.mark.parametrize("seed, longest_key", [(1, 1 << 16), (2, 1 << 16), (1, 2), (2, 5)])
+def test_passages(make_docs, seed, longest_key):
     made = texts(seed)
-    got = {r.doc_id: r for r in suffix_dedup.passage_report(make_docs(made)).collect()}
+    got = {r.doc_id: r for r in suffix_dedup.passage_report(make_docs(made), longest_key=longest_key).collect()}
     assert len(got) == len(made)
     seen = set()
     for i, text in enumerate(made):
@@ -46,6 +47,22 @@ def test_passages(make_docs, seed):
         assert tuple(got[i]) == (i, len(b), gone.sum(), spans, hashlib.sha256(kept).hexdigest()), i
 
 
+def test_rows_of_a_long_key_are_not_held():
+    taken = []
+
+    def batches():
+        for i in range(100):
+            taken.append(i)
+            ids = np.arange(1000) + 1000 * i
+            yield pa.RecordBatch.from_pydict({
+                "key": np.full(1000, 7), "doc_id": ids, **{c: np.zeros(1000, np.int32) for c in ("begin", "first", "last")},
+                "bytes": pa.array([b"%067d" % x for x in ids])})
+    out = suffix_dedup._repeated_suffixes(batches(), 50, 5000)
+    rows = next(out).num_rows
+    assert len(taken) < 20
+    assert rows + sum(b.num_rows for b in out) == 100_000
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_lines(make_docs, seed):
     made = texts(seed)
