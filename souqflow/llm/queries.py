@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from . import (language_id, line_dedup, packing, quality_model, quality_rules, simhash, suffix_dedup, unigram,
+from . import (collocations, language_id, line_dedup, packing, quality_model, quality_rules, simhash, suffix_dedup, unigram,
                vector_dedup)
 
 
@@ -74,3 +74,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = _documents(spark, folder)
     model = quality_model.fit_quality_model(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return quality_model.score_quality(docs, model)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.mine_collocations(_documents(spark, folder))
