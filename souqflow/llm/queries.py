@@ -9,8 +9,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from . import (collocations, language_id, line_dedup, packing, quality_model, quality_rules, simhash, suffix_dedup, unigram,
-               vector_dedup)
+from . import (collocations, language_id, line_dedup, packing, page_text, quality_model, quality_rules, simhash,
+               suffix_dedup, unigram, vector_dedup)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,3 +79,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The phrases of each language whose words belong together most."""
     return collocations.mine_collocations(_documents(spark, folder))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page without anything around it."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    return page_text.extract_main_text(pages, page_text.fit_page_model()).withColumn(
+        "n_chars", F.char_length("text").cast("long"))
