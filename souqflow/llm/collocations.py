@@ -1,16 +1,17 @@
 """Phrases whose words stand together more often than chance, per language.
 
-A phrase can only be frequent if all its parts are. Each length is therefore sifted by the
-length before it: tasks count hashed phrases whose parts passed, and what falls short of the
-threshold is gone. The few phrases left stand in double-array tries, which are broadcast one
-bounded shard at a time; tasks walk all word positions through them together and count.
+Texts are turned into word numbers once, in blocks that list their own words. A phrase can only be
+frequent if all its parts are. Each length is therefore sifted by the length before it: tasks count
+hashed phrases whose parts passed, and what falls short of the threshold is gone. The few phrases
+left stand in double-array tries, which are broadcast one bounded shard at a time; tasks walk all
+word positions through them together and count.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +23,9 @@ from .common import staged
 BREAK = b"."  # stands between pieces; no word holds a full stop
 SEPARATORS = bytes.maketrans(b",;:!?\n\x0b\x0c\r\t", b"......... ")
 SIEVE_BITS = 27  # a sieve is a bitmap of this many bits, 16 MB, whatever the corpus
-WORDS_AT_ONCE = 4_000_000
-CODES_HELD = 1_000_000
+WORDS_PER_BLOCK = 2_000_000
 PHRASES_PER_TRIE = 1 << 20
+PARTS_OF_LANGUAGE = 64
 
 
 def mine_collocations(docs: DataFrame, min_count: int = 10, top: int = 2000, covered_percent: int = 50) -> DataFrame:
@@ -42,27 +43,28 @@ def mine_collocations(docs: DataFrame, min_count: int = 10, top: int = 2000, cov
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
                         F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"))
-    counted = staged(texts.mapInArrow(_count_words, "lang string, word string, n long")
-                     .groupBy("lang", "word").agg(F.sum("n").alias("n")), "words")
-    words = counted.where((F.col("n") >= min_count) & F.col("word").isNotNull()).select(
-        "lang", "word", "n", _code("lang", "word").alias("code"))
-    phrases = staged(count_phrases(texts, safe_candidates(texts, words, min_count)).where(F.col("a") >= min_count),
-                     "phrases")
-    return _ranked(phrases, words, counted.where("word is null").select("lang", F.col("n").alias("total")), top,
-                   covered_percent)
+    blocks = staged(texts.mapInArrow(_number_words, "lang string, words array<string>, counts array<long>, text binary"),
+                    "blocks")
+    words = staged(blocks.select("lang", F.inline(F.arrays_zip("words", "counts"))).groupBy("lang", F.col("words").alias("word"))
+                   .agg(F.sum("counts").alias("n")).where(F.col("n") >= min_count).withColumn("code", _code("lang", "word")),
+                   "words")
+    totals = blocks.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)).alias("total"))
+    phrases = staged(count_phrases(blocks, safe_candidates(blocks, words, min_count)).where(F.col("a") >= min_count), "phrases")
+    return _ranked(phrases, words, totals, top, covered_percent)
 
 
-def safe_candidates(texts: DataFrame, words: DataFrame, min_count: int) -> DataFrame:
+def safe_candidates(blocks: DataFrame, words: DataFrame, min_count: int) -> DataFrame:
     """All phrases of two and three words that may occur ``min_count`` times: ``lang, first, second, third``.
 
     Phrases are counted by 32-bit codes of their words, so a count can be too high but never too low.
     """
-    frequent = _sieve(words.select(F.shiftrightunsigned("code", 32 - SIEVE_BITS).alias("slot")), texts)
-    pairs = staged(texts.mapInArrow(lambda b: _sift(b, frequent.value, None), "pair long, third int, n long")
+    texts = blocks.select("lang", "words", "text")
+    frequent = _sieve(words.select(F.shiftrightunsigned("code", 32 - SIEVE_BITS).alias("slot")))
+    pairs = staged(texts.mapInArrow(lambda b: _sift_pairs(b, frequent.value), "pair long, n int")
                    .groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count), "pairs")
     folded = F.shiftrightunsigned("pair", 64 - SIEVE_BITS).bitwiseXOR(F.col("pair").bitwiseAND((1 << SIEVE_BITS) - 1))
-    frequent_pairs = _sieve(pairs.select(folded.alias("slot")), texts)
-    triples = (texts.mapInArrow(lambda b: _sift(b, frequent.value, frequent_pairs.value), "pair long, third int, n long")
+    frequent_pairs = _sieve(pairs.select(folded.alias("slot")))
+    triples = (texts.mapInArrow(lambda b: _sift_triples(b, frequent.value, frequent_pairs.value), "pair long, third int, n int")
                .groupBy("pair", "third").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
     found = pairs.select("pair", F.lit(None).cast("long").alias("c")).union(
         triples.select("pair", F.col("third").cast("long").bitwiseAND(0xFFFFFFFF)))
@@ -74,19 +76,19 @@ def safe_candidates(texts: DataFrame, words: DataFrame, min_count: int) -> DataF
             .where("c is null or third is not null").select("lang", "first", "second", "third"))
 
 
-def count_phrases(texts: DataFrame, candidates: DataFrame, per_trie: int = PHRASES_PER_TRIE) -> DataFrame:
+def count_phrases(blocks: DataFrame, candidates: DataFrame, per_trie: int = PHRASES_PER_TRIE) -> DataFrame:
     """Exact occurrences ``a`` of each candidate phrase.
 
     The tries of at most about ``per_trie`` phrases are built and broadcast one after the other, so
-    memory stays bounded; the texts are read once for each.
+    memory stays bounded; the blocks are read once for each.
     """
     listed = staged(candidates.withColumn("id", F.monotonically_increasing_id()), "candidates")
     shards = -(-listed.count() // per_trie)
     out = None
     for shard in range(shards):
         rows = listed.where(F.pmod(F.xxhash64("id"), F.lit(shards)) == shard).toArrow()
-        trie = texts.sparkSession.sparkContext.broadcast(build_trie(rows))
-        counts = staged(texts.mapInArrow(lambda b: _count_in_trie(b, trie.value), "id long, a long")
+        trie = blocks.sparkSession.sparkContext.broadcast(build_trie(rows))
+        counts = staged(blocks.select("lang", "words", "text").mapInArrow(lambda b: _count_in_trie(b, trie.value), "id long, a long")
                         .groupBy("id").agg(F.sum("a").alias("a")), "counts")
         trie.destroy()
         out = counts if out is None else out.union(counts)
@@ -115,8 +117,11 @@ def _ranked(phrases: DataFrame, words: DataFrame, totals: DataFrame, top: int, c
                F.struct(_score("a", f"l{k}", f"r{k}"), F.lit(k).alias("k"), F.col(f"l{k}").alias("l"),
                         F.col(f"r{k}").alias("r")) for k in (1, 2)]).alias("cuts")))
     scored = kept.union(cut).withColumn("cut", F.array_min("cuts")).select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
-    return scored.withColumn("rank", place).where(F.col("rank") <= top).join(F.broadcast(totals), "lang").select(
+    best = F.desc("score"), F.desc("a"), "phrase"
+    part = F.pmod(F.xxhash64("phrase"), F.lit(PARTS_OF_LANGUAGE))  # so that no task ranks a whole language
+    first = scored.withColumn("rank", F.row_number().over(Window.partitionBy("lang", part).orderBy(*best))).where(F.col("rank") <= top)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(*best))
+    return first.withColumn("rank", place).where(F.col("rank") <= top).join(F.broadcast(totals), "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", F.col("total").alias("n"), "score")
 
 
@@ -126,15 +131,11 @@ def _score(a: str, l: str, r: str):
 
 
 def _code(lang: str, word: str):
-    """The code of a word; ``_word_code`` gives the same."""
+    """The code of a word; ``_word_codes`` gives the same."""
     return F.xxhash64(F.concat(F.col(lang), F.lit("\t"), F.col(word))).bitwiseAND(0xFFFFFFFF)
 
 
-def _word_code(lang: bytes, word: bytes) -> int:
-    return xxhash.xxh64_intdigest(lang + b"\t" + word, 42) & 0xFFFFFFFF
-
-
-def _sieve(slots: DataFrame, texts: DataFrame):
+def _sieve(slots: DataFrame):
     """Broadcast a bitmap of the ``slots`` that are taken."""
     number = F.col("slot") + 1  # Spark counts buckets and their bits from 1
     parts = slots.groupBy(F.bitmap_bucket_number(number).alias("at")).agg(
@@ -142,98 +143,84 @@ def _sieve(slots: DataFrame, texts: DataFrame):
     bitmap = np.zeros((1 << SIEVE_BITS) // 8, np.uint8)
     for at, bits in parts:
         bitmap[len(bits) * (at - 1):len(bits) * at] = np.frombuffer(bits, np.uint8)
-    return texts.sparkSession.sparkContext.broadcast(bitmap)
+    return slots.sparkSession.sparkContext.broadcast(bitmap)
 
 
 def _taken(bitmap: np.ndarray, slot: np.ndarray) -> np.ndarray:
     return (bitmap[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
 
 
-def _tokens(batch: pa.RecordBatch) -> Iterator[tuple[bytes, list[bytes]]]:
-    """Language and words of each text, with a break after every piece."""
-    for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-        yield lang.encode(), (text.lower().translate(SEPARATORS) + BREAK).replace(BREAK, b" . ").split()
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences of each word, and of all words under the null word."""
-    counts: dict[bytes, Counter] = {}
-
-    def drained() -> Iterator[pa.RecordBatch]:
-        for lang, found in counts.items():
-            del found[BREAK]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang.decode()] * (len(found) + 1)), pa.array([*(w.decode() for w in found), None], pa.string()),
-                 pa.array([*found.values(), found.total()], pa.int64())], ["lang", "word", "n"])
-        counts.clear()
-
-    for batch in batches:
-        for lang, words in _tokens(batch):
-            counts.setdefault(lang, Counter()).update(words)
-        if sum(map(len, counts.values())) > CODES_HELD:
-            yield from drained()
-    yield from drained()
+class _Numbers(dict):
+    """Numbers of a block's words, in the order in which they come; the break is 0."""
 
+    def __missing__(self, word: bytes) -> int:
+        self[word] = len(self)
+        return len(self) - 1
 
-class _Codes(dict):
-    """Codes of one language's words, worked out once each; -1 for rare words and breaks."""
-
-    def __init__(self, lang: bytes, frequent: np.ndarray):
-        super().__init__()
-        self.lang, self.frequent = lang, frequent
 
-    def __missing__(self, word: bytes) -> int:
-        code = _word_code(self.lang, word)
-        if word == BREAK or not _taken(self.frequent, np.array([code >> 32 - SIEVE_BITS]))[0]:
-            code = -1
-        self[word] = code
-        return code
+def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of texts of one language: their words, how often each occurs, and the texts as word numbers."""
+    held: dict[str, tuple[_Numbers, list[np.ndarray]]] = {}
+    sizes: dict[str, int] = {}
 
+    def block(lang: str) -> pa.RecordBatch:
+        numbers, texts = held.pop(lang)
+        text = np.concatenate(texts)
+        counts = np.bincount(text, minlength=len(numbers))
+        counts[0] = 0
+        return pa.RecordBatch.from_arrays(
+            [pa.array([lang]), pa.array([[w.decode() for w in numbers]]), pa.array([counts]), pa.array([text.tobytes()])],
+            ["lang", "words", "counts", "text"])
 
-def _blocks(batches: Iterator[pa.RecordBatch], number: Callable[[bytes], Callable[[bytes], int]]) -> Iterator[np.ndarray]:
-    """Numbers of all words in text order, many texts at once."""
-    held, size = [], 0
     for batch in batches:
-        for lang, words in _tokens(batch):
-            held.append(np.fromiter(map(number(lang), words), np.int64, len(words)))
-            size += len(words)
-            if size > WORDS_AT_ONCE:
-                yield np.concatenate(held)
-                held, size = [], 0
-    if held:
-        yield np.concatenate(held)
-
-
-def _sift(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, frequent_pairs: np.ndarray | None
-          ) -> Iterator[pa.RecordBatch]:
-    """Count pairs of frequent words or, given the frequent pairs, three words that hold two of them."""
-    known: dict[bytes, _Codes] = {}
-
-    def number(lang: bytes) -> Callable[[bytes], int]:
-        codes = known.setdefault(lang, _Codes(lang, frequent))
-        if len(codes) > CODES_HELD:
-            codes.clear()
-        return codes.__getitem__
-
-    for codes in _blocks(batches, number):
+        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
+            numbers, texts = held.setdefault(lang, (_Numbers({BREAK: 0}), []))
+            words = (text.lower().translate(SEPARATORS) + BREAK).replace(BREAK, b" . ").split()
+            texts.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
+            sizes[lang] = sizes.get(lang, 0) + len(words)
+            if sizes[lang] > WORDS_PER_BLOCK:
+                sizes[lang] = 0
+                yield block(lang)
+    for lang in list(held):
+        yield block(lang)
+
+
+def _word_codes(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[np.ndarray]:
+    """Texts as word codes, with -1 for rare words and breaks."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            lang = batch["lang"][row].as_py().encode() + b"\t"
+            codes = np.fromiter((xxhash.xxh64_intdigest(lang + w.encode(), 42) & 0xFFFFFFFF for w in batch["words"][row].as_py()),
+                                np.int64)
+            codes[~_taken(frequent, codes >> 32 - SIEVE_BITS)] = -1
+            codes[0] = -1
+            yield codes[np.frombuffer(batch["text"][row].as_buffer(), np.int32)]
+
+
+def _sift_pairs(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Count pairs of frequent words."""
+    for codes in _word_codes(batches, frequent):
+        pair, n = np.unique((codes[:-1] << 32 | codes[1:])[(codes[:-1] >= 0) & (codes[1:] >= 0)], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n, pa.int32())], ["pair", "n"])
+
+
+def _sift_triples(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, frequent_pairs: np.ndarray
+                  ) -> Iterator[pa.RecordBatch]:
+    """Count three words in a row that hold two frequent pairs."""
+    low = (1 << SIEVE_BITS) - 1
+    for codes in _word_codes(batches, frequent):
         pair = codes[:-1] << 32 | codes[1:]
         safe = (codes[:-1] >= 0) & (codes[1:] >= 0)
-        third = np.zeros(0, np.int32)
-        if frequent_pairs is None:
-            pair, n = np.unique(pair[safe], return_counts=True)
-            third = np.zeros(len(pair), np.int32)
-        else:
-            at = np.flatnonzero(safe)
-            low = (1 << SIEVE_BITS) - 1
-            safe[at] = _taken(frequent_pairs, (pair[at] >> 64 - SIEVE_BITS & low) ^ (pair[at] & low))
-            at = np.flatnonzero(safe[:-1] & safe[1:])
-            pair, third = pair[at], codes[at + 2].astype(np.int32)
-            order = np.lexsort((third, pair))
-            pair, third = pair[order], third[order]
-            first = np.flatnonzero(np.r_[True, (pair[1:] != pair[:-1]) | (third[1:] != third[:-1])][:len(pair)])
-            n = np.diff(np.r_[first, len(pair)])
-            pair, third = pair[first], third[first]
-        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(third), pa.array(n, pa.int64())], ["pair", "third", "n"])
+        at = np.flatnonzero(safe)
+        safe[at] = _taken(frequent_pairs, (pair[at] >> 64 - SIEVE_BITS & low) ^ (pair[at] & low))
+        at = np.flatnonzero(safe[:-1] & safe[1:])
+        pair, third = pair[at], codes[at + 2].astype(np.int32)
+        order = np.lexsort((third, pair))
+        pair, third = pair[order], third[order]
+        first = np.flatnonzero(np.r_[True, (pair[1:] != pair[:-1]) | (third[1:] != third[:-1])][:len(pair)])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(pair[first]), pa.array(third[first]), pa.array(np.diff(np.r_[first, len(pair)]), pa.int32())],
+            ["pair", "third", "n"])
 
 
 @dataclass
@@ -244,7 +231,7 @@ class PhraseTrie:
     place of its phrase in ``ids``, or -1.
     """
 
-    numbers: dict[bytes, dict[bytes, int]]
+    numbers: dict[str, dict[str, int]]
     base: np.ndarray
     check: np.ndarray
     target: np.ndarray
@@ -254,15 +241,15 @@ class PhraseTrie:
 
 def build_trie(phrases: pa.Table) -> PhraseTrie:
     """Trie of the rows ``lang, first, second, third, id``."""
-    numbers: dict[bytes, dict[bytes, int]] = {}
+    numbers: dict[str, dict[str, int]] = {}
     words, size = [], 0
-    langs = [lang.encode() for lang in phrases["lang"].to_pylist()]
+    langs = phrases["lang"].to_pylist()
     for column in ("first", "second", "third"):
         placed = np.full(len(langs), -1)
         for i, (lang, word) in enumerate(zip(langs, phrases[column].to_pylist())):
             if word is not None:
                 own = numbers.setdefault(lang, {})
-                placed[i] = own.setdefault(word.encode(), size)
+                placed[i] = own.setdefault(word, size)
                 size += placed[i] == size
         words.append(placed)
     first, second, third = words
@@ -313,20 +300,19 @@ def _double_array(parent: np.ndarray, code: np.ndarray, first_child: int, nodes:
 def _count_in_trie(batches: Iterator[pa.RecordBatch], trie: PhraseTrie) -> Iterator[pa.RecordBatch]:
     """Occurrences of the trie's phrases: every word position takes its next step at the same time."""
     counts = np.zeros(len(trie.ids), np.int64)
-
-    def number(lang: bytes) -> Callable[[bytes], int]:
-        own = trie.numbers.get(lang, {})
-        return lambda word: own.get(word, -1)
-
-    for words in _blocks(batches, number):
-        at = np.flatnonzero(words >= 0)
-        node = words[at]
-        while len(at):
-            at = at + 1  # a text ends with a break, so no position runs past the end
-            slot = np.minimum(trie.base[node] + words[at], len(trie.check) - 1)
-            goes_on = trie.check[slot] == node
-            at, node = at[goes_on], trie.target[slot[goes_on]]
-            accepted = trie.accepts[node]
-            counts += np.bincount(accepted[accepted >= 0], minlength=len(counts))
+    for batch in batches:
+        for row in range(batch.num_rows):
+            own, listed = trie.numbers.get(batch["lang"][row].as_py(), {}), batch["words"][row].as_py()
+            words = np.fromiter(map(own.get, listed, repeat(-1)), np.int64, len(listed))
+            words = words[np.frombuffer(batch["text"][row].as_buffer(), np.int32)]
+            at = np.flatnonzero(words >= 0)
+            node = words[at]
+            while len(at):
+                at = at + 1  # a text ends with a break, so no position runs past the end
+                slot = np.minimum(trie.base[node] + words[at], len(trie.check) - 1)
+                goes_on = trie.check[slot] == node
+                at, node = at[goes_on], trie.target[slot[goes_on]]
+                accepted = trie.accepts[node]
+                counts += np.bincount(accepted[accepted >= 0], minlength=len(counts))
     seen = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(trie.ids[seen]), pa.array(counts[seen])], ["id", "a"])
