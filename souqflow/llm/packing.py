@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -22,6 +23,8 @@ from .common import staged, text_bytes
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+# The splitting pattern runs out of stack on very long white space, so that is encoded apart.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 RANKED_AT_ONCE = 100_000
 
 
@@ -61,12 +64,26 @@ def load_encoding(ranks_path: str):
                              special_tokens={END_OF_TEXT: len(ranks)})
 
 
+def encode(encoding, text: str) -> list[int]:
+    """Token ids of a text, however much white space stands together in it.
+
+    The last character of white space belongs to the word after it.
+    """
+    ids, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode(text[at:run.start()], allowed_special="all")
+        ids += encoding._encode_single_piece(text[run.start():end])
+        at = end
+    return ids + encoding.encode(text[at:], allowed_special="all")
+
+
 def _tokenize(batches: Iterator[pa.RecordBatch], ranks_path: str, length: int, end_id: int) -> Iterator[pa.RecordBatch]:
     encoding = load_encoding(ranks_path)
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-            ids = np.array([*encoding.encode(text.decode("utf-8", "replace"), allowed_special="all"), end_id], "<u4")
+            ids = np.array([*encode(encoding, text.decode("utf-8", "replace")), end_id], "<u4")
             ends = range(len(ids) % length or length, len(ids) + 1, length)
             rows += [(doc_id, i, max(0, end - length), end - max(0, end - length),
                       zlib.crc32(ids[max(0, end - length):end].tobytes())) for i, end in enumerate(ends)]

@@ -8,13 +8,17 @@ sure of for the other. Their calibrated scores are then combined for every docum
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
+from .common import staged
+
 SOURCE_SLOTS, LANG_SLOTS = 16, 8
 SURE = 0.98
 RIDGE = 1e-3
@@ -34,38 +38,33 @@ class QualityModel:
         return np.column_stack([_chance(odds), _chance(_odds(odds, self.combined))])
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame, labelled: int = 8000, unlabelled: int = 8000,
-                      rounds: int = 3) -> QualityModel:
+def fit_quality_model(docs: DataFrame, labels: DataFrame, labelled: int = 8000, rounds: int = 3) -> QualityModel:
     """Learn from ``docs`` and ``labels`` (``doc_id``, ``quality`` 1 or 0).
 
-    At most ``labelled`` documents with a label and ``unlabelled`` others are used, chosen by
-    a hash of their id; only their features reach the driver. A quarter of the labelled ones
-    calibrates the views and isn't learned from. Other qualities than 0 and 1 don't
-    count. With fewer than ten labels of either kind every document scores the share of
-    good labels, or 1 without any.
+    At most ``labelled`` documents with a label are used, half of them of either kind, chosen by a hash of
+    their id; their features reach the driver. A quarter of them calibrates the views and isn't
+    learned from. In each round the views label all other documents for each other where they are
+    sure; of these only sums reach the driver, and together they count as much as the labelled ones.
+
+    Other qualities than 0 and 1 don't count. With fewer than ten labels of either kind there is too
+    little to learn from, and every document scores 1.
     """
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    ids = docs.select("doc_id").where("doc_id is not null").distinct().join(known, "doc_id", "left")
-    by_hash = (F.xxhash64("doc_id"), "doc_id")
-    picked = ids.where("quality is not null").orderBy(*by_hash).limit(labelled).union(
-        ids.where("quality is null").orderBy(*by_hash).limit(unlabelled))
-    rows = _features_frame(docs.join(F.broadcast(picked), "doc_id")).dropDuplicates(["doc_id"]).toPandas()
-    quality = rows["quality"].to_numpy(float, na_value=np.nan)
-    have = ~np.isnan(quality)
+    found = docs.select("doc_id").where("doc_id is not null").distinct().join(known, "doc_id")
+    first = [found.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled // 2) for q in (0, 1)]
+    picked = F.broadcast(staged(first[0].union(first[1]), "labelled"))
+    features = staged(_features(docs), "features")
+    rows = features.join(picked, "doc_id").dropDuplicates(["doc_id"]).toPandas()
+    quality = rows["quality"].to_numpy(float)
     if min((quality == 0).sum(), (quality == 1).sum()) < 10:
-        good = quality[have].mean() if have.any() else 1.0
-        constant = np.log((good + 1e-6) / (1 - good + 1e-6))
-        return QualityModel(np.r_[np.zeros(TEXT_FEATURES), constant], np.r_[np.zeros(METADATA_FEATURES), constant],
-                            np.array([0.5, 0.5, 0.0]))
-    views = [np.array(rows[c].tolist()).reshape(len(rows), -1) for c in ("text_view", "metadata_view")]
-    held = have & (rows["doc_id"].map(lambda i: zlib.crc32(str(i).encode()) % 4).to_numpy() == 0)
-    taught = [np.where(have & ~held, quality, np.nan) for _ in views]
+        return QualityModel(np.zeros(TEXT_FEATURES + 1), np.zeros(METADATA_FEATURES + 1), np.array([0.0, 0.0, 30.0]))
+    views = _views(rows["views"])
+    held = rows["doc_id"].map(lambda i: zlib.crc32(str(i).encode()) % 4).to_numpy() == 0
+    weights = [_fit(x[~held], quality[~held]) for x in views]
+    others = features.join(picked, "doc_id", "left_anti").select("views")
     for _ in range(rounds):
-        chances = [_chance(_odds(x, _fit(x[~np.isnan(y)], y[~np.isnan(y)]))) for x, y in zip(views, taught)]
-        for pupil, teacher in ((0, 1), (1, 0)):
-            sure = ~have & np.isnan(taught[pupil]) & (np.abs(chances[teacher] - 0.5) > SURE - 0.5)
-            taught[pupil] = np.where(sure, chances[teacher] > 0.5, taught[pupil])
-    weights = [_fit(x[~np.isnan(y)], y[~np.isnan(y)]) for x, y in zip(views, taught)]
+        taught = _exchange(others, weights)
+        weights = [_step(x[~held], quality[~held], w, *sums) for x, w, sums in zip(views, weights, taught)]
     odds = []
     for i, x in enumerate(views):  # calibrate each view on labels it has not seen
         slope, constant = _fit(_odds(x, weights[i])[held, None], quality[held])
@@ -74,6 +73,44 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, labelled: int = 8000,
     return QualityModel(*weights, _fit(np.stack(odds, axis=1)[held], quality[held]))
 
 
+def _exchange(others: DataFrame, weights: list[np.ndarray]) -> list[tuple[int, np.ndarray, np.ndarray]]:
+    """What each view can learn from the documents that the other is sure of: their number, and the slope
+    and curvature of their likelihood at the present weights, summed over all documents."""
+    sizes = [len(w) for w in weights]
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(sum(1 + n + n * n for n in sizes))
+        for batch in batches:
+            views = _views(batch["views"].to_pylist())
+            chances, parts = [_chance(_odds(x, w)) for x, w in zip(views, weights)], []
+            for pupil, teacher in ((0, 1), (1, 0)):
+                sure = np.abs(chances[teacher] - 0.5) > SURE - 0.5
+                x, p = np.column_stack([views[pupil], np.ones(len(sure))])[sure], chances[pupil][sure]
+                parts += [[sure.sum()], x.T @ ((chances[teacher][sure] > 0.5) - p), ((x * (p * (1 - p))[:, None]).T @ x).ravel()]
+            total += np.concatenate(parts)
+        yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId() % 32]), pa.array([total.tobytes()])],
+                                         ["part", "sums"])
+
+    def together(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"sums": [np.sum([np.frombuffer(s) for s in rows["sums"]], axis=0).tobytes()]})
+
+    rows = others.mapInArrow(sums, "part long, sums binary").groupBy("part").applyInPandas(together, "sums binary").collect()
+    total, out = np.sum([np.frombuffer(r["sums"]) for r in rows], axis=0) if rows else np.zeros(1 << 16), []
+    for n in sizes:
+        count, slope, curve, total = total[0], total[1:n + 1], total[n + 1:n + 1 + n * n], total[n + 1 + n * n:]
+        out.append((count, slope, curve.reshape(n, n)))
+    return out
+
+
+def _step(x: np.ndarray, y: np.ndarray, weights: np.ndarray, count: float, slope: np.ndarray, curve: np.ndarray) -> np.ndarray:
+    """One step of Newton's method on the labelled documents and the sums of the others."""
+    x = np.column_stack([x, np.ones(len(x))])
+    p, share = _chance(x @ weights), len(x) / max(count, len(x))
+    ridge = RIDGE * len(x) * np.r_[np.full(x.shape[1] - 1, 1.0), 1e-6]
+    return weights + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + share * curve + np.diag(ridge),
+                                     x.T @ (y - p) + share * slope - ridge * weights)
+
+
 def score_quality(docs: DataFrame, model: QualityModel, min_score: float = 0.5) -> DataFrame:
     """Score every whole text: ``doc_id, text_score, metadata_score, score, kept``.
 
@@ -97,22 +134,25 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.join(verdicts.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 
-def _inputs(docs: DataFrame, *more: str) -> DataFrame:
+def _inputs(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text")
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text, F.col("lang").cast("string").alias("lang"),
-                       F.col("source").cast("string").alias("source"), *more)
+                       F.col("source").cast("string").alias("source"))
 
 
-def _features_frame(docs: DataFrame) -> DataFrame:
+def _features(docs: DataFrame) -> DataFrame:
+    """``doc_id, views``: both views of each document as 32-bit numbers."""
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text, metadata = _batch_features(batch)
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["quality"], pa.array(list(text), pa.list_(pa.float64())),
-                 pa.array(list(metadata), pa.list_(pa.float64()))],
-                ["doc_id", "quality", "text_view", "metadata_view"])
-    return _inputs(docs, F.col("quality").cast("int").alias("quality")).mapInArrow(
-        features, "doc_id long, quality int, text_view array<double>, metadata_view array<double>")
+            both = np.hstack(_batch_features(batch)).astype(np.float32)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([row.tobytes() for row in both], pa.binary())],
+                                             ["doc_id", "views"])
+    return _inputs(docs).mapInArrow(features, "doc_id long, views binary")
+
+
+def _views(rows: Iterable[bytes]) -> list[np.ndarray]:
+    both = np.frombuffer(b"".join(rows), np.float32).reshape(-1, TEXT_FEATURES + METADATA_FEATURES).astype(float)
+    return [both[:, :TEXT_FEATURES], both[:, TEXT_FEATURES:]]
 
 
 # Shares of each ASCII character, upper case, other bytes, distinct and stuttered words, and word length.

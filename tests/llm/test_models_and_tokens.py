@@ -57,6 +57,16 @@ def test_packing(make_docs, tokenizer_dir):
     assert len(by_sequence) <= 1.03 * total / 256 + 1
 
 
+def test_long_white_space_keeps_its_ids(tokenizer_dir):
+    from tokenizers import Tokenizer
+
+    encoder, encoding = Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json"), packing.load_encoding(
+        f"{tokenizer_dir}/byte_bpe_50k.tiktoken")
+    for text in (" " * 2_000_000, "\n" * 2_000_000, "a" + " " * 10_001 + "b", "a" + "\n" * 12_000 + "b " + " \t" * 9_000,
+                 "a." + " " * 9_999 + "\nb", "\u3000" * 11_000 + "'s", "x" + "\x1c" * 11_000 + " y"):
+        assert packing.encode(encoding, text) == encoder.encode(text, add_special_tokens=False).ids
+
+
 def test_plan_places_every_piece_once():
     r = random.Random(2)
     for _ in range(20):
@@ -93,6 +103,29 @@ def test_quality_model_drops_noise(make_docs, spark):
     kept = {x.doc_id for x in quality_model.keep_good_documents(docs, labels).collect()}
     assert set(range(200)) <= kept and not kept & set(range(200, 300))
     assert quality_model.keep_good_documents(docs, labels.limit(0)).count() == 302
+    few = labels.where("quality = 1").limit(8).union(labels.where("quality = 0").limit(30))
+    assert quality_model.keep_good_documents(docs, few).count() == 302
+    rare = labels.where("quality = 1").union(labels.where("quality = 0").limit(12))
+    clashing = docs.withColumnRenamed("kept", "quality")
+    some = quality_model.fit_quality_model(clashing, rare, labelled=60)
+    kept = {x.doc_id for x in quality_model.score_quality(clashing, some).where("kept").collect()}
+    assert set(range(200)) <= kept and not kept & set(range(200, 300))
+
+
+def test_views_learn_from_all_other_documents(make_docs):
+    r = random.Random(9)
+    docs = make_docs([" ".join(r.choices(["calm", "river", "$$$", "BUY"], k=r.randint(1, 60))) for _ in range(70)])
+    features = quality_model._features(docs)
+    weights = [np.random.default_rng(i).normal(size=n + 1) for i, n in enumerate(
+        (quality_model.TEXT_FEATURES, quality_model.METADATA_FEATURES))]
+    views = quality_model._views([x.views for x in features.collect()])
+    taught = quality_model._exchange(features.repartition(5), weights)
+    for pupil, teacher in ((0, 1), (1, 0)):
+        chance = [quality_model._chance(quality_model._odds(x, w)) for x, w in zip(views, weights)]
+        sure = (chance[teacher] > quality_model.SURE) | (chance[teacher] < 1 - quality_model.SURE)
+        x = np.column_stack([views[pupil], np.ones(70)])
+        slope = sum((x[i] * ((chance[teacher][i] > 0.5) - chance[pupil][i]) for i in np.flatnonzero(sure)), np.zeros(x.shape[1]))
+        assert taught[pupil][0] == sure.sum() and taught[pupil][1] == pytest.approx(slope)
 
 
 def test_quality_rules(make_docs):
