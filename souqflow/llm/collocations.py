@@ -23,7 +23,7 @@ from .common import staged
 BREAK = b"."  # stands between pieces; no word holds a full stop
 SEPARATORS = bytes.maketrans(b",;:!?\n\x0b\x0c\r\t", b"......... ")
 SIEVE_BITS = 27  # a sieve is a bitmap of this many bits, 16 MB, whatever the corpus
-WORDS_PER_BLOCK = 2_000_000
+WORDS_PER_BLOCK = 1_000_000
 PHRASES_PER_TRIE = 1 << 20
 PARTS_OF_LANGUAGE = 64
 
