@@ -244,31 +244,38 @@ def number_orders(accepted: DataFrame, existing_orders: DataFrame | None, prefix
         .drop("_day_key", "_existing", "_rank")
 
 
-def merge_customers(customers: DataFrame, accepted: DataFrame) -> DataFrame:
-    """New and changed rows of ``customers`` after accepted orders (with
-    ``phone_e164``, ``customer_name``, ``received_at``, ``request_id``).
+def customer_changes(accepted: DataFrame) -> DataFrame:
+    """What accepted orders (with ``phone_e164``, ``customer_name``, ``received_at``, ``request_id``,
+    ``order_number``) add to each phone: ``orders``, the time of the first, and the ``latest``.
 
-    New orders are aggregated per phone first, so a frequent customer adds one
-    row to the join, not one per order. Customers without a new order give no row.
+    Changes of several batches can be added up in any order, see ``sum_changes``.
     """
-    latest = F.struct("received_at", "request_id")
-    new = accepted.groupBy(F.col("phone_e164").alias("phone")).agg(
-        F.count(F.lit(1)).alias("_k"),
-        F.max_by("customer_name", latest).alias("_name"),
-        F.min("received_at").alias("_first"),
-        F.max("received_at").alias("_last"))
-    known = customers.join(new.select("phone"), "phone", "left_semi")
-    j = new.join(known, "phone", "left")
+    latest = F.struct("received_at", "request_id", "customer_name", "order_number")
+    return accepted.groupBy(F.col("phone_e164").alias("phone")).agg(
+        F.count(F.lit(1)).alias("orders"), F.min("received_at").alias("first_at"), F.max(latest).alias("latest"))
+
+
+def sum_changes(changes: DataFrame) -> DataFrame:
+    """One row per phone from the changes of several batches."""
+    return changes.groupBy("phone").agg(F.sum("orders").alias("orders"), F.min("first_at").alias("first_at"),
+                                        F.max("latest").alias("latest"))
+
+
+def changed_customers(customers: DataFrame, changes: DataFrame) -> DataFrame:
+    """New and changed rows of ``customers``. Customers without a new order give no row."""
+    known = customers.join(changes.select("phone"), "phone", "left_semi")
+    j = changes.join(known, "phone", "left")
     is_new = F.col("id").isNull()
+    last = F.col("latest.received_at")
     return j.select(
         F.when(is_new, stable_uuid(F.lit("customer"), F.col("phone"))).otherwise(F.col("id")).alias("id"),
-        F.col("_name").alias("name"),
+        F.col("latest.customer_name").alias("name"),
         "phone",
-        (F.coalesce(F.col("total_orders"), F.lit(0)) + F.col("_k")).cast("long").alias("total_orders"),
-        F.coalesce(F.col("first_order_date"), F.col("_first")).alias("first_order_date"),
-        F.col("_last").alias("last_order_date"),
-        F.when(is_new, F.col("_first")).otherwise(F.col("created_at")).alias("created_at"),
-        F.col("_last").alias("updated_at"),
+        (F.coalesce(F.col("total_orders"), F.lit(0)) + F.col("orders")).cast("long").alias("total_orders"),
+        F.coalesce(F.col("first_order_date"), F.col("first_at")).alias("first_order_date"),
+        last.alias("last_order_date"),
+        F.when(is_new, F.col("first_at")).otherwise(F.col("created_at")).alias("created_at"),
+        last.alias("updated_at"),
     )
 
 
@@ -280,6 +287,7 @@ class OrderBatch:
     orders: DataFrame    # new order headers
     lines: DataFrame     # new order lines
     customers: DataFrame  # new and changed customers
+    changes: DataFrame   # what the new orders add to each customer
     numbers: DataFrame | None = None  # order numbers given in this batch
 
 
@@ -321,20 +329,17 @@ def prepare_orders(order_requests: DataFrame, products: DataFrame, verdicts: Dat
 
 
 def finish_orders(prepared: PreparedOrders, customers: DataFrame, existing_orders: DataFrame | None,
-                  policy: Policy = DEFAULT_POLICY, already_ordered: DataFrame | None = None,
-                  keep=None, day_counts: DataFrame | None = None) -> OrderBatch:
+                  policy: Policy = DEFAULT_POLICY, keep=None, day_counts: DataFrame | None = None) -> OrderBatch:
     """Number accepted requests after the existing orders (or the given
     per-day counts), fold them into the customer snapshot, and build order
     rows, lines and outcomes."""
     keep = keep or (lambda df: df)
     s = prepared.requests
-    accepted = s.filter(F.col("_outcome_error").isNull())
-    if already_ordered is not None:
-        accepted = accepted.join(already_ordered.select("order_id"), "order_id", "left_anti")
-    accepted = accepted.select("request_id", "order_id", "received_at", "customer_name", "phone_e164", "city",
+    accepted = s.filter(F.col("_outcome_error").isNull()).select("request_id", "order_id", "received_at", "customer_name", "phone_e164", "city",
                                F.col("expected").alias("amount"))
     numbered = keep(number_orders(accepted, existing_orders, policy.order_prefix, day_counts))
-    new_customers = keep(merge_customers(customers, numbered))
+    changes = keep(customer_changes(numbered))
+    new_customers = keep(changed_customers(customers, changes))
     ids = new_customers.select(F.col("phone").alias("_c_phone"), F.col("id").alias("customer_id"))
     with_cust = salted_lookup_join(numbered, ids, "phone_e164", "_c_phone", "request_id", "left")
     orders = with_cust.select(
@@ -355,19 +360,17 @@ def finish_orders(prepared: PreparedOrders, customers: DataFrame, existing_order
         F.col("_number").alias("order_number"),
         F.when(F.col("_outcome_error").isNull(), F.col("expected")).alias("total"),
         "tracking")
-    return OrderBatch(outcomes=outcomes, orders=orders, lines=new_lines, customers=new_customers,
+    return OrderBatch(outcomes=outcomes, orders=orders, lines=new_lines, customers=new_customers, changes=changes,
                       numbers=numbered.select("order_number"))
 
 
 def process_orders(order_requests: DataFrame, products: DataFrame, customers: DataFrame,
                    existing_orders: DataFrame, verdicts: DataFrame | None, policy: Policy = DEFAULT_POLICY,
-                   already_ordered: DataFrame | None = None, keep=None) -> OrderBatch:
+                   keep=None) -> OrderBatch:
     """The whole checkout intake for one batch of requests.
 
-    ``already_ordered`` (column ``order_id``) lists orders stored by earlier
-    batches; a request whose order is among them is not numbered again.
     ``keep`` may materialize the frames that several outputs are derived
     from, so that writing the four outputs computes each of them once.
     """
     prepared = prepare_orders(order_requests, products, verdicts, policy, keep)
-    return finish_orders(prepared, customers, existing_orders, policy, already_ordered, keep)
+    return finish_orders(prepared, customers, existing_orders, policy, keep)

@@ -1,13 +1,16 @@
 """Order intake jobs and the batch store that carries state between batches.
 
 A store folder holds, per batch, the new order lines, the batch's order
-counts per day, the new and changed customers, the request outcomes and the
-new order headers, each under ``<table>/batch=<id>``. Headers are written
-last: a batch counts as done only once its headers folder has its success
-marker, so a batch that failed midway is simply run again, and a batch
-already done is skipped. Later batches read the day counts (for numbering),
-the ids of all stored orders (for replays) and each customer's newest row
-(for customer totals).
+counts per day, what its orders add to each customer, the request outcomes
+and the new order headers, each under ``<table>/batch=<id>``. Headers are
+written last: a batch counts as done only once its headers folder has its
+success marker, so a batch that failed midway is simply run again, and a
+batch already done is skipped. Later batches read the day counts (for
+numbering) and the ids of all requests taken in (for replays).
+
+What orders add to customers is summed, and sums don't depend on the order of
+their parts. So batches may come in any order of time: an older one lowers a
+new customer's first order and leaves the name of the latest as it is.
 """
 
 from __future__ import annotations
@@ -26,8 +29,10 @@ from ..sources.tables import Tables, distinct_requests
 from .traffic import with_client_ip
 
 
-# Completed batches between two written snapshots of all customers.
+# Completed batches between two written sums of all customer changes.
 SNAPSHOT_EVERY = 50
+CHANGES = ("phone string, orders long, first_at timestamp, "
+           "latest struct<received_at: timestamp, request_id: string, customer_name: string, order_number: string>")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -88,25 +93,38 @@ class IntakeStore:
 
     def customers(self) -> DataFrame:
         """All customers as they stand after the completed batches."""
-        return self._customers_after(self.done_batches())
+        changes = self.customer_changes()
+        if changes is None:
+            return self.base.customers
+        changed = O.changed_customers(self.base.customers, changes)
+        return self.base.customers.join(changes, "phone", "left_anti").unionByName(changed)
+
+    def customer_changes(self) -> DataFrame | None:
+        """What all orders of the completed batches add to each phone, with its latest new order."""
+        return self._changes_after(self.done_batches())
 
-    def _customers_after(self, done: list[str]) -> DataFrame:
+    def _changes_after(self, done: list[str]) -> DataFrame | None:
         if not done:
-            return self.base.customers
+            return None
         whole = len(done) % SNAPSHOT_EVERY == 0
-        snapshot = f"{self.root}/customer_snapshots/batches={len(done)}"
+        snapshot = f"{self.root}/change_sums/batches={len(done)}"
         if not (whole and _exists(self.spark, f"{snapshot}/_SUCCESS")):
             start = (len(done) - 1) // SNAPSHOT_EVERY * SNAPSHOT_EVERY
-            before = self._customers_after(done[:start])
-            changed = self.spark.read.schema(struct_type("customers").add("place", "long")).parquet(
-                *[self.path("customers", b) for b in done[start:]])
-            newest = changed.groupBy("phone").agg(F.max("place").alias("place"))
-            now = before.join(newest, "phone", "left_anti").unionByName(
-                changed.join(newest, ["phone", "place"]).drop("place"))
+            before = self._changes_after(done[:start])
+            changes = self.spark.read.schema(CHANGES).parquet(*[self.path("customer_changes", b) for b in done[start:]])
+            now = O.sum_changes(changes if before is None else before.unionByName(changes))
             if not whole:
                 return now
             now.write.mode("overwrite").parquet(snapshot)
-        return self.spark.read.schema(struct_type("customers")).parquet(snapshot)
+        return self.spark.read.schema(CHANGES).parquet(snapshot)
+
+    def not_taken_in(self, requests: DataFrame) -> DataFrame:
+        """The ``requests`` whose id no completed batch has an outcome for."""
+        done = self.done_batches()
+        if not done:
+            return requests
+        known = self.spark.read.schema("request_id string").parquet(*[self.path("outcomes", b) for b in done])
+        return requests.join(known, "request_id", "left_anti").select(*requests.columns)
 
     def day_counts(self, prefix: str) -> DataFrame:
         """Stored order numbers per ``prefix + yyyyMMdd`` key: the base table's
@@ -132,33 +150,26 @@ def run_batch(store: IntakeStore, requests: DataFrame | None, batch_id: str, pro
     """Process one batch of checkout requests into the store.
 
     Returns False when the batch was already done (nothing is written).
-    Lines, day counts, changed customers and outcomes are written first,
+    Lines, day counts, customer changes and outcomes are written first,
     headers last.
-    A request already ordered in an earlier batch keeps its first order.
+    Requests may be of any day, older than stored ones too. One that an
+    earlier batch took in is left out, whatever its time now: it keeps its
+    first outcome and order. Numbers once given never change; late requests
+    of a finished day are numbered after those stored.
     ``prepared`` may give the batch's requests already screened and priced,
     in place of ``requests``.
     """
-    done = store.done_batches()
-    if batch_id in done:
+    if batch_id in store.done_batches():
         return False
     if prepared is None:
-        prepared = O.prepare_orders(requests, products, verdicts, policy, keep=materialize)
-    stored = store.stored_orders()
-    already = stored.select(F.col("id").alias("order_id")) if stored is not None else None
-    batch = O.finish_orders(prepared, store.customers(), None, policy, already_ordered=already,
-                            keep=materialize, day_counts=store.day_counts(policy.order_prefix))
-    outcomes = batch.outcomes
-    if stored is not None:
-        # A replayed request keeps the number its first order got.
-        first = stored.select(F.col("id").alias("_oid"), F.col("order_number").alias("_first_number"))
-        outcomes = (outcomes.join(first, outcomes["order_id"] == first["_oid"], "left")
-                    .withColumn("order_number", F.coalesce("order_number", "_first_number"))
-                    .drop("_oid", "_first_number"))
+        prepared = O.prepare_orders(store.not_taken_in(requests), products, verdicts, policy, keep=materialize)
+    batch = O.finish_orders(prepared, store.base.customers, None, policy, keep=materialize,
+                            day_counts=store.day_counts(policy.order_prefix))
     batch.lines.write.mode("overwrite").parquet(store.path("lines", batch_id))
     O.existing_day_counts(batch.numbers, policy.order_prefix).write.mode("overwrite").parquet(
         store.path("day_counts", batch_id))
-    batch.customers.withColumn("place", F.lit(len(done)).cast("long")).write.mode("overwrite").parquet(store.path("customers", batch_id))
-    outcomes.write.mode("overwrite").parquet(store.path("outcomes", batch_id))
+    batch.changes.write.mode("overwrite").parquet(store.path("customer_changes", batch_id))
+    batch.outcomes.write.mode("overwrite").parquet(store.path("outcomes", batch_id))
     batch.orders.write.mode("overwrite").parquet(store.path("orders", batch_id))
     return True
 
@@ -251,31 +262,31 @@ def order_outcome_summary(spark: SparkSession, tables_dir: str, policy: Policy =
 
 def daily_batch_intake_into(spark: SparkSession, tables_dir: str, store_root: str,
                             policy: Policy = DEFAULT_POLICY) -> IntakeStore:
-    """Run intake one UTC day at a time in date order; days already done are skipped.
+    """Run intake one UTC day at a time in date order, for all requests not yet taken in.
 
     Screening, pricing and reconciling do not depend on earlier days, so all
-    requests of days not yet done are prepared once and written partitioned by day; each day then
+    such requests are prepared once and written partitioned by day; each day then
     reads only its own partition and runs the numbering and customer steps
     on top of what the previous days stored. The list of days is a small
-    driver-side list (one entry per day).
+    driver-side list (one entry per day). Late requests of a day already done
+    make a batch of their own, and a day without any is skipped.
     """
     t, verdicts = _setup(spark, tables_dir, policy)
     store = IntakeStore(spark, store_root, t)
     day = F.date_format("received_at", "yyyyMMdd")
     prepared_path = f"{store.root}/prepared/{uuid.uuid4().hex}"
     req_path, lines_path = f"{prepared_path}/requests", f"{prepared_path}/lines"
-    done = store.done_batches()
-    waiting = t.order_requests.filter(~day.isin(done)) if done else t.order_requests
-    prepared = O.prepare_orders(waiting, t.products, verdicts, policy, keep=materialize)
+    prepared = O.prepare_orders(store.not_taken_in(t.order_requests), t.products, verdicts, policy, keep=materialize)
     prepared.lines.withColumn("_day", day).write.partitionBy("_day").parquet(lines_path)
     prepared.requests.withColumn("_day", day).write.partitionBy("_day").parquet(req_path)
-    requests = spark.read.parquet(req_path)
-    lines = spark.read.parquet(lines_path)
-    days = [str(r["_day"]) for r in requests.select("_day").distinct().orderBy("_day").collect()]
+    days = [r["_day"] for r in prepared.requests.select(day.alias("_day")).distinct().orderBy("_day").collect()]
+    done = store.done_batches()
     for d in days:
-        todays = O.PreparedOrders(requests=requests.filter(F.col("_day").cast("string") == d).drop("_day"),
-                                  lines=lines.filter(F.col("_day").cast("string") == d).drop("_day"))
-        run_batch(store, None, d, t.products, verdicts, policy, prepared=todays)
+        of_day = [spark.read.schema(part.schema).parquet(f"{path}/_day={d}") if _exists(spark, f"{path}/_day={d}")
+                  else part.limit(0) for part, path in ((prepared.requests, req_path), (prepared.lines, lines_path))]
+        earlier = sum(b.split("-")[0] == d for b in done)
+        run_batch(store, None, f"{d}-{earlier}" if earlier else d, t.products, verdicts, policy,
+                  prepared=O.PreparedOrders(*of_day))
     return store
 
 

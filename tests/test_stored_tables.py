@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from souqflow.functions.ips import is_ip
 from souqflow.operators import orders as O
-from souqflow.operators import reports, retrieval
+from souqflow.operators import reports, retrieval, risk
 from souqflow.plans import exports, intake, traffic
 from souqflow.policy import Policy
 from souqflow.sources.schemas import struct_type
@@ -58,6 +58,26 @@ def test_daily_intake_goes_on_with_new_and_late_days(spark, sf0001, monkeypatch,
     assert store.done_batches() == [days[1], days[2], days[0]]
     new = store.customers().agg(F.sum("total_orders")).first()[0] - store.base.customers.agg(F.sum("total_orders")).first()[0]
     assert new == store.stored_orders().count()
+    whole = intake.IntakeStore(spark, _folder(), Tables(spark, sf0001))
+    intake.run_batch(whole, on(*days), "all", whole.base.products, risk.build_ip_verdicts(whole.base.ip_lookups))
+    for table in ("customers", "stored_orders", "stored_lines", "outcomes"):
+        rows = [sorted(map(repr, getattr(s, table)().drop("batch").collect())) for s in (store, whole)]
+        assert rows[0] == rows[1], table
+
+
+def test_late_requests_of_a_finished_day_are_taken_in(spark, sf0001, monkeypatch):
+    requests = Tables(spark, sf0001).order_requests
+    first_day = requests.select(F.min(F.to_date("received_at"))).first()[0]
+    day = requests.filter(F.to_date("received_at") == first_day)
+    early = day.filter(F.pmod(F.xxhash64("request_id"), F.lit(2)) == 0)
+    root = _folder()
+    for present in (early, day, day):
+        monkeypatch.setattr(intake, "Tables", lambda s, f, p=present: _Requests(s, f, p))
+        store = intake.daily_batch_intake_into(spark, sf0001, root)
+        assert store.outcomes().count() == present.select("request_id").distinct().count()
+    assert len(store.done_batches()) == 2
+    orders = store.stored_orders()
+    assert orders.count() == orders.select("order_number").distinct().count() > 0
 
 
 def test_batches_follow_the_order_of_completion_and_know_late_replays(spark, sf0001):
@@ -164,7 +184,7 @@ def test_batches_write_only_their_own_customers(spark, sf0001, monkeypatch):
         assert intake.run_batch(store, rows, str(part), t.products, None)
         stored = store.stored_orders()
         phones = spark.read.parquet(store.path("orders", str(part))).select("phone").distinct().count()
-        assert spark.read.parquet(store.path("customers", str(part))).count() == phones
+        assert spark.read.parquet(store.path("customer_changes", str(part))).count() == phones
     whole = intake.IntakeStore(spark, _folder(), t)
     intake.run_batch(whole, t.order_requests, "all", t.products, None)
     totals = lambda s: {(r.phone, r.id, r.total_orders, r.last_order_date) for r in s.customers().collect()}
