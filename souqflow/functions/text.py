@@ -57,7 +57,7 @@ def canonical_uuid(key: Column) -> Column:
     k = F.regexp_replace(F.regexp_replace(k, "urn:", ""), "uuid:", "")
     k = F.regexp_replace(k, r"^[{}]+|[{}]+$", "")
     k = F.regexp_replace(k, "-", "")
-    return F.when(k.rlike(r"^[0-9a-f]{32}$"),
+    return F.when(k.rlike(r"^[0-9a-f]{32}\z"),
                   F.concat_ws("-", F.substring(k, 1, 8), F.substring(k, 9, 4), F.substring(k, 13, 4),
                               F.substring(k, 17, 4), F.substring(k, 21, 12)))
 

@@ -24,7 +24,7 @@ BOT_KEYWORDS = ("bot", "crawler", "spider", "headless", "phantom", "selenium")
 OPTIONAL_TEXT = ("path", "url", "referrer", "user_agent", "product_slug", "order_number")
 
 # An ISO-8601 date-time: date, time with optional fraction, optional Z or offset.
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|z|[+-]\d{2}(:?\d{2})?)?$"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|z|[+-]\d{2}(:?\d{2})?)?\z"
 
 SLUG_MAX, ORDER_NUMBER_MAX = 100, 30
 

@@ -328,7 +328,7 @@ def webhook_log(sheet: DataFrame, order_requests: DataFrame, receipts: DataFrame
                                                                "body", "error")
     j = r.join(req, "request_id")
     parsed = J.parse(F.col("body"))
-    response = (F.when(parsed.isNotNull(), F.to_json(parsed))
+    response = (F.when(parsed.isNotNull(), F.col("body"))
                 .when(F.col("status_code").isNotNull(), F.to_json(F.struct(
                     F.col("status_code").alias("status_code"),
                     F.substring(F.coalesce(F.col("body"), F.lit("")), 1, 500).alias("body"))))
@@ -336,3 +336,24 @@ def webhook_log(sheet: DataFrame, order_requests: DataFrame, receipts: DataFrame
     return j.select("request_id", "order_number", F.col("attempted_at").alias("created_at"),
                     F.coalesce(F.col("status_code").between(200, 299), F.lit(False)).alias("success"),
                     response.alias("response"), "payload")
+
+
+def redelivery_queue(sheet: DataFrame, outbox: DataFrame, accepted: DataFrame, receipts: DataFrame) -> DataFrame:
+    """What accepted orders still owe their destinations, with the payload to send again.
+
+    Every order is due at the sheet, and at each platform it has an ``outbox`` row for. One success settles
+    it, whatever fails later. ``attempts`` and ``last_attempt_at`` tell what was tried; an order that was never sent
+    has none. ``accepted`` maps request ids to order ids.
+    """
+    rows = sheet.select(F.col("order_uuid").alias("order_id"), F.col("order_id").alias("order_number"),
+                        F.to_json(F.struct(*SHEET_COLUMNS)).alias("payload"))
+    due = accepted.select("request_id", "order_id").join(rows, "order_id").select(
+        "request_id", F.lit("sheet").alias("destination"), "order_number", "payload").unionByName(
+        outbox.select("request_id", F.col("platform").alias("destination"), "order_number", "payload"))
+    ok = F.when(F.col("destination") == "sheet", F.coalesce(F.col("status_code").between(200, 299), F.lit(False))) \
+        .otherwise(_delivered(F.col("destination"), F.col("status_code"), F.col("body")))
+    tried = receipts.select("request_id", "destination", "attempted_at", ok.alias("ok")).groupBy("request_id", "destination").agg(
+        F.count("*").alias("attempts"), F.max("attempted_at").alias("last_attempt_at"), F.bool_or("ok").alias("ok"))
+    return due.join(tried, ["request_id", "destination"], "left").where(~F.coalesce("ok", F.lit(False))).select(
+        "request_id", "destination", "order_number", F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"),
+        "last_attempt_at", "payload")

@@ -12,7 +12,7 @@ usual with salt 0, so the dimension is never copied as a whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # A key is hot when it holds more than this share of the fact rows.
@@ -57,3 +57,32 @@ def salted_lookup_join(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key:
                                      .otherwise(F.array(F.lit(0))))).drop("_hk", "_hb")
     cond = (f[fact_key] == d[dim_key]) & (f[salt] == d[salt])
     return f.join(d, cond, how).drop(f[salt]).drop(d[salt])
+
+
+def as_of_join(facts: DataFrame, history: DataFrame, fact_key: str, fact_time: str, key: str, time: str,
+               result: str, unit: str = "hour") -> DataFrame:
+    """Each fact with the last row of its key's ``history`` not after it, as the struct ``result``, or null.
+
+    Facts and history are merged in time order, so no pairs are formed. A key's time is cut into
+    ``unit`` slices that are merged apart, and each begins with the last row of the slices before it.
+    So a hot key's facts spread over as many tasks as it has slices. ``history`` holds at most one row per key
+    and time.
+    """
+    row = F.struct(*history.columns)
+    known = history.select(F.col(key).alias("_key"), F.date_trunc(unit, time).alias("_slice"), F.col(time).alias("_at"),
+                           row.alias(result))
+    told = facts.select(F.col(fact_key).alias("_key"), F.date_trunc(unit, fact_time).alias("_slice"),
+                        F.col(fact_time).alias("_at"), F.struct(*facts.columns).alias("_fact"))
+    # One short row per key and slice: the last of its history, carried on to the slices after it.
+    ends = told.select("_key", "_slice").distinct().withColumn(result, F.lit(None).cast(known.schema[result].dataType)) \
+        .unionByName(known.groupBy("_key", "_slice").agg(F.max_by(result, "_at").alias(result)))
+    ends = ends.groupBy("_key", "_slice").agg(F.max(result).alias(result))
+    before = Window.partitionBy("_key").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select("_key", "_slice", F.col("_slice").alias("_at"), F.last(result, True).over(before).alias(result)) \
+        .where(F.col(result).isNotNull())
+    nothing = F.lit(None).cast(told.schema["_fact"].dataType)
+    merged = (carried.select("*", F.lit(0).alias("_kind"), nothing.alias("_fact"))
+              .unionByName(known.select("*", F.lit(1).alias("_kind"), nothing.alias("_fact")))
+              .unionByName(told.select("*", F.lit(2).alias("_kind"), F.lit(None).cast(known.schema[result].dataType).alias(result))))
+    so_far = Window.partitionBy("_key", "_slice").orderBy("_at", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    return merged.withColumn(result, F.last(result, True).over(so_far)).where("_kind = 2").select("_fact.*", result)

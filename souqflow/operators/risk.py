@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..functions import json as J
 from ..functions.text import py_float_text
 from ..policy import DEFAULT_POLICY, Policy
-from .joins import salted_lookup_join
+from .joins import as_of_join, salted_lookup_join
 
 VERDICT_COLS = ["allowed", "country_iso", "is_vpn", "is_proxy", "is_tor", "is_hosting",
                 "risk_score", "reason", "provider", "provider_payload"]
@@ -233,7 +233,7 @@ def merge_ip_verdicts(ip_lookups: DataFrame, policy: Policy = DEFAULT_POLICY) ->
                     "risk_score", "reason", "provider", "provider_payload")
 
 
-def latest_lookups(ip_lookups: DataFrame) -> DataFrame:
+def latest_lookups(ip_lookups: DataFrame, keys: tuple[str, ...] = ("ip",)) -> DataFrame:
     """Each address's latest lookup; ties go to the smallest
     (status, primary_json, secondary_json), nulls first.
 
@@ -242,14 +242,14 @@ def latest_lookups(ip_lookups: DataFrame) -> DataFrame:
     """
     rank_key = F.struct((-F.unix_micros("looked_up_at")).alias("t"), "status", "primary_json", "secondary_json")
     row = F.struct("looked_up_at", "status", "primary_json", "secondary_json")
-    return (ip_lookups.groupBy("ip").agg(F.min_by(row, rank_key).alias("r"))
+    return (ip_lookups.groupBy(*keys).agg(F.min_by(row, rank_key).alias("r"))
             .select("ip", "r.*"))
 
 
-def evaluate_lookups(lookups: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """A verdict per lookup row: fail-open for failed lookups and unreadable
-    documents, primary rules for ok ones, then the secondary rules."""
-    s = with_primary_signals(lookups.select("ip", "status", "primary_json", "secondary_json"))
+def evaluate_lookups(lookups: DataFrame, policy: Policy = DEFAULT_POLICY, keys: tuple[str, ...] = ("ip",)) -> DataFrame:
+    """A verdict per lookup row, beside its ``keys``: fail-open for failed lookups and
+    unreadable documents, primary rules for ok ones, then the secondary rules."""
+    s = with_primary_signals(lookups.select(*keys, "status", "primary_json", "secondary_json"))
     s = with_primary_verdict(s, policy)
     status = F.col("status")
     readable = (status == "ok") & F.col("primary_json").isNotNull() & ~F.col("p_broken")
@@ -257,10 +257,10 @@ def evaluate_lookups(lookups: DataFrame, policy: Policy = DEFAULT_POLICY) -> Dat
               .when(status == "timeout", F.lit("maxmind_timeout"))
               .otherwise(F.lit("maxmind_exception")))
     fo = _fail_open(failed)
-    base = s.select("ip", "secondary_json", *[
+    base = s.select(*keys, "secondary_json", *[
         F.when(readable, F.col(c)).otherwise(fo[c]).alias(c)
         for c in VERDICT_COLS if c not in ("provider", "provider_payload")])
-    return _merge(base, policy).select("ip", *VERDICT_COLS)
+    return _merge(base, policy).select(*keys, *VERDICT_COLS)
 
 
 def build_ip_verdicts(ip_lookups: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -288,3 +288,21 @@ def attach_ip_verdicts(requests: DataFrame, verdicts: DataFrame | None, policy:
     fo = _fail_open("maxmind_api_error")
     found = F.coalesce(F.col("_found"), F.lit(False))
     return j.select(*requests.columns, *[F.when(found, F.col(c)).otherwise(fo[c]).alias(c) for c in VERDICT_COLS])
+
+
+def verdicts_at_arrival(requests: DataFrame, ip_lookups: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The verdict of the newest lookup known when each request arrived, and whether today's differs.
+
+    ``requests`` has one row per ``source`` and ``request_id``, with ``client_ip`` and ``received_at``. Each
+    lookup is judged once, and each request takes the last one not after its arrival. Without one it
+    fails open, as an address without any lookup does.
+    """
+    each = latest_lookups(ip_lookups, ("ip", "looked_up_at"))
+    judged = evaluate_lookups(each, policy, ("ip", "looked_up_at")).select("ip", "looked_up_at", "allowed", "reason")
+    then = as_of_join(requests, judged, "client_ip", "received_at", "ip", "looked_up_at", "_then")
+    now = attach_ip_verdicts(then, build_ip_verdicts(ip_lookups, policy), policy)
+    unknown, none = _fail_open("maxmind_api_error"), F.col("_then").isNull()
+    allowed = F.when(none, unknown["allowed"]).otherwise(F.col("_then.allowed"))
+    return now.select("source", "request_id", "client_ip", "_then.looked_up_at", allowed.alias("allowed"),
+                      F.when(none, unknown["reason"]).otherwise(F.col("_then.reason")).alias("reason"),
+                      F.col("allowed").alias("allowed_now"), (allowed != F.col("allowed")).alias("changed"))

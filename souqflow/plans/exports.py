@@ -136,3 +136,9 @@ def pixel_event_log(spark: SparkSession, tables_dir: str, policy: Policy = DEFAU
 def webhook_delivery_log(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     e = IntakeExports(spark, tables_dir, policy)
     return X.webhook_log(e.sheet(), e.accepted(), e.t.delivery_receipts)
+
+
+def redelivery_queue(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY, as_of=None) -> DataFrame:
+    """Accepted orders that the sheet or an ad platform never took, with the payload to send again."""
+    e = IntakeExports(spark, tables_dir, policy, as_of)
+    return X.redelivery_queue(e.sheet(), e.outbox(), e.accepted(), e.t.delivery_receipts)

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import approx, reports
-from ..session import pin_session
-from ..sources.tables import Tables
+from ..operators import approx, orders, products, reach, reports, shoppers
+from ..session import materialize, pin_session, run_folder
+from ..sources.tables import Tables, distinct_requests
+from .traffic import with_client_ip
 
 
 def data_window(t: Tables) -> tuple[str, str]:
@@ -140,3 +141,35 @@ def city_sales(spark: SparkSession, tables_dir: str, aliases: dict[str, str] | N
     """Orders and revenue per city, with its different spellings counted as one."""
     pin_session(spark)
     return reports.city_sales(Tables(spark, tables_dir).shop_orders, aliases)
+
+
+def audience_reach(spark: SparkSession, tables_dir: str, periods: tuple[int, ...] = (1, 7, 28),
+                   summaries_path: str | None = None) -> DataFrame:
+    """Distinct sessions and addresses over the periods that end with each day, from stored daily summaries."""
+    pin_session(spark)
+    path = summaries_path or f"{run_folder(spark, 'audience')}/summaries"
+    reach.add_to_summaries(Tables(spark, tables_dir).analytics_events, path, "all")
+    return reach.audience_reach(reach.read_summaries(spark, path), periods)
+
+
+def linked_shoppers(spark: SparkSession, tables_dir: str, max_phones: int = 10) -> DataFrame:
+    """Phone numbers grouped by the addresses they order from, with the orders they lost."""
+    pin_session(spark)
+    t = Tables(spark, tables_dir)
+    phones = orders.normalize_order_phones(t.order_requests).select("request_id", F.col("phone_e164").alias("phone"))
+    requests = with_client_ip(distinct_requests(t.order_requests)).select("request_id", "client_ip").join(phones, "request_id")
+    return shoppers.linked_shoppers(materialize(requests), t.shop_orders, max_phones)
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every two products that share an order, and how much more often than chance they do."""
+    pin_session(spark)
+    t = Tables(spark, tables_dir)
+    return products.products_bought_together(t.shop_orders, t.order_items, t.products)
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units of each active product per day: two weeks back beside their forecast, and two weeks ahead."""
+    pin_session(spark)
+    t = Tables(spark, tables_dir)
+    return products.forecast_demand(t.products, t.shop_orders, t.order_items)

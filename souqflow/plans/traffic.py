@@ -121,3 +121,12 @@ def ingest_event_requests(spark: SparkSession, tables_dir: str, policy: Policy =
     ingest_event_requests_into(spark, t.event_requests, t.ip_lookups, f"{folder}/analytics_events",
                                f"{folder}/event_quarantine", policy)
     return read_events(spark, f"{folder}/analytics_events").select(*ev.EVENT_COLUMNS)
+
+
+def verdicts_at_arrival(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Every request by the newest lookup known when it arrived, and whether today's lookups judge it otherwise."""
+    t = _tables(spark, tables_dir)
+    requests = [with_client_ip(distinct_requests(log.select("request_id", "received_at", "x_real_ip", "x_forwarded_for", "peer_host")))
+                .select(F.lit(source).alias("source"), "request_id", "received_at", "client_ip")
+                for source, log in (("event", t.event_requests), ("order", t.order_requests))]
+    return risk.verdicts_at_arrival(materialize(requests[0].union(requests[1])), t.ip_lookups, policy)

@@ -156,6 +156,10 @@ TABLES: dict[str, list[Col]] = {
         Col("header_user_agent", S),
         Col("body", S, False),
     ],
+    "checkout_sessions": [
+        Col("request_id", S, False, unique=True, ref="order_requests"),
+        Col("session_id", S),
+    ],
     "ip_lookups": [
         Col("ip", S, False),
         Col("looked_up_at", T, False),
