@@ -8,6 +8,7 @@ the declared schema in fail-fast mode. Nothing is inferred from the data.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from urllib.parse import unquote
 
@@ -27,6 +28,8 @@ _WIDENING: dict[type, tuple[type, ...]] = {
     TimestampType: (TimestampNTZType,),
 }
 
+FOOTERS_AT_ONCE = 32
+
 
 def _fits(file_type: DataType, declared: DataType) -> bool:
     if file_type == declared:
@@ -46,20 +49,31 @@ def _default_column(col) -> Column:
     return F.lit(col.default).cast(col.dtype)
 
 
-def _files_by_schema(spark: SparkSession, path: str) -> list[tuple[StructType, list[str]]]:
-    """The table's files grouped by their own schema, from the footers."""
+def _files_by_schema(spark: SparkSession, name: str, path: str) -> list[tuple[StructType, list[str]]]:
+    """The table's files, grouped by their own schema where defaults depend on it.
+
+    Spark itself reads a column that a file lacks as null. So footers are only needed for columns with
+    another default, and large raw logs have none. They are read side by side.
+    """
     whole = spark.read.parquet(path)
-    files = whole.inputFiles()
+    files = whole.inputFiles() if any(c.default is not None for c in columns(name)) else []
     if len(files) < 2:
         return [(whole.schema, [path])]
     jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
-    groups: dict[str, list[str]] = {}
-    for file in files:
+
+    def schema_of(file: str) -> str:
         source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(
             jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file)), conf)
         footer = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
-        groups.setdefault(footer.getFooter().getFileMetaData().getSchema().toString(), []).append(unquote(file))
-        footer.close()
+        try:
+            return footer.getFooter().getFileMetaData().getSchema().toString()
+        finally:
+            footer.close()
+
+    groups: dict[str, list[str]] = {}
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        for file, schema in zip(files, pool.map(schema_of, files)):
+            groups.setdefault(schema, []).append(unquote(file))
     if len(groups) == 1:
         return [(whole.schema, [path])]
     return [(spark.read.parquet(own[0]).schema, own) for own in groups.values()]
@@ -87,7 +101,7 @@ def load_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet")
     """
     cols = columns(name)
     if fmt == "parquet":
-        parts = [_typed_read(spark, name, schema, paths) for schema, paths in _files_by_schema(spark, path)]
+        parts = [_typed_read(spark, name, schema, paths) for schema, paths in _files_by_schema(spark, name, path)]
         return reduce(DataFrame.union, parts)
     if fmt == "json":
         raw = (spark.read.schema(struct_type(name)).option("mode", "FAILFAST")

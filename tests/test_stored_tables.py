@@ -2,15 +2,18 @@
 
 import datetime as dt
 import tempfile
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
 
 from souqflow.functions.ips import is_ip
+from souqflow.functions.text import canonical_uuid
 from souqflow.operators import orders as O
 from souqflow.operators import reports, retrieval, risk
 from souqflow.plans import exports, intake, traffic
 from souqflow.policy import Policy
+from souqflow.sources import tables
 from souqflow.sources.schemas import struct_type
 from souqflow.sources.sinks import append_new
 from souqflow.sources.tables import Tables, load_table
@@ -33,6 +36,36 @@ def test_defaults_fill_only_the_files_that_lack_a_column(spark):
         assert got == {"a": 500, "b": 199}
 
 
+def test_footers_are_read_only_for_defaults(spark, monkeypatch):
+    logs, catalog = _folder(), _folder()
+    for i in range(3):
+        spark.createDataFrame([(f"r{i}", "{}")], "request_id string, body string").coalesce(1).write.mode("append").parquet(logs)
+        spark.createDataFrame([(f"p{i}",)], "slug string").coalesce(1).write.mode("append").parquet(catalog)
+    opened = []
+    monkeypatch.setattr(tables, "unquote", lambda file: opened.append(file) or unquote(file))
+    assert {r.request_id: r.peer_host for r in load_table(spark, "event_requests", logs).collect()} == dict.fromkeys(["r0", "r1", "r2"])
+    assert not opened
+    assert {r.price_1 for r in load_table(spark, "products", catalog).collect()} == {199} and len(opened) == 3
+
+
+def test_patterns_end_with_the_text(spark):
+    body = '{"event_name":"click","session_id":"s1","occurred_at":"2026-05-20T12:00:00Z%s"}'
+    requests = spark.createDataFrame([(str(i), NOON, None, None, None, None, body % end) for i, end in enumerate(["", "\\n"])],
+                                     struct_type("event_requests"))
+    assert {r.request_id: r.valid for r in traffic.ev.validate_events(requests).collect()} == {"0": True, "1": False}
+    key = "0123456789abcdef0123456789abcdef"
+    keys = spark.createDataFrame([(key,), (key + "\n",)], "key string")
+    assert [r[0] is None for r in keys.select(canonical_uuid(F.col("key"))).collect()] == [False, True]
+
+
+def test_webhook_log_keeps_the_reply_as_it_came(spark):
+    reply = '{"b":1.50,"a":  2}'
+    sheet = spark.range(1).select(F.lit("o1").alias("order_uuid"), *[F.lit("x").alias(c) for c in exports.X.SHEET_COLUMNS])
+    receipts = spark.createDataFrame([("r1", "sheet", NOON, 200, reply, None)], struct_type("delivery_receipts"))
+    log = exports.X.webhook_log(sheet, spark.createDataFrame([("r1", "o1")], "request_id string, order_id string"), receipts)
+    assert log.first().response == reply
+
+
 class _Requests(Tables):
     """The folder's tables with other checkout requests."""
 
