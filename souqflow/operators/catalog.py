@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import stable_uuid
+from .joins import as_of_join
 
 PRODUCT_COLUMNS = ["id", "slug", "sku", "name_ar", "name_en", "price_1", "price_2", "price_3", "active",
                    "created_at", "updated_at"]
@@ -133,3 +134,54 @@ def replay_catalog_feed(products: DataFrame, updates: DataFrame) -> DataFrame:
     return j.select("slug", "sku", "price_1", "price_2", "price_3", "active",
                     F.when(new, F.col("_first_end")).otherwise(F.col("created_at")).alias("created_at"),
                     F.coalesce(F.col("days_changed"), F.lit(0)).cast("long").alias("days_changed"))
+
+
+def price_changes(products: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each usable update that changes a price of a stored product, when the feed is applied one by one:
+    ``update_id, product_id, changed_at, old_prices, new_prices``."""
+    prices = F.array("price_1", "price_2", "price_3")
+    in_order = Window.partitionBy("slug").orderBy("issued_at", "update_id")
+    known = products.select("slug", F.col("id").alias("product_id"), prices.alias("stored"))
+    fed = updates.where(_usable(updates)).select("slug", "update_id", "issued_at", prices.alias("new_prices")).join(known, "slug")
+    fed = fed.withColumn("old_prices", F.coalesce(F.lag("new_prices").over(in_order), "stored"))
+    return fed.where("old_prices <> new_prices").select("update_id", "product_id", F.col("issued_at").alias("changed_at"),
+                                                        "old_prices", "new_prices")
+
+
+def price_change_effects(products: DataFrame, updates: DataFrame, orders: DataFrame, order_items: DataFrame,
+                         days: int = 14) -> DataFrame:
+    """Units and revenue of each product before and after every change of its prices.
+
+    The time before begins at the product's previous change, the time after ends at its next one; both
+    last at most ``days`` and lie within the days that have orders. Each order line looks up the change
+    before it, which knows the one after it, so lines and changes are never paired.
+    """
+    span = orders.agg(F.date_trunc("day", F.min("created_at")).alias("opened"),
+                      (F.date_trunc("day", F.max("created_at")) + F.expr("interval 1 day")).alias("closed"))
+    order = Window.partitionBy("product_id").orderBy("changed_at", "update_id")
+    most = F.expr(f"interval {24 * days} hours")
+    at, begins, ends = F.col("changed_at"), F.lag("changed_at").over(order), F.lead("changed_at").over(order)
+    within = lambda time: F.least(F.greatest(time, F.col("opened")), F.col("closed"))
+    changes = price_changes(products, updates).crossJoin(F.broadcast(span)).select(  # one row
+        "*", within(F.greatest(at - most, begins)).alias("begins"), within(F.least(at + most, ends)).alias("ends"),
+        within(at).alias("turns")).withColumns({"next_id": F.lead("update_id").over(order), "next_begins": F.lead("begins").over(order)})
+    first = changes.groupBy("product_id").agg(F.min_by(F.struct("update_id", "begins"), F.struct("changed_at", "update_id")).alias("f"))
+    history = changes.select("product_id", "changed_at", "update_id", "ends", "next_id", "next_begins").union(first.select(
+        "product_id", F.lit("1900-01-01").cast("timestamp"), F.lit(None).cast("long"), F.lit(None).cast("timestamp"), "f.update_id", "f.begins"))
+    # Of changes at the same time only the last has a time after it.
+    history = history.groupBy("product_id", "changed_at").agg(F.max_by(F.struct("update_id", "ends", "next_id", "next_begins"),
+                                                                      F.coalesce("update_id", F.lit(0))).alias("c")).select("product_id", "changed_at", "c.*")
+    lines = order_items.select("order_id", "product_id", "quantity", "total_price").join(
+        orders.select(F.col("id").alias("order_id"), F.col("created_at").alias("at")), "order_id")
+    dated = as_of_join(lines, history, "product_id", "at", "product_id", "changed_at", "last", "day").where("last is not null")
+    sold = dated.select("quantity", "total_price", F.explode(F.array(
+        F.struct(F.when(F.col("at") < F.col("last.ends"), F.col("last.update_id")).alias("update_id"), F.lit(True).alias("after")),
+        F.struct(F.when(F.col("at") >= F.col("last.next_begins"), F.col("last.next_id")).alias("update_id"), F.lit(False).alias("after"))
+    )).alias("side")).where("side.update_id is not null").groupBy("side.update_id").agg(*[
+        F.sum(F.when(F.col("side.after") == after, F.col(c))).alias(f"{n}_{when}")
+        for c, n in (("quantity", "units"), ("total_price", "revenue")) for when, after in (("before", False), ("after", True))])
+    hours = lambda a, b: ((F.unix_micros(b) - F.unix_micros(a)) / 3.6e9)
+    return changes.join(sold, "update_id", "left").select(
+        "update_id", "product_id", "changed_at", "old_prices", "new_prices", hours(F.col("begins"), F.col("turns")).alias("hours_before"),
+        hours(F.col("turns"), F.col("ends")).alias("hours_after"),
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("units_before", "units_after", "revenue_before", "revenue_after")])

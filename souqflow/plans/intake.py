@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import orders as O
-from ..operators import risk
+from ..operators import recovery, risk
 from ..policy import DEFAULT_POLICY, Policy
 from ..session import pin_session, materialize, run_folder
 from ..sources.schemas import struct_type
@@ -293,3 +293,10 @@ def daily_batch_intake_into(spark: SparkSession, tables_dir: str, store_root: st
 def daily_batch_intake(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     store = daily_batch_intake_into(spark, tables_dir, run_folder(spark, "daily-intake"), policy)
     return store.outcomes().select("request_id", "error", "order_number", "total")
+
+
+def lost_checkouts(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Shoppers to call back: their checkout failed and no order of theirs came through since."""
+    t, verdicts = _setup(spark, tables_dir, policy)
+    prepared = O.prepare_orders(t.order_requests, t.products, verdicts, policy, keep=materialize)
+    return recovery.lost_checkouts(prepared.requests, t.shop_orders, t.products)

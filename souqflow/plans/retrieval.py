@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import reports
+from ..operators import reports, search
 from ..operators import retrieval as R
 from ..session import materialize, pin_session
 from ..sources.tables import Tables
@@ -50,3 +51,15 @@ def lookup_orders(spark: SparkSession, tables_dir: str, keys: DataFrame) -> Data
 def get_orders_by_id(spark: SparkSession, tables_dir: str, ids: DataFrame) -> DataFrame:
     t = _tables(spark, tables_dir)
     return R.get_orders(ids, t.shop_orders, t.order_items)
+
+
+def answer_search_list(spark: SparkSession, tables_dir: str, searches: DataFrame | None = None) -> DataFrame:
+    """The orders that each text of a long list finds: their number, revenue and the newest.
+
+    ``searches`` has a column ``search``; left out, every customer is searched by name and by the end of the phone.
+    """
+    pin_session(spark)
+    t = Tables(spark, tables_dir)
+    if searches is None:
+        searches = t.customers.select(F.col("name").alias("search")).union(t.customers.select(F.right("phone", F.lit(5))))
+    return search.answer_searches(searches, t.shop_orders)

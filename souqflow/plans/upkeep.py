@@ -79,3 +79,10 @@ def rebuild_customers_from_orders(spark: SparkSession, tables_dir: str) -> DataF
 def request_replay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return U.request_replay_report({"event": t.event_requests, "order": t.order_requests})
+
+
+def price_change_effects(spark: SparkSession, tables_dir: str, days: int = 14) -> DataFrame:
+    """What each product sold before and after every price change of the catalog feed."""
+    pin_session(spark)
+    t = Tables(spark, tables_dir)
+    return C.price_change_effects(t.products, t.catalog_updates, t.shop_orders, t.order_items, days)
