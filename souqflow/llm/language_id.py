@@ -21,23 +21,35 @@ LETTER = regex.compile(r"\p{L}")
 LEVEL = 6
 PIECE = 1 << 12  # longer texts are compressed in pieces, or they would become their own dictionary
 
+PLACES = 8  # parts that a sampled text gives
+
 
 def learn_dictionaries(labelled: DataFrame, documents: int = 200, size: int = 1 << 18) -> dict[str, bytes]:
     """Raw dictionary per language from ``labelled`` (``doc_id, text, lang``).
 
     At most ``documents`` texts of each language are read, chosen by a hash of their id,
-    and each gives an equal share of at most ``size`` bytes. Languages come in the order of
+    and each gives an equal share of at most ``size`` bytes, from places all over its text. Languages come in the order of
     how many documents have them. Rows without a text, letter or language teach nothing.
     """
     pick = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "text")
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     common = [r["lang"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").toLocalIterator()]
-    sample = (known.select("lang", "doc_id", F.substring("text", 1, size // 16).alias("text"))
+    length, part = F.char_length("text"), size // 16 // PLACES
+    spread = F.concat(*[F.substring(F.col("text"), F.floor((length - part) * i / (PLACES - 1)).cast("int") + 1, F.lit(part))
+                        for i in range(PLACES)])
+    sample = (known.select("lang", "doc_id", F.when(length > part * PLACES, spread).otherwise(F.col("text")).alias("text"))
               .withColumn("place", F.row_number().over(pick)).where(F.col("place") <= documents))
     texts: dict[str, list[bytes]] = {}
     for row in sample.orderBy("lang", "place").toLocalIterator():
         texts.setdefault(row["lang"], []).append(row["text"].lower().encode())
-    return {lang: b"\n".join(t[:max(256, size // len(found))] for t in found)[:size] for lang in common for found in [texts[lang]]}
+    return {lang: b"\n".join(_spread(t, max(256, size // len(found))) for t in found)[:size] for lang in common for found in [texts[lang]]}
+
+
+def _spread(text: bytes, size: int) -> bytes:
+    """At most ``size`` bytes of ``text``, in equal parts from its beginning to its end."""
+    part = size // PLACES
+    return text if len(text) <= size else b"".join(
+        text[at:at + part] for at in ((len(text) - part) * i // (PLACES - 1) for i in range(PLACES)))
 
 
 def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = 0.005) -> DataFrame:

@@ -58,7 +58,7 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """Predicted language of each document.
+    """Predicted language of each document, and whether it stands out from the next one.
 
     A quarter of the documents, chosen by the CRC-32 of their id, is held out from learning.
     """
@@ -66,7 +66,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     dictionaries = language_id.learn_dictionaries(docs.where(~held_out))
     return language_id.identify_languages(docs, dictionaries).select(
-        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

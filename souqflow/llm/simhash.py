@@ -52,11 +52,15 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3,
         "bucket", _leading_block(blocks))
     links = in_cells(buckets, ["block", "bucket"], "fingerprint", cell_rows).mapInArrow(
         lambda batches: _bucket_links(batches, blocks, max_bits), "a long, b long")
-    same_doc = prints.where("doc_id is not null").join(classes, "fingerprint").select("doc_id", "first_doc")
-    groups = connected_components(links.union(same_doc)).toDF("doc", "component_id")
-    joined = prints.join(groups, prints["doc_id"] == groups["doc"], "left")
-    return joined.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
-                         F.coalesce("component_id", "doc_id").alias("component_id"))
+    # Classes stand for their documents. Only an id with several fingerprints links classes by itself.
+    several = prints.where("doc_id is not null").groupBy("doc_id").agg(
+        F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high")).where("low <> high").select("doc_id")
+    same_doc = prints.join(several, "doc_id").join(classes, "fingerprint").select("doc_id", "first_doc")
+    groups = connected_components(links.union(same_doc)).toDF("first_doc", "component")
+    found = classes.join(groups, "first_doc", "left").select("fingerprint", F.coalesce("component", "first_doc").alias("component"))
+    return prints.join(found, "fingerprint", "left").select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        F.when(F.col("doc_id").isNotNull(), F.col("component")).alias("component_id"))
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:

@@ -94,6 +94,19 @@ def test_languages_of_unseen_texts(make_docs):
     assert language_id.identify_languages(make_docs(["text"]), {}).first().lang_pred == "und"
 
 
+def test_languages_are_learned_from_whole_texts(make_docs):
+    r = random.Random(10)
+    header = " ".join(r.choices("home menu search login terms privacy contact".split(), k=9000))
+    words = {"en": "the house and river with some light over".split(), "de": "das haus und fluss mit etwas licht über".split()}
+    texts = [(lang, header + " " + " ".join(r.choices(w, k=30000))) for lang, w in words.items() for _ in range(3)]
+    docs = make_docs([t for _, t in texts]).drop("lang")
+    langs = docs.sparkSession.createDataFrame([(i, lang) for i, (lang, _) in enumerate(texts)], "doc_id long, lang string")
+    learned = language_id.learn_dictionaries(docs.join(langs, "doc_id"))
+    new = make_docs([" ".join(r.choices(w, k=60)) for w in words.values()])
+    out = sorted(language_id.identify_languages(new, learned).collect())
+    assert [(x.lang_pred, x.accepted) for x in out] == [("en", True), ("de", True)]
+
+
 def test_quality_model_drops_noise(make_docs, spark):
     r = random.Random(4)
     good = [" ".join(r.choices("calm river under bright morning light".split(), k=60)) for _ in range(200)]
