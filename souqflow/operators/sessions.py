@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions import json as J
 from ..functions.ips import strip
+from .joins import salted_lookup_join
 
 # Steps of the funnel; an accepted order is the fifth.
 STEPS = ("page_view", "product_view", "click", "checkout_open")
@@ -85,3 +86,33 @@ def revenue_by_source(events: DataFrame, orders: DataFrame) -> DataFrame:
     out = rows.groupBy("source").agg(*[F.sum(c).cast("long").alias(n) for c, n in (
         ("session", "sessions"), ("buyer", "buyers"), ("orders", "orders"), ("revenue", "revenue"))])
     return out.withColumn("buyer_share", F.coalesce(F.try_divide("buyers", "sessions"), F.lit(0.0)))
+
+
+def checkout_moments(events: DataFrame, orders: DataFrame) -> DataFrame:
+    """What tells whether a session left its checkout: ``session_id, at, request_id, kind, product_slug``.
+
+    ``kind`` is ``open`` for an opened checkout, ``view`` for another event with a product, and ``order``.
+    Repeated rows do no harm to :func:`abandoned_checkouts`.
+    """
+    kind = F.when(F.col("event_name") == "checkout_open", "open").when(F.col("product_slug").isNotNull(), "view")
+    seen = events.select("session_id", F.col("occurred_at").alias("at"), "request_id", kind.alias("kind"), "product_slug")
+    return seen.where("kind is not null").unionByName(orders.where("session_id is not null").select(
+        "session_id", F.col("received_at").alias("at"), "request_id", F.lit("order").alias("kind"),
+        F.lit(None).cast("string").alias("product_slug")))
+
+
+def abandoned_checkouts(moments: DataFrame, now: Column, minutes: int = 60) -> DataFrame:
+    """Sessions whose last opened checkout is ``minutes`` old at ``now`` and brought no order since:
+    ``session_id, opened_at, product_slug``, with the product seen last until then.
+
+    It depends on the moments alone, not on their order, so late ones correct the list.
+    """
+    last = moments.groupBy("session_id").agg(F.max(F.when(F.col("kind") == "open", F.col("at"))).alias("opened_at"),
+                                             F.max(F.when(F.col("kind") == "order", F.col("at"))).alias("ordered_at"))
+    left = last.where((F.col("ordered_at").isNull() | (F.col("ordered_at") < F.col("opened_at")))
+                      & (F.timestamp_add("MINUTE", F.lit(minutes), "opened_at") <= now)).select(
+        F.col("session_id").alias("session"), "opened_at")
+    seen = salted_lookup_join(moments.where("product_slug is not null"), left, "session_id", "session", "request_id", "inner")
+    product = seen.where("at <= opened_at").groupBy("session").agg(
+        F.max_by("product_slug", F.struct("at", "request_id")).alias("product_slug"))
+    return left.join(product, "session", "left").withColumnRenamed("session", "session_id")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import approx, orders, products, reach, reports, shoppers
+from ..operators import approx, orders, products, reach, reports, shopper_value, shoppers
 from ..session import materialize, pin_session, run_folder
 from ..sources.tables import Tables, distinct_requests
 from .traffic import with_client_ip
@@ -173,3 +173,9 @@ def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     pin_session(spark)
     t = Tables(spark, tables_dir)
     return products.forecast_demand(t.products, t.shop_orders, t.order_items)
+
+
+def customer_value_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each customer spends: the last four weeks beside their forecast, and the next four."""
+    pin_session(spark)
+    return shopper_value.forecast_spending(Tables(spark, tables_dir).shop_orders)

@@ -19,7 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import events as ev
 from ..operators import exports as X
-from ..operators import risk
+from ..operators import orders as O
+from ..operators import risk, sessions
 from ..plans.intake import IntakeStore, run_batch
 from ..plans.traffic import EVENT_TABLE_SCHEMA
 from ..policy import DEFAULT_POLICY, Policy
@@ -198,6 +199,38 @@ def stream_orders(requests: DataFrame, store: IntakeStore, products: DataFrame,
     return _start(requests.dropDuplicates(["request_id"]), batch, checkpoint, available_now, "order-intake")
 
 
+# -- abandoned checkouts -----------------------------------------------------
+
+def stream_checkouts(event_requests: DataFrame, order_requests: DataFrame, checkout_sessions: DataFrame, products: DataFrame,
+                     verdicts: DataFrame | None, path: str, checkpoint: str, policy: Policy = DEFAULT_POLICY,
+                     available_now: bool = True) -> StreamingQuery:
+    """Note what browser sessions do at the checkout while events and orders stream in.
+
+    Both streams run in one query, so one checkpoint covers them. A micro-batch only adds its own moments and
+    the latest arrival it saw; ``read_abandoned_checkouts`` makes the list from them at any time.
+    Requests delivered twice need no state, as a moment counts once however often it is noted.
+    """
+    def batch(df: DataFrame, batch_id: int) -> None:
+        df = materialize(df)
+        raw_events, raw_orders = (df.where(F.col("log") == log).drop("log") for log in ("events", "orders"))
+        events, _ = ev.screen_event_requests(raw_events, verdicts, policy, keep=materialize)
+        accepted = O.prepare_orders(raw_orders, products, verdicts, policy, keep=materialize).requests.where("_outcome_error is null")
+        moments = sessions.checkout_moments(events.where("valid_for_metrics"), accepted.join(checkout_sessions, "request_id"))
+        arrival = raw_events.agg(F.max("received_at").alias("at")).where("at is not null").withColumn("kind", F.lit("arrival"))
+        write_batch(moments.unionByName(arrival, allowMissingColumns=True), path, batch_id)
+
+    both = event_requests.withColumn("log", F.lit("events")).unionByName(order_requests.withColumn("log", F.lit("orders")))
+    return _start(both, batch, checkpoint, available_now, "checkouts")
+
+
+def read_abandoned_checkouts(spark: SparkSession, path: str, minutes: int = 60) -> DataFrame:
+    """Sessions to remind of their checkout, as of the latest event that has arrived."""
+    noted = spark.read.parquet(path)
+    arrival = F.col("kind") == "arrival"
+    now = noted.where(arrival).agg(F.max("at")).scalar()
+    return sessions.abandoned_checkouts(noted.where(~arrival), now, minutes)
+
+
 def read_batches(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Every micro-batch part of an append-only output, without the batch column."""
     return spark.read.format(fmt).load(path).drop(BATCH_COL)
