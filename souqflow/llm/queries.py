@@ -47,9 +47,9 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unigram_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Subword ids of each document by the best unigram segmentation."""
+    """Subword ids of each document by the best unigram segmentation, and the text that they decode to."""
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return unigram.encode_documents(_documents(spark, folder), model)
+    return unigram.decode_documents(unigram.encode_documents(_documents(spark, folder), model), model)
 
 
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,10 +12,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame
 
 from .common import text_bytes
 
@@ -64,9 +64,22 @@ def load_pieces(model_path: str) -> tuple[list[bytes], np.ndarray, np.ndarray, d
                 raise ValueError(f"piece {text!r} crosses words")
             normal[text.encode()] = i
             pieces.append(text.replace(MARK, " ").encode())
+    own = list(normal.values())
+    scores[own] = log_scores(scores[own])
     return pieces, scores, byte_ids, normal
 
 
+def log_scores(scores: np.ndarray) -> np.ndarray:
+    """Log probabilities of pieces from a model's scores.
+
+    A unigram model has them already. The scores of a merge model are negative ranks, all whole, whose sum would
+    favour many early pieces over one later piece; by Zipf's law the piece of rank r has a share of 1 / (r + 1).
+    """
+    if (scores != np.round(scores)).any():
+        return scores
+    return -np.log(1 - scores) - np.log((1 / (1 - scores)).sum())
+
+
 def build_trie(ids: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Double-array trie: the child of node n by byte c is ``base[n] + c`` if ``check`` there is n."""
     children: list[dict[int, int]] = [{}]
@@ -191,21 +204,29 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
 
 
 def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
-    """Texts of ``doc_id, ids``: the exact inverse of :func:`encode_documents`.
+    """``doc_id, ids`` with the ``text`` they stand for: the exact inverse of :func:`encode_documents`.
 
     Null ids give a null text; null, control and unknown ids in a list give nothing.
     """
     pieces = encoded.sparkSession.sparkContext.broadcast(load_pieces(model_path)[0])
-
-    @F.pandas_udf(T.StringType())
-    def decode(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda x: None if x is None else decode_ids(x, pieces.value))
-    return encoded.select("doc_id", decode("ids").alias("text"))
+    return encoded.select("doc_id", "ids").mapInArrow(
+        lambda batches: _decode(batches, pieces.value), "doc_id long, ids array<int>, text string")
 
 
-def decode_ids(ids, pieces: list[bytes]) -> str:
-    text = b"".join([pieces[int(i)] for i in ids if i == i and i is not None])
-    return text.removeprefix(b" ").decode("utf-8", "replace")
+def _decode(batches: Iterator[pa.RecordBatch], pieces: list[bytes]) -> Iterator[pa.RecordBatch]:
+    known = pa.array([*pieces, b""], pa.binary())
+    for batch in batches:
+        ids = batch["ids"]
+        begins = pc.fill_null(pc.list_value_length(ids), 0).to_numpy().cumsum()
+        spelled = known.take(pc.fill_null(ids.flatten(), len(pieces)))
+        text = pc.binary_join(pa.ListArray.from_arrays(pa.array(np.r_[0, begins].astype(np.int32)), spelled), b"")
+        text = pc.if_else(pc.starts_with(text, b" "), pc.binary_replace_slice(text, 0, 1, b""), text)
+        try:
+            text = text.cast(pa.string())
+        except pa.ArrowInvalid:  # ids that don't come from a text
+            text = pa.array([t.decode("utf-8", "replace") for t in text.to_pylist()], pa.string())
+        text = pc.if_else(ids.is_valid(), text, pa.scalar(None, pa.string()))
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], ids, text], ["doc_id", "ids", "text"])
 
 
 def split_words(text: str) -> list[str]:

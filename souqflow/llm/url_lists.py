@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from ..operators.joins import as_of_join, salted_lookup_join
+
 HOST = r"^\s*[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?([^/:?#\s]+)"
 
 
@@ -34,17 +36,23 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
     Captures without a readable host or a time match nothing and are kept. Repeated rows
     each get the same verdict. An empty table gives no rows; an empty list keeps all.
-    Hosts are judged once per fetch time, before the captures are joined to the verdicts.
+    Hosts are judged once per fetch time, before the captures are joined to the verdicts. Suffixes that are on no
+    list, such as bare top-level domains, are dropped first. Captures and intervals of a domain are then merged in time order, hour
+    by hour, so no pairs are formed and a busy domain is spread over as many tasks as it has hours.
     """
     pages = captures.select("page_id", host_of(F.col("url")).alias("host"), "fetched_at")
     asked = pages.select("host", "fetched_at").where("host is not null and fetched_at is not null").distinct()
+    intervals = entry_intervals(entries)
     labels = F.split("host", r"\.")
-    domains = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                          lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    active = (F.col("valid_from") <= F.col("fetched_at")) & (
-        F.col("valid_to").isNull() | (F.col("fetched_at") < F.col("valid_to")))
-    verdicts = asked.withColumn("domain", F.explode(domains)).join(entry_intervals(entries), "domain").where(active).groupBy(
-        "host", "fetched_at").agg(F.max_by(F.struct("domain", "action"), F.length("domain")).alias("entry"))
+    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)),
+                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    listed = salted_lookup_join(asked.select("host").distinct().withColumn("suffix", F.explode(suffixes)),
+                                intervals.select("domain").distinct(), "suffix", "domain", "host", "inner")
+    dated = asked.join(listed.select("host", "domain"), "host")
+    latest = as_of_join(dated, intervals, "domain", "fetched_at", "domain", "valid_from", "entry")
+    active = F.col("entry.valid_to").isNull() | (F.col("fetched_at") < F.col("entry.valid_to"))
+    verdicts = latest.where(F.col("entry").isNotNull() & active).groupBy("host", "fetched_at").agg(
+        F.max_by("entry", F.length("domain")).alias("entry"))
     return pages.join(verdicts, ["host", "fetched_at"], "left").select(
         "page_id", "host", "entry.domain", "entry.action",
         F.coalesce(F.col("entry.action") != "block", F.lit(True)).alias("kept"))

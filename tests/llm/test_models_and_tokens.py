@@ -26,6 +26,22 @@ def test_unigram_round_trip_and_best_path(make_docs, tokenizer_dir):
         best[end] = max(best[s] + scores[word[s:end]] for s in range(end) if word[s:end] in scores)
     ids, _ = unigram.encode_words([word.encode()], vocabulary)
     assert vocabulary.scores[ids].sum() == pytest.approx(best[-1])
+    house = unigram.encode_words(["▁house".encode()], vocabulary)[0]
+    assert [vocabulary.pieces[i] for i in house] == [b" house"]  # not spelled in shorter, earlier pieces
+
+
+def test_decoding_of_odd_ids(spark, tokenizer_dir):
+    model = f"{tokenizer_dir}/piece_bpe_32k.model"
+    _, _, byte_ids, normal = unigram.load_pieces(model)
+    a, house = normal["▁a".encode()], normal["▁house".encode()]
+    rows = [(0, None), (1, []), (2, [a, None, 1, house]), (3, [int(byte_ids[255]), a]), (None, [house]), (2, [a])]
+    got = unigram.decode_documents(spark.createDataFrame(rows, "doc_id long, ids array<int>"), model).collect()
+    assert [r.text for r in got] == [None, "", "a house", "\ufffd a", "house", "a"]
+
+
+def test_log_scores_of_ranks_are_shares():
+    assert np.exp(unigram.log_scores(np.array([0.0, -2, -1]))) == pytest.approx([6 / 11, 2 / 11, 3 / 11])
+    assert unigram.log_scores(np.array([-1.5, -0.3])).tolist() == [-1.5, -0.3]
 
 
 def test_packing(make_docs, tokenizer_dir):
@@ -183,3 +199,24 @@ def test_url_lists_hold_at_fetch_time(spark):
     out = {r.page_id: r.kept for r in url_lists.judge_captures(captures, entries).collect()}
     assert out == {i: keep for i, (*_, keep) in enumerate(rows)}
     assert url_lists.judge_captures(captures, entries.limit(0)).where("kept").count() == len(rows)
+
+
+def test_url_verdicts_match_a_walk_over_all_entries(spark):
+    r = random.Random(8)
+    day = lambda n: dt.datetime(2025, 1, 1) + dt.timedelta(hours=9 * n)
+    domains = ["com", "a.com", "b.a.com", "c.com", "x.b.a.com", "org"]
+    entries = [(r.choice(domains), r.choice(["block", "allow", "remove"]), day(r.randint(0, 20))) for _ in range(60)]
+    pages = [(i, r.choice([*domains, "z.a.com", "y.x.b.a.com", "net", "acom"]), day(r.randint(0, 24))) for i in range(400)]
+    want = {}
+    for page, host, at in pages:
+        active = []
+        for domain in domains:
+            past = [(-when.timestamp(), action) for d, action, when in entries if d == domain and when <= at]
+            if (host == domain or host.endswith("." + domain)) and past and min(past)[1] != "remove":
+                active.append((len(domain), domain, min(past)[1]))
+        want[page] = max(active)[1:] if active else (None, None)
+    out = url_lists.judge_captures(
+        spark.createDataFrame([(i, f"https://{h}/p", at) for i, h, at in pages], "page_id long, url string, fetched_at timestamp"),
+        spark.createDataFrame(entries, "domain string, action string, listed_at timestamp")).collect()
+    assert {x.page_id: (x.domain, x.action) for x in out} == want
+    assert all(x.kept == (x.action != "block") for x in out) and len(out) == 400
