@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ LITERAL_MARK = ""  # stands for a marker in the text itself; no word is empty
 UNKNOWN_PENALTY = 10.0
 WORDS_HELD = 300_000
 BYTES_AT_ONCE = 1 << 20
+IDS_AT_ONCE = 1 << 18
 
 
 @dataclass
@@ -216,17 +218,24 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
 def _decode(batches: Iterator[pa.RecordBatch], pieces: list[bytes]) -> Iterator[pa.RecordBatch]:
     known = pa.array([*pieces, b""], pa.binary())
     for batch in batches:
-        ids = batch["ids"]
-        begins = pc.fill_null(pc.list_value_length(ids), 0).to_numpy().cumsum()
-        spelled = known.take(pc.fill_null(ids.flatten(), len(pieces)))
-        text = pc.binary_join(pa.ListArray.from_arrays(pa.array(np.r_[0, begins].astype(np.int32)), spelled), b"")
-        text = pc.if_else(pc.starts_with(text, b" "), pc.binary_replace_slice(text, 0, 1, b""), text)
-        try:
-            text = text.cast(pa.string())
-        except pa.ArrowInvalid:  # ids that don't come from a text
-            text = pa.array([t.decode("utf-8", "replace") for t in text.to_pylist()], pa.string())
-        text = pc.if_else(ids.is_valid(), text, pa.scalar(None, pa.string()))
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], ids, text], ["doc_id", "ids", "text"])
+        ends = pc.fill_null(pc.list_value_length(batch["ids"]), 0).to_numpy().cumsum(dtype=np.int64)
+        cuts = np.flatnonzero(np.diff(ends // IDS_AT_ONCE)) + 1
+        for low, high in pairwise([0, *cuts.tolist(), batch.num_rows]):
+            part = batch.slice(low, high - low)
+            yield pa.RecordBatch.from_arrays([part["doc_id"], part["ids"], _decode_part(part["ids"], known)], ["doc_id", "ids", "text"])
+
+
+def _decode_part(ids: pa.ListArray, known: pa.BinaryArray) -> pa.StringArray:
+    """Texts of a few documents; the last of the ``known`` pieces is empty."""
+    ends = pc.fill_null(pc.list_value_length(ids), 0).to_numpy().cumsum()
+    spelled = known.take(pc.fill_null(ids.flatten(), len(known) - 1))
+    text = pc.binary_join(pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)), spelled), b"")
+    text = pc.if_else(pc.starts_with(text, b" "), pc.binary_replace_slice(text, 0, 1, b""), text)
+    try:
+        text = text.cast(pa.string())
+    except pa.ArrowInvalid:  # ids that don't come from a text
+        text = pa.array([t.decode("utf-8", "replace") for t in text.to_pylist()], pa.string())
+    return pc.if_else(ids.is_valid(), text, pa.scalar(None, pa.string()))
 
 
 def split_words(text: str) -> list[str]:
@@ -245,21 +254,18 @@ def split_words(text: str) -> list[str]:
 def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
     known: dict[str, bytes] = {}  # ids as 32-bit integers
     for batch in batches:
-        texts, offsets, values = batch["text"], [0], []
         part: list[list[str]] = []
-        size = 0
-        for i, text in enumerate(texts):
+        size, first = 0, 0
+        for i, text in enumerate(batch["text"]):
             text = text.as_py()
             part.append(split_words(text.decode("utf-8", "replace")) if text else [])
             size += len(text)
-            if size >= BYTES_AT_ONCE or i + 1 == len(texts):
-                for words in _encode_part(part, known, vocabulary):
-                    values.append(words)
-                    offsets.append(offsets[-1] + len(words) // 4)
-                part, size = [], 0
-        ids = pa.array(np.frombuffer(b"".join(values), np.int32))
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.ListArray.from_arrays(pa.array(np.array(offsets, np.int32)), ids)], ["doc_id", "ids"])
+            if size >= BYTES_AT_ONCE or i + 1 == batch.num_rows:
+                values = list(_encode_part(part, known, vocabulary))
+                offsets = np.cumsum([0, *(len(v) // 4 for v in values)]).astype(np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(values), np.int32)))
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(first, len(part)), ids], ["doc_id", "ids"])
+                part, size, first = [], 0, i + 1
 
 
 def _encode_part(texts: list[list[str]], known: dict[str, bytes], vocabulary: Vocabulary) -> Iterator[bytes]:

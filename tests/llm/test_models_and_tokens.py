@@ -30,6 +30,13 @@ def test_unigram_round_trip_and_best_path(make_docs, tokenizer_dir):
     assert [vocabulary.pieces[i] for i in house] == [b" house"]  # not spelled in shorter, earlier pieces
 
 
+def test_long_texts_come_back_in_parts(make_docs, tokenizer_dir):
+    model, r = f"{tokenizer_dir}/piece_bpe_32k.model", random.Random(12)
+    texts = [" ".join(r.choices(["alpha", "beta", "été", ""], k=r.choice([0, 5, 400_000]))) for _ in range(12)]
+    rows = unigram.decode_documents(unigram.encode_documents(make_docs(texts).coalesce(1), model), model).collect()
+    assert {x.doc_id: x.text for x in rows} == dict(enumerate(texts)) and len(rows) == 12
+
+
 def test_decoding_of_odd_ids(spark, tokenizer_dir):
     model = f"{tokenizer_dir}/piece_bpe_32k.model"
     _, _, byte_ids, normal = unigram.load_pieces(model)
