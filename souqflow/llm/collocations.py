@@ -3,8 +3,8 @@
 Texts are turned into word numbers once, in blocks that list their own words. A phrase can only be
 frequent if all its parts are. Each length is therefore sifted by the length before it: tasks count
 hashed phrases whose parts passed, and what falls short of the threshold is gone. The few phrases
-left stand in double-array tries, which are broadcast one bounded shard at a time; tasks walk all
-word positions through them together and count.
+left stand in tries, which are broadcast one bounded shard at a time; tasks walk all word positions
+through them together and count.
 """
 
 from __future__ import annotations
@@ -185,12 +185,17 @@ def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield block(lang)
 
 
+def _listed(words: pa.ListScalar) -> np.ndarray:
+    """A block's words; an array of strings is made much faster than a list."""
+    return words.values.to_numpy(zero_copy_only=False)
+
+
 def _word_codes(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[np.ndarray]:
     """Texts as word codes, with -1 for rare words and breaks."""
     for batch in batches:
         for row in range(batch.num_rows):
             lang = batch["lang"][row].as_py().encode() + b"\t"
-            codes = np.fromiter((xxhash.xxh64_intdigest(lang + w.encode(), 42) & 0xFFFFFFFF for w in batch["words"][row].as_py()),
+            codes = np.fromiter((xxhash.xxh64_intdigest(lang + w.encode(), 42) & 0xFFFFFFFF for w in _listed(batch["words"][row])),
                                 np.int64)
             codes[~_taken(frequent, codes >> 32 - SIEVE_BITS)] = -1
             codes[0] = -1
@@ -225,33 +230,46 @@ def _sift_triples(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, frequ
 
 @dataclass
 class PhraseTrie:
-    """Double-array trie over words: word c leads from node n to ``target[base[n] + c]`` if ``check`` there is n.
+    """Trie over words, with all its steps in one hash table, so that building it takes time in proportion to them.
 
-    The first word of a phrase leads to the node of its own number. ``accepts`` gives each node the
-    place of its phrase in ``ids``, or -1.
+    Word c leads from node n by the step ``n * size + c``. The first word of a phrase leads to the node
+    of its own number, below ``size``. ``accepts`` gives each node the place of its phrase in ``ids``, or -1.
     """
 
     numbers: dict[str, dict[str, int]]
-    base: np.ndarray
-    check: np.ndarray
+    size: int
+    steps: np.ndarray
     target: np.ndarray
     accepts: np.ndarray
     ids: np.ndarray
 
+    def follow(self, node: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """The nodes that the words lead to, -1 where there is no step."""
+        step = node * self.size + word
+        slot = _home(step, len(self.steps))
+        out = np.full(len(step), -1)
+        left = np.flatnonzero(word >= 0)
+        while len(left):
+            held = self.steps[slot[left]]
+            found = held == step[left]
+            out[left[found]] = self.target[slot[left[found]]]
+            left = left[~found & (held >= 0)]
+            slot[left] = (slot[left] + 1) % len(self.steps)
+        return out
+
 
 def build_trie(phrases: pa.Table) -> PhraseTrie:
     """Trie of the rows ``lang, first, second, third, id``."""
     numbers: dict[str, dict[str, int]] = {}
     words, size = [], 0
-    langs = phrases["lang"].to_pylist()
+    langs = phrases["lang"].to_numpy()
     for column in ("first", "second", "third"):
-        placed = np.full(len(langs), -1)
-        for i, (lang, word) in enumerate(zip(langs, phrases[column].to_pylist())):
-            if word is not None:
-                own = numbers.setdefault(lang, {})
-                placed[i] = own.setdefault(word, size)
-                size += placed[i] == size
-        words.append(placed)
+        placed = []
+        for lang, word in zip(langs, phrases[column].to_numpy()):
+            number = -1 if word is None else numbers.setdefault(lang, {}).setdefault(word, size)
+            size += number == size
+            placed.append(number)
+        words.append(np.array(placed, np.int64))
     first, second, third = words
     pairs, pair = np.unique(first * size + second, return_inverse=True)
     long = np.flatnonzero(third >= 0)
@@ -261,40 +279,28 @@ def build_trie(phrases: pa.Table) -> PhraseTrie:
     ends = size + pair
     ends[long] = size + len(pairs) + triple
     accepts[ends] = np.arange(len(langs))
-    steps = np.concatenate([pairs, triples])
-    return PhraseTrie(numbers, *_double_array(steps // max(size, 1), steps % max(size, 1), size, nodes), accepts,
-                      phrases["id"].to_numpy())
+    return PhraseTrie(numbers, size, *_step_table(np.concatenate([pairs, triples]), size), accepts, phrases["id"].to_numpy())
 
 
-def _double_array(parent: np.ndarray, code: np.ndarray, first_child: int, nodes: int
-                  ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Place the steps (parent, code), sorted by parent; step i leads to node ``first_child + i``.
+def _home(step: np.ndarray, room: int) -> np.ndarray:
+    """The slot at which the search for a step begins; ``room`` is a power of two."""
+    mixed = step.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return (mixed >> np.uint64(65 - room.bit_length())).astype(np.int64)
 
-    Large families go first, at random offsets that are free; only children fill the gaps.
-    """
-    room = first_child + 4 * len(parent) + 64  # no step is placed below first_child, where childless nodes look
-    free = np.ones(room, bool)
-    free[:first_child], free[-1] = False, False
-    base, slot = np.zeros(nodes, np.int64), np.zeros(len(parent), np.int64)
-    owner, start, family = np.unique(parent, return_index=True, return_counts=True)
-    random = np.random.default_rng(0)
-    for i in np.argsort(-family, kind="stable")[:np.count_nonzero(family > 1)].tolist():
-        codes = code[start[i]:start[i] + family[i]]
-        lowest, highest = first_child - codes[0], room - codes[-1]
-        while True:
-            offsets = random.integers(lowest, highest, 16)
-            fits = free[offsets[:, None] + codes].all(axis=1)
-            if fits.any():
-                break
-        base[owner[i]] = offsets[fits.argmax()]
-        slot[start[i]:start[i] + family[i]] = base[owner[i]] + codes
-        free[base[owner[i]] + codes] = False
-    only = start[family == 1]
-    slot[only] = np.flatnonzero(free)[:len(only)]
-    base[parent[only]] = slot[only] - code[only]
-    check, target = np.full(room, -1), np.zeros(room, np.int64)
-    check[slot], target[slot] = parent, first_child + np.arange(len(parent))
-    return base, check, target
+
+def _step_table(step: np.ndarray, first_child: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash table of different steps; step i leads to node ``first_child + i``. At least three quarters stay free."""
+    room = 1 << (4 * len(step) + 1).bit_length()
+    steps, target = np.full(room, -1), np.zeros(room, np.int64)
+    slot = _home(step, room)
+    left = np.arange(len(step))
+    while len(left):
+        free = left[steps[slot[left]] < 0]
+        steps[slot[free]] = step[free]
+        left = left[steps[slot[left]] != step[left]]
+        slot[left] = (slot[left] + 1) % room
+    target[slot] = first_child + np.arange(len(step))
+    return steps, target
 
 
 def _count_in_trie(batches: Iterator[pa.RecordBatch], trie: PhraseTrie) -> Iterator[pa.RecordBatch]:
@@ -302,16 +308,15 @@ def _count_in_trie(batches: Iterator[pa.RecordBatch], trie: PhraseTrie) -> Itera
     counts = np.zeros(len(trie.ids), np.int64)
     for batch in batches:
         for row in range(batch.num_rows):
-            own, listed = trie.numbers.get(batch["lang"][row].as_py(), {}), batch["words"][row].as_py()
+            own, listed = trie.numbers.get(batch["lang"][row].as_py(), {}), _listed(batch["words"][row])
             words = np.fromiter(map(own.get, listed, repeat(-1)), np.int64, len(listed))
             words = words[np.frombuffer(batch["text"][row].as_buffer(), np.int32)]
             at = np.flatnonzero(words >= 0)
             node = words[at]
             while len(at):
                 at = at + 1  # a text ends with a break, so no position runs past the end
-                slot = np.minimum(trie.base[node] + words[at], len(trie.check) - 1)
-                goes_on = trie.check[slot] == node
-                at, node = at[goes_on], trie.target[slot[goes_on]]
+                node = trie.follow(node, words[at])
+                at, node = at[node >= 0], node[node >= 0]
                 accepted = trie.accepts[node]
                 counts += np.bincount(accepted[accepted >= 0], minlength=len(counts))
     seen = np.flatnonzero(counts)

@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from souqflow.llm import collocations
@@ -63,6 +65,25 @@ def test_scores_are_exact_beyond_64_bits(spark):
         1_000_000 * 9_000_000_001 ** 2 // (9_000_000_002 * 9_000_000_003)
 
 
+def test_trie_of_many_words_with_many_followers():
+    r = random.Random(3)
+    names = [f"w{i}" for i in range(20_000)]
+    phrases = [("en", a, b, None) for a in names[:2000] for b in r.sample(names, 100)]
+    phrases += [(*p[:3], r.choice(names)) for p in phrases[::50]]
+    lang, first, second, third = zip(*phrases)
+    trie = collocations.build_trie(pa.table({"lang": lang, "first": first, "second": second, "third": third,
+                                             "id": range(len(phrases))}))
+    words = [".", *names]
+    number = {w: i for i, w in enumerate(words)}
+    text = np.array([number[w] for p in r.choices(phrases, k=50_000) for w in p[1:] if w] + [0], np.int32)
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"], "words": [words], "text": [text.tobytes()]})
+    got = next(collocations._count_in_trie(iter([batch]), trie)).to_pydict()
+    said = [words[i] for i in text]
+    seen = Counter(zip(said, said[1:])) + Counter(zip(said, said[1:], said[2:]))
+    want = {i: seen[tuple(w for w in p[1:] if w)] for i, p in enumerate(phrases)}
+    assert dict(zip(got["id"], got["a"])) == {i: n for i, n in want.items() if n}
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "lang string, text string")
     assert collocations.mine_collocations(docs).collect() == []
