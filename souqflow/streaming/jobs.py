@@ -9,6 +9,10 @@ micro-batch adds the new values of the keys it touched, and readers take the
 newest value per key.
 
 No job sets a watermark: the shop keeps events however late they arrive.
+
+Spark runs a micro-batch in a session without adaptive execution, where each
+join keeps its full number of tasks however few rows arrive. So intake jobs
+write the micro-batch once and go on in the session that started the stream.
 """
 
 from __future__ import annotations
@@ -180,11 +184,12 @@ def stream_orders(requests: DataFrame, store: IntakeStore, products: DataFrame,
     skips a micro-batch it already completed; its exports are rewritten
     in place either way.
     """
+    spark = requests.sparkSession
+
     def batch(df: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
-        df = materialize(df)  # read by the intake and by the exports
+        df = materialize(df, spark)  # read by the intake and by the exports
         run_batch(store, df, label, products, verdicts, policy)
-        spark = df.sparkSession
         orders = spark.read.schema(struct_type("shop_orders")).parquet(store.path("orders", label))
         lines = spark.read.schema(struct_type("order_items")).parquet(store.path("lines", label))
         outcomes = spark.read.parquet(store.path("outcomes", label))
@@ -192,7 +197,7 @@ def stream_orders(requests: DataFrame, store: IntakeStore, products: DataFrame,
         reqs = distinct_requests(df).withColumn(
             "client_ip", client_ip(F.col("x_real_ip"), F.col("x_forwarded_for"), F.col("peer_host")))
         contents = X.order_contents(orders, lines, store.base.products)
-        purchases = X.purchases(outcomes, orders, contents, X.hash_identities(orders), reqs)
+        purchases = materialize(X.purchases(outcomes, orders, contents, X.hash_identities(orders), reqs))
         write_batch(X.conversion_outbox(purchases, policy, as_of), f"{exports_root}/outbox", batch_id,
                     ["platform"], fmt="json")
 
