@@ -11,8 +11,8 @@ newest value per key.
 No job sets a watermark: the shop keeps events however late they arrive.
 
 Spark runs a micro-batch in a session without adaptive execution, where each
-join keeps its full number of tasks however few rows arrive. So intake jobs
-write the micro-batch once and go on in the session that started the stream.
+join keeps its full number of tasks however few rows arrive. So order intake
+writes the micro-batch once and goes on in the session that started the stream.
 """
 
 from __future__ import annotations
