@@ -15,6 +15,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window, functions as F
 
@@ -24,7 +25,9 @@ BREAK = b"."  # stands between pieces; no word holds a full stop
 SEPARATORS = bytes.maketrans(b",;:!?\n\x0b\x0c\r\t", b"......... ")
 SIEVE_BITS = 27  # a sieve is a bitmap of this many bits, 16 MB, whatever the corpus
 WORDS_PER_BLOCK = 1_000_000
+BLOCKS_AT_ONCE = 1  # a block takes several MB
 PHRASES_PER_TRIE = 1 << 20
+POSITIONS_AT_ONCE = 1 << 17
 PARTS_OF_LANGUAGE = 64
 
 
@@ -61,7 +64,7 @@ def safe_candidates(blocks: DataFrame, words: DataFrame, min_count: int) -> Data
     texts = blocks.select("lang", "words", "text")
     frequent = _sieve(words.select(F.shiftrightunsigned("code", 32 - SIEVE_BITS).alias("slot")))
     pairs = staged(texts.mapInArrow(lambda b: _sift_pairs(b, frequent.value), "pair long, n int")
-                   .groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count), "pairs")
+                   .groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count), "pairs", BLOCKS_AT_ONCE)
     folded = F.shiftrightunsigned("pair", 64 - SIEVE_BITS).bitwiseXOR(F.col("pair").bitwiseAND((1 << SIEVE_BITS) - 1))
     frequent_pairs = _sieve(pairs.select(folded.alias("slot")))
     triples = (texts.mapInArrow(lambda b: _sift_triples(b, frequent.value, frequent_pairs.value), "pair long, third int, n int")
@@ -82,14 +85,14 @@ def count_phrases(blocks: DataFrame, candidates: DataFrame, per_trie: int = PHRA
     The tries of at most about ``per_trie`` phrases are built and broadcast one after the other, so
     memory stays bounded; the blocks are read once for each.
     """
-    listed = staged(candidates.withColumn("id", F.monotonically_increasing_id()), "candidates")
+    listed = staged(candidates.withColumn("id", F.monotonically_increasing_id()), "candidates", BLOCKS_AT_ONCE)
     shards = -(-listed.count() // per_trie)
     out = None
     for shard in range(shards):
         rows = listed.where(F.pmod(F.xxhash64("id"), F.lit(shards)) == shard).toArrow()
         trie = blocks.sparkSession.sparkContext.broadcast(build_trie(rows))
         counts = staged(blocks.select("lang", "words", "text").mapInArrow(lambda b: _count_in_trie(b, trie.value), "id long, a long")
-                        .groupBy("id").agg(F.sum("a").alias("a")), "counts")
+                        .groupBy("id").agg(F.sum("a").alias("a")), "counts", BLOCKS_AT_ONCE)
         trie.destroy()
         out = counts if out is None else out.union(counts)
     return listed.join(out, "id").drop("id") if out else listed.select(
@@ -245,7 +248,7 @@ class PhraseTrie:
 
     def follow(self, node: np.ndarray, word: np.ndarray) -> np.ndarray:
         """The nodes that the words lead to, -1 where there is no step."""
-        step = node * self.size + word
+        step = node.astype(np.int64) * self.size + word
         slot = _home(step, len(self.steps))
         out = np.full(len(step), -1)
         left = np.flatnonzero(word >= 0)
@@ -260,25 +263,22 @@ class PhraseTrie:
 
 def build_trie(phrases: pa.Table) -> PhraseTrie:
     """Trie of the rows ``lang, first, second, third, id``."""
+    named = [pc.binary_join_element_wise(phrases["lang"], phrases[column], "\t") for column in ("first", "second", "third")]
+    coded = pa.chunked_array([c for column in named for c in column.chunks], named[0].type).dictionary_encode().combine_chunks()
     numbers: dict[str, dict[str, int]] = {}
-    words, size = [], 0
-    langs = phrases["lang"].to_numpy()
-    for column in ("first", "second", "third"):
-        placed = []
-        for lang, word in zip(langs, phrases[column].to_numpy()):
-            number = -1 if word is None else numbers.setdefault(lang, {}).setdefault(word, size)
-            size += number == size
-            placed.append(number)
-        words.append(np.array(placed, np.int64))
-    first, second, third = words
+    for number, name in enumerate(coded.dictionary.to_pylist()):
+        lang, word = name.rsplit("\t", 1)  # no word holds a tab
+        numbers.setdefault(lang, {})[word] = number
+    size = len(coded.dictionary)
+    first, second, third = coded.indices.fill_null(-1).to_numpy().astype(np.int64).reshape(3, -1)
     pairs, pair = np.unique(first * size + second, return_inverse=True)
     long = np.flatnonzero(third >= 0)
     triples, triple = np.unique((size + pair[long]) * size + third[long], return_inverse=True)
     nodes = size + len(pairs) + len(triples)
-    accepts = np.full(nodes, -1)
+    accepts = np.full(nodes, -1, np.int32)
     ends = size + pair
     ends[long] = size + len(pairs) + triple
-    accepts[ends] = np.arange(len(langs))
+    accepts[ends] = np.arange(len(ends))
     return PhraseTrie(numbers, size, *_step_table(np.concatenate([pairs, triples]), size), accepts, phrases["id"].to_numpy())
 
 
@@ -289,9 +289,9 @@ def _home(step: np.ndarray, room: int) -> np.ndarray:
 
 
 def _step_table(step: np.ndarray, first_child: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash table of different steps; step i leads to node ``first_child + i``. At least three quarters stay free."""
-    room = 1 << (4 * len(step) + 1).bit_length()
-    steps, target = np.full(room, -1), np.zeros(room, np.int64)
+    """Hash table of different steps; step i leads to node ``first_child + i``. At least half of it stays free."""
+    room = 1 << (2 * len(step) + 1).bit_length()
+    steps, target = np.full(room, -1), np.zeros(room, np.int32)
     slot = _home(step, room)
     left = np.arange(len(step))
     while len(left):
@@ -304,20 +304,21 @@ def _step_table(step: np.ndarray, first_child: int) -> tuple[np.ndarray, np.ndar
 
 
 def _count_in_trie(batches: Iterator[pa.RecordBatch], trie: PhraseTrie) -> Iterator[pa.RecordBatch]:
-    """Occurrences of the trie's phrases: every word position takes its next step at the same time."""
+    """Occurrences of the trie's phrases: many word positions take their next step at the same time."""
     counts = np.zeros(len(trie.ids), np.int64)
     for batch in batches:
         for row in range(batch.num_rows):
             own, listed = trie.numbers.get(batch["lang"][row].as_py(), {}), _listed(batch["words"][row])
-            words = np.fromiter(map(own.get, listed, repeat(-1)), np.int64, len(listed))
-            words = words[np.frombuffer(batch["text"][row].as_buffer(), np.int32)]
-            at = np.flatnonzero(words >= 0)
-            node = words[at]
-            while len(at):
-                at = at + 1  # a text ends with a break, so no position runs past the end
-                node = trie.follow(node, words[at])
-                at, node = at[node >= 0], node[node >= 0]
-                accepted = trie.accepts[node]
-                counts += np.bincount(accepted[accepted >= 0], minlength=len(counts))
+            numbers = np.fromiter(map(own.get, listed, repeat(-1)), np.int32, len(listed))
+            words = numbers[np.frombuffer(batch["text"][row].as_buffer(), np.int32)]
+            for start in range(0, len(words), POSITIONS_AT_ONCE):
+                at = start + np.flatnonzero(words[start:start + POSITIONS_AT_ONCE] >= 0)
+                node = words[at]
+                while len(at):
+                    at = at + 1  # a text ends with a break, so no position runs past the end
+                    node = trie.follow(node, words[at])
+                    at, node = at[node >= 0], node[node >= 0]
+                    accepted = trie.accepts[node]
+                    np.add.at(counts, accepted[accepted >= 0], 1)
     seen = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(trie.ids[seen]), pa.array(counts[seen])], ["id", "a"])

@@ -1,7 +1,9 @@
 """Collocations against a brute-force count over small texts made up for the tests."""
 
+import pickle
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -84,6 +86,27 @@ def test_trie_of_many_words_with_many_followers():
     assert dict(zip(got["id"], got["a"])) == {i: n for i, n in want.items() if n}
 
 
+def test_tries_and_counting_take_little_memory():
+    """Every task of an executor holds a trie of its own."""
+    n = 200_000
+    names = [f"w{i}" for i in range(n // 100)]
+    phrases = pa.table({"lang": ["en"] * n, "first": [names[i // 100] for i in range(n)], "second": [names[i % 100] for i in range(n)],
+                        "third": pa.nulls(n, pa.string()), "id": range(n)})
+    trie = collocations.build_trie(phrases)
+    assert len(pickle.dumps(trie, 5)) < 60 * n
+    text = np.tile(np.arange(1, 101, dtype=np.int32), 10_000)
+    text[-1] = 0
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"], "words": [[".", *names[:100]]], "text": [text.tobytes()]})
+    tracemalloc.start()
+    try:
+        counted = sum(next(collocations._count_in_trie(iter([batch]), trie))["a"].to_pylist())
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert counted == len(text) - 2
+    assert peak < 24 * len(text)
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "lang string, text string")
     assert collocations.mine_collocations(docs).collect() == []
